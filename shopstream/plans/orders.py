@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import orders as ops
 from shopstream.schemas import ORDER_FIELDS
-from shopstream.sources import read_landed, unique_records
+from shopstream.sources import decode_orders, read_landed, unique_records
 
 ORDER_COLS = ["record_partition", "record_offset", "record_key", *ORDER_FIELDS]
 
@@ -177,3 +177,26 @@ SELECT record_partition, record_offset, 'C***' AS record_key,
             - 2147483648 AS INTEGER) AS amount
 FROM {_UNIQUE_ORDERS} WHERE {_SUSPECT}
 """
+
+
+def _wire(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landed(spark, folder, "order_wire")
+
+
+def strict_order_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order records that fail strict decoding, with key and text."""
+    decoded = decode_orders(_wire(spark, folder), strict=True)
+    rejected = decoded.filter(~F.col("decoded")).select(
+        "record_partition", "record_offset", "record_key", "value"
+    )
+    return unique_records(rejected)
+
+
+def decoded_orders(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Typed orders decoded from raw order text (batch form of the ingest job)."""
+    decoded = decode_orders(_wire(spark, folder), strict=strict)
+    return unique_records(
+        decoded.filter(F.col("decoded")).select(
+            "record_partition", "record_offset", "record_key", "record_ts", *ORDER_FIELDS
+        )
+    )

@@ -1,0 +1,130 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+They run in Python workers on Arrow batches. A key's rows of one micro-batch
+may come in several chunks and in any order, so each function concatenates
+and sorts them before folding them into the state.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+RATING_ORDER = ["record_ts", "record_partition", "record_offset"]
+
+RATING_AVERAGE_OUT = (
+    "record_partition INT, record_offset BIGINT, record_key STRING, location STRING, averageRating DOUBLE"
+)
+RATING_AVERAGE_STATE = "rating_sum BIGINT, rating_count BIGINT"
+
+RATING_HISTOGRAM_OUT = (
+    "record_partition INT, record_offset BIGINT, record_key STRING, location STRING, "
+    "averageRating DOUBLE, ratings ARRAY<INT>, counts ARRAY<BIGINT>"
+)
+RATING_HISTOGRAM_STATE = "histogram STRING"
+
+VOTE_DELTA_OUT = "record_partition INT, record_offset BIGINT, customerId STRING, itemName STRING, delta INT"
+VOTE_DELTA_STATE = "item STRING, last_offset BIGINT, last_partition INT"
+
+
+def _round_tenth(mean: np.ndarray) -> np.ndarray:
+    return np.floor(mean * 10.0 + 0.5) / 10.0
+
+
+def _sorted(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frame = pd.concat(list(chunks), ignore_index=True)
+    return frame.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def running_average(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Mean rating so far at one location, one output row per record."""
+    (location,) = key
+    rating_sum, rating_count = state.get if state.exists else (0, 0)
+    rows = _sorted(chunks, RATING_ORDER)
+    sums = rating_sum + rows["rating"].astype("int64").cumsum().to_numpy()
+    counts = rating_count + np.arange(1, len(rows) + 1, dtype="int64")
+    state.update((int(sums[-1]), int(counts[-1])))
+    yield pd.DataFrame(
+        {
+            "record_partition": rows["record_partition"],
+            "record_offset": rows["record_offset"],
+            "record_key": rows["record_key"],
+            "location": location,
+            "averageRating": _round_tenth(sums / counts),
+        }
+    )
+
+
+def running_histogram_fn(literal: bool = False):
+    """State function for the running rating histogram at one location.
+
+    The histogram is kept as JSON text of {rating: count}. ``literal`` reports
+    each seen bucket one too high and starts the weighted sum at 1, like the
+    original bookkeeping.
+    """
+
+    def running_histogram(
+        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        (location,) = key
+        before = {int(k): int(v) for k, v in json.loads(state.get[0]).items()} if state.exists else {}
+        rows = _sorted(chunks, RATING_ORDER)
+        ratings = rows["rating"].astype("int64").to_numpy()
+        domain = np.array(sorted(set(before) | set(ratings.tolist())), dtype="int64")
+        start = np.array([before.get(int(r), 0) for r in domain], dtype="int64")
+        hits = (ratings[:, None] == domain[None, :]).astype("int64")
+        counts = start[None, :] + np.cumsum(hits, axis=0)
+        shown = np.where(counts > 0, counts + (1 if literal else 0), 0)
+        weighted = (shown * domain[None, :]).sum(axis=1) + (1 if literal else 0)
+        means = _round_tenth(weighted / shown.sum(axis=1))
+        seen = counts > 0
+        keys_out = [domain[m].astype("int32").tolist() for m in seen]
+        vals_out = [shown[i][seen[i]].tolist() for i in range(len(rows))]
+        state.update((json.dumps({str(int(r)): int(c) for r, c in zip(domain, counts[-1]) if c > 0}),))
+        yield pd.DataFrame(
+            {
+                "record_partition": rows["record_partition"],
+                "record_offset": rows["record_offset"],
+                "record_key": rows["record_key"],
+                "location": location,
+                "averageRating": means,
+                "ratings": keys_out,
+                "counts": vals_out,
+            }
+        )
+
+    return running_histogram
+
+
+def _none_if_missing(value):
+    return None if value is None or (isinstance(value, float) and np.isnan(value)) else value
+
+
+def vote_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Signed item deltas of one customer's votes, in arrival order.
+
+    The state keeps the customer's current item and the position of the last
+    record applied, so a replayed or older record can never undo a newer one.
+    """
+    (customer,) = key
+    item, last_offset, last_partition = state.get if state.exists else (None, -1, -1)
+    rows = _sorted(chunks, ["record_offset", "record_partition"])
+    out = []
+    for offset, partition, name in zip(rows["record_offset"], rows["record_partition"], rows["itemName"]):
+        if (int(offset), int(partition)) <= (last_offset, last_partition):
+            continue
+        name = _none_if_missing(name)
+        if name != item:
+            if item is not None:
+                out.append((int(partition), int(offset), customer, item, -1))
+            if name is not None:
+                out.append((int(partition), int(offset), customer, name, 1))
+        item, last_offset, last_partition = name, int(offset), int(partition)
+    state.update((item, last_offset, last_partition))
+    yield pd.DataFrame(out, columns=["record_partition", "record_offset", "customerId", "itemName", "delta"])
