@@ -111,7 +111,8 @@ def location_summary(df: DataFrame) -> DataFrame:
 
 def good_count_changelog(df: DataFrame) -> DataFrame:
     """The running good-mention count per location, one row per mention, in
-    the order (record_ts, record_partition, record_offset, word)."""
+    the order (record_ts, record_partition, record_offset, word). Landed
+    copies are dropped inside the running window."""
     words = _in(word_tokens(F.col("feedback")), GOOD_WORDS)
     mentions_df = df.filter(F.col("location").isNotNull()).select(
         "record_ts", *RECORD_COLS, "location", F.explode(words).alias("word")
@@ -122,5 +123,6 @@ def good_count_changelog(df: DataFrame) -> DataFrame:
         order=["record_ts", *RECORD_COLS, "word"],
         values={"good_count": F.lit(1)},
         bucket=hour_bucket(),
+        unique_by=[*RECORD_COLS, "word"],
     )
     return counted.select(*RECORD_COLS, "location", "word", "good_count")

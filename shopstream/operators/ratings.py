@@ -16,6 +16,7 @@ from shopstream.functions import round_tenth
 from shopstream.operators.running import hour_bucket, running_totals
 
 ORDER_COLS = ["record_ts", "record_partition", "record_offset"]
+RECORD_ID = ["record_partition", "record_offset"]
 
 
 def located(df: DataFrame) -> DataFrame:
@@ -65,13 +66,17 @@ def rating_histogram(df: DataFrame, literal: bool = False) -> DataFrame:
 
 def running_rating_average(df: DataFrame) -> DataFrame:
     """Per record: mean rating at its location over it and all earlier
-    records, ordered by (record_ts, record_partition, record_offset)."""
+    records, ordered by (record_ts, record_partition, record_offset).
+
+    Landed copies of a record are dropped inside the running window, so the
+    input needs no separate de-duplication."""
     totals = running_totals(
         located(df),
         keys=["location"],
         order=ORDER_COLS,
         values={"_s": F.col("rating"), "_n": F.lit(1)},
         bucket=hour_bucket(),
+        unique_by=RECORD_ID,
     )
     return totals.select(
         "record_partition",
@@ -96,13 +101,15 @@ def running_rating_histogram(
 ) -> DataFrame:
     """Per record: the histogram and mean of ratings at its location so far.
 
-    One running count per rating value in ``domain`` (computed when not
+    Landed copies are dropped inside the running window. One running count per rating value in ``domain`` (computed when not
     given); values not yet seen are left out of the map.
     """
     rows = located(df)
     values = domain if domain is not None else rating_domain(rows)
     counts = {f"_c{i}": (F.col("rating") == F.lit(v)).cast("long") for i, v in enumerate(values)}
-    totals = running_totals(rows, keys=["location"], order=ORDER_COLS, values=counts, bucket=hour_bucket())
+    totals = running_totals(
+        rows, keys=["location"], order=ORDER_COLS, values=counts, bucket=hour_bucket(), unique_by=RECORD_ID
+    )
     entries = F.array(
         *[F.struct(F.lit(v).alias("rating"), F.col(f"_c{i}").alias("n")) for i, v in enumerate(values)]
     )

@@ -4,12 +4,14 @@ A plain ``sum().over(partitionBy(key).orderBy(...))`` sends every row of a key
 to one task, and a single location or item can hold a large share of all rows.
 Instead the rows are cut into time buckets:
 
-1. totals per (key, bucket) are aggregated map-side;
-2. a window over those few totals gives each bucket the sum of all earlier
-   buckets of its key;
-3. those offsets are joined back (adaptive execution broadcasts them when the
-   runtime size is small) and a window inside each (key, bucket) adds the
-   running sum of the bucket itself.
+1. rows are exchanged once, on (key, bucket), and sorted by the ordering;
+   repeated copies of a record sit next to each other there and are dropped;
+2. a window inside each (key, bucket) gives the running sum of the bucket;
+3. bucket totals are summed from the same partitions (no new exchange) and a
+   small window over them gives each bucket the total of all earlier buckets
+   of its key;
+4. those offsets are joined back; adaptive execution broadcasts them when their
+   measured size is small, or shuffles only that small side otherwise.
 
 The bucket must never decrease along the ordering, e.g. the hour of the first
 ordering column.
@@ -17,6 +19,8 @@ ordering column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,38 +31,40 @@ def running_totals(
     order: list[str],
     values: dict[str, Column],
     bucket: Column,
+    unique_by: list[str] | None = None,
 ) -> DataFrame:
     """``df`` plus one column per ``values`` entry holding the sum of that
     value over the rows of the same ``keys`` up to and including this row in
-    ``order``. Key columns must not be null."""
+    ``order``. Key columns must not be null.
+
+    ``unique_by`` names the columns identifying a record; rows repeating an
+    earlier row's identity are copies and are dropped. They must be part of
+    ``order`` so that copies are adjacent.
+    """
     names = list(values)
     rows = df.withColumn("_bucket", bucket)
     for name, expr in values.items():
         rows = rows.withColumn(f"_v_{name}", expr.cast("long"))
-    totals = rows.groupBy(*keys, "_bucket").agg(
-        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names]
-    )
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    rows = rows.repartition(*keys, "_bucket")
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    if unique_by:
+        repeats = reduce(
+            lambda a, b: a & b,
+            [F.lag(c).over(in_bucket).eqNullSafe(F.col(c)) for c in unique_by],
+        )
+        rows = rows.withColumn("_repeat", F.coalesce(repeats, F.lit(False)))
+        rows = rows.filter(~F.col("_repeat")).drop("_repeat")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("*", *[F.sum(f"_v_{n}").over(so_far).alias(f"_r_{n}") for n in names])
+    totals = rows.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in names],
     )
-    within = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     joined = rows.join(offsets, on=[*keys, "_bucket"], how="inner")
-    out = joined.select(
-        *df.columns,
-        *[(F.col(f"_o_{n}") + F.sum(f"_v_{n}").over(within)).alias(n) for n in names],
-    )
-    return out
+    return joined.select(*df.columns, *[(F.col(f"_o_{n}") + F.col(f"_r_{n}")).alias(n) for n in names])
 
 
 def hour_bucket(ts: str = "record_ts") -> Column:

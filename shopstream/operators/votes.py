@@ -14,7 +14,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.operators.running import hour_bucket, running_totals
+from shopstream.operators.running import running_totals
 
 #: Default sale hour: 10 March 2026, 09:00 to 10:00 UTC, both ends included.
 SALE_DAY = dt.date(2026, 3, 10)
@@ -120,13 +120,20 @@ def tally(votes: DataFrame) -> DataFrame:
 
 
 def retractions(votes: DataFrame) -> DataFrame:
-    """Signed deltas behind the tally, from de-duplicated ``considered`` rows.
+    """Signed deltas behind the tally, from ``considered`` rows.
 
     For each record, p is the customer's item before it and q its own item;
-    when they differ, p loses one (if any) and q gains one (if any).
+    when they differ, p loses one (if any) and q gains one (if any). Landed
+    copies are adjacent in the customer's ordering and are dropped there, so
+    one exchange (on customer) serves both steps.
     """
     w = Window.partitionBy("customerId").orderBy("record_offset", "record_partition")
-    steps = votes.select(
+    repeat = F.lag("record_offset").over(w).eqNullSafe(F.col("record_offset")) & F.lag(
+        "record_partition"
+    ).over(w).eqNullSafe(F.col("record_partition"))
+    marked = votes.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
+    unique = marked.filter(~F.col("_repeat")).drop("_repeat")
+    steps = unique.select(
         "record_partition",
         "record_offset",
         "record_ts",
@@ -154,12 +161,15 @@ def retractions(votes: DataFrame) -> DataFrame:
 
 def tally_changelog(deltas: DataFrame) -> DataFrame:
     """Each item's count republished after every change, in the order
-    (record_ts, record_partition, record_offset): a running sum of deltas."""
+    (record_ts, record_partition, record_offset): a running sum of deltas.
+
+    Votes crowd into the sale hour, so the running sum is cut into minutes
+    rather than hours to keep a popular item spread over many tasks."""
     counted = running_totals(
         deltas,
         keys=["itemName"],
         order=["record_ts", "record_partition", "record_offset"],
         values={"votes": F.col("delta")},
-        bucket=hour_bucket(),
+        bucket=F.date_trunc("minute", F.col("record_ts")),
     )
     return counted.select("record_partition", "record_offset", "record_ts", "customerId", "itemName", "delta", "votes")

@@ -9,12 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from shopstream.operators import feedback as ops
 from shopstream.sources import read_landed, unique_records
 
 
-def _feedback(spark: SparkSession, folder: str) -> DataFrame:
-    return unique_records(read_landed(spark, folder, "feedback_log"))
+def _feedback(spark: SparkSession, folder: str, located: bool = False) -> DataFrame:
+    """One copy of each feedback record; ``located`` drops records without a
+    location before the de-duplication exchange."""
+    records = read_landed(spark, folder, "feedback_log")
+    if located:
+        records = records.filter(F.col("location").isNotNull())
+    return unique_records(records)
 
 
 def good_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,17 +56,17 @@ def sentiment_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Good-word mentions per location."""
-    return ops.mention_counts(_feedback(spark, folder), "good", "good_count")
+    return ops.mention_counts(_feedback(spark, folder, located=True), "good", "good_count")
 
 
 def bad_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bad-word mentions per location."""
-    return ops.mention_counts(_feedback(spark, folder), "bad", "bad_count")
+    return ops.mention_counts(_feedback(spark, folder, located=True), "bad", "bad_count")
 
 
 def bad_counts_as_wired(spark: SparkSession, folder: str) -> DataFrame:
     """The bad count as originally wired: it counts good-word mentions."""
-    return ops.mention_counts(_feedback(spark, folder), "bad", "bad_count", literal_bad=True)
+    return ops.mention_counts(_feedback(spark, folder, located=True), "bad", "bad_count", literal_bad=True)
 
 
 def word_message_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,12 +76,12 @@ def word_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Running good-mention count per location, one row per mention."""
-    return ops.good_count_changelog(_feedback(spark, folder))
+    return ops.good_count_changelog(read_landed(spark, folder, "feedback_log"))
 
 
 def location_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, mean rating and mention counts per location."""
-    return ops.location_summary(_feedback(spark, folder))
+    return ops.location_summary(_feedback(spark, folder, located=True))
 
 
 # --- the same results in SQL -------------------------------------------------

@@ -12,8 +12,14 @@ from shopstream.operators import ratings as ops
 from shopstream.sources import read_landed, unique_records
 
 
+def _located(spark: SparkSession, folder: str) -> DataFrame:
+    """Feedback records with a location; the filter reaches the scan."""
+    return ops.located(read_landed(spark, folder, "feedback_log"))
+
+
 def _feedback(spark: SparkSession, folder: str) -> DataFrame:
-    return unique_records(read_landed(spark, folder, "feedback_log"))
+    """One copy of each located record, for the all-history aggregates."""
+    return unique_records(_located(spark, folder))
 
 
 def rating_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,17 +39,17 @@ def rating_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_rating_average(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the mean rating at its location so far."""
-    return ops.running_rating_average(_feedback(spark, folder))
+    return ops.running_rating_average(_located(spark, folder))
 
 
 def running_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the rating histogram and mean at its location so far."""
-    return ops.running_rating_histogram(_feedback(spark, folder))
+    return ops.running_rating_histogram(_located(spark, folder))
 
 
 def running_rating_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Running histogram with the original off-by-one counts and biased mean."""
-    return ops.running_rating_histogram(_feedback(spark, folder), literal=True)
+    return ops.running_rating_histogram(_located(spark, folder), literal=True)
 
 
 # --- the same results in SQL -------------------------------------------------

@@ -49,14 +49,14 @@ def gated_vote_tally(spark: SparkSession, folder: str) -> DataFrame:
 
 def vote_retractions(spark: SparkSession, folder: str) -> DataFrame:
     """Signed per-item deltas behind the tally."""
-    deltas = ops.retractions(unique_records(ops.considered(_votes(spark, folder))))
+    deltas = ops.retractions(ops.considered(_votes(spark, folder)))
     return deltas.select("record_partition", "record_offset", "customerId", "itemName", "delta")
 
 
 def vote_tally_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Successive counts of each item after every change, with the
     record that caused it."""
-    deltas = ops.retractions(unique_records(ops.considered(_votes(spark, folder))))
+    deltas = ops.retractions(ops.considered(_votes(spark, folder)))
     return ops.tally_changelog(deltas)
 
 
