@@ -107,12 +107,13 @@ def running_rating_histogram(
     rows = located(df)
     values = domain if domain is not None else rating_domain(rows)
     counts = {f"_c{i}": (F.col("rating") == F.lit(v)).cast("long") for i, v in enumerate(values)}
+    counts["_n"] = F.lit(1)  # records so far; keeps the sum list non-empty when no rating is seen
     totals = running_totals(
         rows, keys=["location"], order=ORDER_COLS, values=counts, bucket=hour_bucket(), unique_by=RECORD_ID
     )
     entries = F.array(
         *[F.struct(F.lit(v).alias("rating"), F.col(f"_c{i}").alias("n")) for i, v in enumerate(values)]
-    )
+    ).cast("array<struct<rating:int,n:bigint>>")
     seen = F.filter(entries, lambda e: e["n"] > 0)
     shown = F.transform(
         seen, lambda e: F.struct(e["rating"].alias("rating"), (e["n"] + (1 if literal else 0)).alias("n"))

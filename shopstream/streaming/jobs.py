@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,10 @@ from shopstream.sources import decode_orders, stream_landed, unique_records
 from shopstream.streaming import state as st
 from shopstream.streaming.runner import publish_batches, refuse_same_path, stage_files
 
+# State functions travel to the Python workers by value, so executors need
+# pandas and numpy but not this package.
+cloudpickle.register_pickle_by_value(st)
+
 
 def sink_dir(run_dir: str) -> str:
     return os.path.join(run_dir, "out")

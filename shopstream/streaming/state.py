@@ -111,20 +111,28 @@ def vote_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
 
     The state keeps the customer's current item and the position of the last
     record applied, so a replayed or older record can never undo a newer one.
+    Most customers send one or two records per micro-batch, so the function
+    works on plain arrays and skips pandas sorting and concatenation.
     """
     (customer,) = key
     item, last_offset, last_partition = state.get if state.exists else (None, -1, -1)
-    rows = _sorted(chunks, ["record_offset", "record_partition"])
+    frames = list(chunks)
+    frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    offsets = frame["record_offset"].to_numpy()
+    partitions = frame["record_partition"].to_numpy()
+    names = frame["itemName"].to_numpy(dtype=object)
     out = []
-    for offset, partition, name in zip(rows["record_offset"], rows["record_partition"], rows["itemName"]):
-        if (int(offset), int(partition)) <= (last_offset, last_partition):
+    for i in np.lexsort((partitions, offsets)):
+        offset, partition = int(offsets[i]), int(partitions[i])
+        if (offset, partition) <= (last_offset, last_partition):
             continue
-        name = _none_if_missing(name)
+        name = _none_if_missing(names[i])
         if name != item:
             if item is not None:
-                out.append((int(partition), int(offset), customer, item, -1))
+                out.append((partition, offset, customer, item, -1))
             if name is not None:
-                out.append((int(partition), int(offset), customer, name, 1))
-        item, last_offset, last_partition = name, int(offset), int(partition)
+                out.append((partition, offset, customer, name, 1))
+        item, last_offset, last_partition = name, offset, partition
     state.update((item, last_offset, last_partition))
-    yield pd.DataFrame(out, columns=["record_partition", "record_offset", "customerId", "itemName", "delta"])
+    if out:
+        yield pd.DataFrame(out, columns=["record_partition", "record_offset", "customerId", "itemName", "delta"])
