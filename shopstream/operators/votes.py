@@ -119,26 +119,47 @@ def tally(votes: DataFrame) -> DataFrame:
     return named.unionByName(current).groupBy("itemName").agg(F.sum("_one").cast("long").alias("votes"))
 
 
-def retractions(votes: DataFrame) -> DataFrame:
+#: Width of the offset ranges that split one customer's records over tasks.
+OFFSET_BUCKET = 1 << 16
+
+
+def retractions(votes: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Signed deltas behind the tally, from ``considered`` rows.
 
     For each record, p is the customer's item before it and q its own item;
-    when they differ, p loses one (if any) and q gains one (if any). Landed
-    copies are adjacent in the customer's ordering and are dropped there, so
-    one exchange (on customer) serves both steps.
+    when they differ, p loses one (if any) and q gains one (if any).
+
+    A customer's records are split into offset ranges so that a customer with
+    a large share of all votes still spreads over many tasks. Rows are
+    exchanged once on (customer, range) and sorted; landed copies are adjacent
+    there and dropped. Inside a range, p is the previous row's item; for the
+    first row of a range it is the last item of the customer's nearest earlier
+    range, taken from a small per-range table.
     """
-    w = Window.partitionBy("customerId").orderBy("record_offset", "record_partition")
-    repeat = F.lag("record_offset").over(w).eqNullSafe(F.col("record_offset")) & F.lag(
+    arrival = ["record_offset", "record_partition"]
+    rows = votes.withColumn("_range", F.floor(F.col("record_offset") / F.lit(offset_bucket)))
+    rows = rows.repartition("customerId", "_range")
+    in_range = Window.partitionBy("customerId", "_range").orderBy(*arrival)
+    repeat = F.lag("record_offset").over(in_range).eqNullSafe(F.col("record_offset")) & F.lag(
         "record_partition"
-    ).over(w).eqNullSafe(F.col("record_partition"))
-    marked = votes.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
-    unique = marked.filter(~F.col("_repeat")).drop("_repeat")
-    steps = unique.select(
+    ).over(in_range).eqNullSafe(F.col("record_partition"))
+    rows = rows.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
+    rows = rows.filter(~F.col("_repeat")).drop("_repeat")
+    # lag of a struct tells "no earlier row" (null) from "earlier row withdrew" (null item).
+    rows = rows.withColumn("_before", F.lag(F.struct(F.col("itemName").alias("item"))).over(in_range))
+    last_in_range = rows.groupBy("customerId", "_range").agg(
+        F.max_by(F.struct(F.col("itemName").alias("item")), F.struct(*arrival)).alias("_last")
+    )
+    earlier = Window.partitionBy("customerId").orderBy("_range")
+    carried = last_in_range.select(
+        "customerId", "_range", F.lag("_last").over(earlier).alias("_carried")
+    )
+    steps = rows.join(carried, on=["customerId", "_range"], how="inner").select(
         "record_partition",
         "record_offset",
         "record_ts",
         "customerId",
-        F.lag("itemName").over(w).alias("_p"),
+        F.coalesce(F.col("_before"), F.col("_carried")).getField("item").alias("_p"),
         F.col("itemName").alias("_q"),
     ).filter(~F.col("_p").eqNullSafe(F.col("_q")))
     deltas = F.array(

@@ -210,3 +210,27 @@ def test_routes_are_disjoint_and_cover(spark):
     routed = orders.route_plastic(df)
     assert routed.count() == 50
     assert routed.filter(F.col("route").isNull()).count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["u1", "u2"]), st.sampled_from(["A", "B", None]), st.booleans()),
+                min_size=1, max_size=40))
+def test_retractions_across_offset_ranges(spark, specs):
+    """Tiny offset ranges force the carried-over item path."""
+    records = []
+    for i, (customer, item, copy) in enumerate(specs):
+        records.append((customer, T0, 0, i, (customer, item)))
+        if copy:
+            records.append((customer, T0, 0, i, (customer, item)))
+    df = votes.considered(spark.createDataFrame(records, VOTE_LOG))
+    got = sorted((r.record_offset, r.itemName, r.delta) for r in votes.retractions(df, offset_bucket=3).collect())
+    current, want = {}, []
+    for i, (customer, item, _) in enumerate(specs):
+        before = current.get(customer)
+        if before != item:
+            if before is not None:
+                want.append((i, before, -1))
+            if item is not None:
+                want.append((i, item, 1))
+        current[customer] = item
+    assert got == sorted(want)
