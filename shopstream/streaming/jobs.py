@@ -286,63 +286,110 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
 
 # --- votes -------------------------------------------------------------------
 
-def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, available_now=True):
-    """Stage each considered vote in a durable customer-keyed table, then
-    keep each customer's current item in state and publish the running count
-    per item ('tally') as 8-byte big-endian values.
+_CURRENT_VOTES = "customerId STRING, itemName STRING, record_partition INT, record_offset BIGINT"
 
-    ``gated`` keeps only votes cast in the sale hour, before anything else;
-    its ``run_dir`` (and so its state) must differ from the ungated job's.
-    """
-    records = _records(spark, source, "vote_log", max_files)
+
+def _vote_records(spark, source, max_files, gated):
+    """Considered votes of the topic. Repeated landed copies need no state:
+    the latest vote per customer and the set of named items ignore them."""
+    records = stream_landed(spark, source, "vote_log", max_files)
     if gated:
         records = vote_ops.time_gate(records)
-    votes = vote_ops.considered(records).select(
+    return vote_ops.considered(records).select(
         "customerId", "itemName", "record_partition", "record_offset", "record_ts"
     )
-    staging = _stage(run_dir, "customer_votes")
-    stager = stage_files(votes, staging, _checkpoint(run_dir, "stage_votes"), "stage_votes", available_now)
-    if available_now:
-        stager.awaitTermination()
-    staged = spark.readStream.schema(
-        "customerId STRING, itemName STRING, record_partition INT, record_offset BIGINT, record_ts TIMESTAMP"
-    ).parquet(staging)
-    deltas = staged.groupBy("customerId").applyInPandasWithState(
-        st.vote_deltas, st.VOTE_DELTA_OUT, st.VOTE_DELTA_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    counts = deltas.groupBy("itemName").agg(F.sum("delta").cast("long").alias("votes"))
-    tally = _publish(counts, lambda b: {"tally": count_updates(b, "itemName", "votes")}, run_dir,
-                     "vote_tally", available_now, output_mode="update")
-    return [stager, tally]
 
 
-def start_vote_snapshot_merge(spark, source, run_dir, max_files=None, available_now=True):
-    """Upsert each micro-batch into the durable customer -> item table.
+def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Write version ``batch_id`` of the durable customer -> item table and
+    return it.
 
-    Version N of the table (``snapshot/batch_id=N``) is version N-1 merged
-    with the batch's last record per customer: newer records replace older
-    ones, a withdrawal deletes the row, and an older record never overwrites
-    a newer one. Rewriting a version on replay makes the merge idempotent.
+    The new version is the previous one merged with the batch's last record
+    per customer: a newer record replaces the row, a withdrawal deletes it,
+    and an older record (a replay) never overwrites a newer one. Rewriting a
+    version on replay makes the merge idempotent.
     """
-    records = _records(spark, source, "vote_log", max_files)
-    votes = vote_ops.considered(records)
-    table = os.path.join(sink_dir(run_dir), "snapshot")
+    session = batch.sparkSession
+    incoming = vote_ops.latest_votes(batch)
+    previous = _previous_version(session, table, batch_id)
+    if previous is not None:
+        incoming = vote_ops.latest_votes(previous.unionByName(incoming))
+    path = os.path.join(table, f"batch_id={batch_id}")
+    incoming.filter(F.col("itemName").isNotNull()).write.mode("overwrite").parquet(path)
+    return session.read.schema(_CURRENT_VOTES).parquet(path)
+
+
+def _previous_version(session: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The newest version of the table written by an earlier batch."""
+    if batch_id == 0:
+        return None
+    try:
+        return session.read.schema(_CURRENT_VOTES).parquet(os.path.join(table, f"batch_id={batch_id - 1}"))
+    except Exception as error:  # no batch wrote the previous id; fall back to the newest earlier one
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+    try:
+        versions = session.read.parquet(table).filter(F.col("batch_id") < batch_id)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        incoming = vote_ops.latest_votes(batch)
-        if batch_id > 0:
-            previous = session.read.schema(
-                "customerId STRING, itemName STRING, record_partition INT, record_offset BIGINT"
-            ).parquet(os.path.join(table, f"batch_id={batch_id - 1}"))
-            incoming = vote_ops.latest_votes(previous.unionByName(incoming))
-        merged = incoming.filter(F.col("itemName").isNotNull())
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
+def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, available_now=True):
+    """Keep each customer's current vote in a durable table and publish, per
+    micro-batch, the count of every item the batch names ('tally'), as
+    8-byte big-endian values keyed by item.
+
+    Each micro-batch merges into the customer table (see
+    ``merge_current_votes``) and recounts only the items it named, so the
+    last published count of an item is its tally, 0 once every vote left it.
+    ``gated`` keeps only votes cast in the sale hour, before anything else;
+    its ``run_dir`` (and so its table) must differ from the ungated job's.
+    """
+    table = _stage(run_dir, "current_votes")
+    out = os.path.join(sink_dir(run_dir), "tally")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            current = merge_current_votes(batch, batch_id, table)
+            named = batch.filter(F.col("itemName").isNotNull()).select("itemName").distinct()
+            counts = current.join(named, on="itemName", how="left_semi").groupBy("itemName").agg(
+                F.count(F.lit(1)).alias("votes")
+            )
+            tally = named.join(counts, on="itemName", how="left").select(
+                "itemName", F.coalesce(F.col("votes"), F.lit(0)).cast("long").alias("votes")
+            )
+            count_updates(tally, "itemName", "votes").write.mode("overwrite").parquet(
+                os.path.join(out, f"batch_id={batch_id}")
+            )
+        finally:
+            batch.unpersist()
+
+    query = (
+        _vote_records(spark, source, max_files, gated)
+        .writeStream.queryName("vote_tally")
+        .option("checkpointLocation", _checkpoint(run_dir, "vote_tally"))
+        .foreachBatch(step)
+    )
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="3 seconds")
+    return [query.start()]
+
+
+def start_vote_snapshot_merge(spark, source, run_dir, max_files=None, available_now=True):
+    """Upsert each micro-batch into the durable customer -> item table,
+    published as ``out/snapshot/batch_id=N`` (see ``merge_current_votes``)."""
+    table = os.path.join(sink_dir(run_dir), "snapshot")
     query = (
-        votes.writeStream.queryName("vote_snapshot")
+        _vote_records(spark, source, max_files, gated=False)
+        .writeStream.queryName("vote_snapshot")
         .option("checkpointLocation", _checkpoint(run_dir, "vote_snapshot"))
-        .foreachBatch(merge)
+        .foreachBatch(lambda batch, batch_id: merge_current_votes(batch, batch_id, table))
     )
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="3 seconds")
     return [query.start()]

@@ -27,8 +27,6 @@ RATING_HISTOGRAM_OUT = (
 )
 RATING_HISTOGRAM_STATE = "histogram STRING"
 
-VOTE_DELTA_OUT = "record_partition INT, record_offset BIGINT, customerId STRING, itemName STRING, delta INT"
-VOTE_DELTA_STATE = "item STRING, last_offset BIGINT, last_partition INT"
 
 
 def _round_tenth(mean: np.ndarray) -> np.ndarray:
@@ -100,39 +98,3 @@ def running_histogram_fn(literal: bool = False):
         )
 
     return running_histogram
-
-
-def _none_if_missing(value):
-    return None if value is None or (isinstance(value, float) and np.isnan(value)) else value
-
-
-def vote_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed item deltas of one customer's votes, in arrival order.
-
-    The state keeps the customer's current item and the position of the last
-    record applied, so a replayed or older record can never undo a newer one.
-    Most customers send one or two records per micro-batch, so the function
-    works on plain arrays and skips pandas sorting and concatenation.
-    """
-    (customer,) = key
-    item, last_offset, last_partition = state.get if state.exists else (None, -1, -1)
-    frames = list(chunks)
-    frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    offsets = frame["record_offset"].to_numpy()
-    partitions = frame["record_partition"].to_numpy()
-    names = frame["itemName"].to_numpy(dtype=object)
-    out = []
-    for i in np.lexsort((partitions, offsets)):
-        offset, partition = int(offsets[i]), int(partitions[i])
-        if (offset, partition) <= (last_offset, last_partition):
-            continue
-        name = _none_if_missing(names[i])
-        if name != item:
-            if item is not None:
-                out.append((partition, offset, customer, item, -1))
-            if name is not None:
-                out.append((partition, offset, customer, name, 1))
-        item, last_offset, last_partition = name, offset, partition
-    state.update((item, last_offset, last_partition))
-    if out:
-        yield pd.DataFrame(out, columns=["record_partition", "record_offset", "customerId", "itemName", "delta"])
