@@ -300,9 +300,9 @@ def _vote_records(spark, source, max_files, gated):
     )
 
 
-def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """Write version ``batch_id`` of the durable customer -> item table and
-    return it.
+def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> tuple[DataFrame | None, DataFrame]:
+    """Write version ``batch_id`` of the durable customer -> item table;
+    return the previous version (None for the first) and the new one.
 
     The new version is the previous one merged with the batch's last record
     per customer: a newer record replaces the row, a withdrawal deletes it,
@@ -316,7 +316,35 @@ def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> DataFram
         incoming = vote_ops.latest_votes(previous.unionByName(incoming))
     path = os.path.join(table, f"batch_id={batch_id}")
     incoming.filter(F.col("itemName").isNotNull()).write.mode("overwrite").parquet(path)
-    return session.read.schema(_CURRENT_VOTES).parquet(path)
+    return previous, session.read.schema(_CURRENT_VOTES).parquet(path)
+
+
+def batch_retractions(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Signed item deltas of a micro-batch of votes.
+
+    Each customer of the batch is seeded with its current vote from the
+    previous table version, so a vote in this batch retracts one cast in an
+    earlier batch; records not newer than the seed (replays) are skipped and
+    the seed rows themselves yield nothing.
+    """
+    rows = batch.select("customerId", "itemName", "record_partition", "record_offset", "record_ts")
+    if previous is None:
+        return vote_ops.retractions(rows)
+    seeds = previous.join(rows.select("customerId").distinct(), on="customerId", how="left_semi")
+    newer = rows.join(
+        seeds.select("customerId", F.struct("record_offset", "record_partition").alias("_seed")),
+        on="customerId",
+        how="left",
+    ).filter(
+        F.col("_seed").isNull() | (F.struct("record_offset", "record_partition") > F.col("_seed"))
+    ).drop("_seed")
+    seeded = newer.unionByName(seeds.withColumn("record_ts", F.lit(None).cast("timestamp")))
+    deltas = vote_ops.retractions(seeded)
+    return deltas.join(
+        seeds.select("customerId", "record_partition", "record_offset"),
+        on=["customerId", "record_partition", "record_offset"],
+        how="left_anti",
+    )
 
 
 def _previous_version(session: SparkSession, table: str, batch_id: int) -> DataFrame | None:
@@ -343,7 +371,8 @@ def _previous_version(session: SparkSession, table: str, batch_id: int) -> DataF
 def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, available_now=True):
     """Keep each customer's current vote in a durable table and publish, per
     micro-batch, the count of every item the batch names ('tally'), as
-    8-byte big-endian values keyed by item.
+    8-byte big-endian values keyed by item, and the signed per-record deltas
+    behind those counts ('deltas').
 
     Each micro-batch merges into the customer table (see
     ``merge_current_votes``) and recounts only the items it named, so the
@@ -352,12 +381,12 @@ def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, availa
     its ``run_dir`` (and so its table) must differ from the ungated job's.
     """
     table = _stage(run_dir, "current_votes")
-    out = os.path.join(sink_dir(run_dir), "tally")
+    out = sink_dir(run_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            current = merge_current_votes(batch, batch_id, table)
+            previous, current = merge_current_votes(batch, batch_id, table)
             named = batch.filter(F.col("itemName").isNotNull()).select("itemName").distinct()
             counts = current.join(named, on="itemName", how="left_semi").groupBy("itemName").agg(
                 F.count(F.lit(1)).alias("votes")
@@ -366,8 +395,11 @@ def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, availa
                 "itemName", F.coalesce(F.col("votes"), F.lit(0)).cast("long").alias("votes")
             )
             count_updates(tally, "itemName", "votes").write.mode("overwrite").parquet(
-                os.path.join(out, f"batch_id={batch_id}")
+                os.path.join(out, "tally", f"batch_id={batch_id}")
             )
+            batch_retractions(batch, previous).select(
+                "record_partition", "record_offset", "customerId", "itemName", "delta"
+            ).write.mode("overwrite").parquet(os.path.join(out, "deltas", f"batch_id={batch_id}"))
         finally:
             batch.unpersist()
 

@@ -118,3 +118,14 @@ def test_staged_counts_equal_batch(spark, scratch):
 def test_output_may_not_be_input():
     with pytest.raises(ValueError):
         refuse_same_path("/data/promotions", "/data/promotions/")
+
+
+def test_streamed_deltas_equal_batch_retractions(spark, scratch):
+    records = vote_records()
+    landing = land_in_files(spark, records, VOTE_LOG, os.path.join(scratch, "in"), "votes", 7)
+    run_dir = os.path.join(scratch, "run")
+    run_job(jobs.start_vote_tally(spark, landing, run_dir, max_files=1))
+    got = rows(published(spark, run_dir, "deltas").collect())
+    batch = votes.retractions(votes.considered(spark.createDataFrame(records, VOTE_LOG)))
+    want = rows(batch.select("record_partition", "record_offset", "customerId", "itemName", "delta").collect())
+    assert got == want

@@ -80,3 +80,19 @@ def test_promotion_rules(spark):
     assert [strict[i].decoded for i in range(7)] == [True, True, False, False, True, True, True]
     assert lenient[1].promotionCode == "b" and lenient[2].promotionCode is None
     assert lenient[4].promotionCode == "12"
+
+
+def test_kafka_shaped_rows(spark):
+    """Made-up Kafka-shaped rows map onto the landed envelope."""
+    import datetime as dt
+
+    from shopstream.schemas import VOTE
+    from shopstream.sources.kafka import kafka_envelope, typed_payload
+
+    raw = spark.createDataFrame(
+        [(b"u1", b'{"customerId":"u1","itemName":"A"}', "votes", 3, 17, dt.datetime(2026, 3, 10, 9))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    rows = typed_payload(kafka_envelope(raw), VOTE, column="vote").collect()
+    assert rows[0].record_key == "u1" and rows[0].record_partition == 3 and rows[0].record_offset == 17
+    assert rows[0].vote.itemName == "A"
