@@ -29,7 +29,7 @@ from shopstream.operators import votes as vote_ops
 from shopstream.schemas import ORDER_FIELDS
 from shopstream.sources import decode_orders, stream_landed, unique_records
 from shopstream.streaming import state as st
-from shopstream.streaming.runner import publish_batches, refuse_same_path, stage_files
+from shopstream.streaming.runner import batch_path, output_path, publish_batches, refuse_same_path, stage_files
 
 # State functions travel to the Python workers by value, so executors need
 # pandas and numpy but not this package.
@@ -54,10 +54,10 @@ def _records(spark: SparkSession, source: str, table: str, max_files: int | None
 
 
 def _publish(stream: DataFrame, outputs, run_dir: str, query: str, available_now: bool,
-             output_mode: str = "append") -> StreamingQuery:
+             output_mode: str = "append", combine=None) -> StreamingQuery:
     return publish_batches(
         stream, outputs, sink_dir(run_dir), _checkpoint(run_dir, query), query,
-        output_mode=output_mode, available_now=available_now,
+        output_mode=output_mode, available_now=available_now, combine=combine,
     )
 
 
@@ -94,7 +94,7 @@ def start_order_fanout(spark, source, run_dir, shape, max_files=None, available_
             outs["fraud_report"] = ord_ops.fraud_filter(batch).select(*ord_ops.ENVELOPE_COLS, *ORDER_FIELDS)
         return outs
 
-    return [_publish(masked, outputs, run_dir, f"order_{shape}", available_now)]
+    return [_publish(masked, outputs, run_dir, f"order_{shape}", available_now, combine=ord_ops.as_fanout_rows)]
 
 
 def start_order_ingest(spark, source, run_dir, strict=False, fan_out=False, max_files=None,
@@ -395,11 +395,11 @@ def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, availa
                 "itemName", F.coalesce(F.col("votes"), F.lit(0)).cast("long").alias("votes")
             )
             count_updates(tally, "itemName", "votes").write.mode("overwrite").parquet(
-                os.path.join(out, "tally", f"batch_id={batch_id}")
+                batch_path(out, "tally", batch_id)
             )
             batch_retractions(batch, previous).select(
                 "record_partition", "record_offset", "customerId", "itemName", "delta"
-            ).write.mode("overwrite").parquet(os.path.join(out, "deltas", f"batch_id={batch_id}"))
+            ).write.mode("overwrite").parquet(batch_path(out, "deltas", batch_id))
         finally:
             batch.unpersist()
 
@@ -416,7 +416,7 @@ def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, availa
 def start_vote_snapshot_merge(spark, source, run_dir, max_files=None, available_now=True):
     """Upsert each micro-batch into the durable customer -> item table,
     published as ``out/snapshot/batch_id=N`` (see ``merge_current_votes``)."""
-    table = os.path.join(sink_dir(run_dir), "snapshot")
+    table = output_path(sink_dir(run_dir), "snapshot")
     query = (
         _vote_records(spark, source, max_files, gated=False)
         .writeStream.queryName("vote_snapshot")

@@ -13,7 +13,12 @@ Outputs = Callable[[DataFrame], dict[str, DataFrame]]
 
 
 def output_path(sink_dir: str, name: str) -> str:
-    return os.path.join(sink_dir, name)
+    """Folder of one output: the partition ``output=<name>`` of the job's sink."""
+    return os.path.join(sink_dir, f"output={name}")
+
+
+def batch_path(sink_dir: str, name: str, batch_id: int) -> str:
+    return os.path.join(output_path(sink_dir, name), f"batch_id={batch_id}")
 
 
 def publish_batches(
@@ -24,20 +29,36 @@ def publish_batches(
     name: str,
     output_mode: str = "append",
     available_now: bool = True,
+    combine: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that writes every output of each micro-batch.
 
-    ``outputs`` maps a micro-batch to named frames; each is written to
-    ``<sink_dir>/<name>/batch_id=<id>`` with overwrite, which makes a replayed
-    batch idempotent. The micro-batch is persisted once for all outputs.
+    ``outputs`` maps a micro-batch to named frames; each lands in
+    ``<sink_dir>/output=<name>/batch_id=<id>``, replaced on replay, which makes
+    a replayed batch idempotent. The micro-batch is persisted once for all
+    outputs. With ``combine`` (which must give every output the same columns,
+    including ``output``) all outputs go out in one write partitioned by
+    output and batch, with dynamic partition overwrite.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for out, frame in outputs(batch).items():
-                frame.write.mode("overwrite").parquet(
-                    os.path.join(output_path(sink_dir, out), f"batch_id={batch_id}")
-                )
+            frames = outputs(batch)
+            if combine is None:
+                for out, frame in frames.items():
+                    frame.write.mode("overwrite").parquet(batch_path(sink_dir, out, batch_id))
+                return
+            shaped = [combine(out, frame) for out, frame in frames.items()]
+            union = shaped[0]
+            for frame in shaped[1:]:
+                union = union.unionByName(frame)
+            (
+                union.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("output", "batch_id")
+                .parquet(sink_dir)
+            )
         finally:
             batch.unpersist()
 
