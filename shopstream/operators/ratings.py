@@ -17,6 +17,7 @@ from shopstream.operators.running import hour_bucket, running_totals
 
 ORDER_COLS = ["record_ts", "record_partition", "record_offset"]
 RECORD_ID = ["record_partition", "record_offset"]
+ENTRIES = "array<struct<rating:int,n:bigint>>"
 
 
 def located(df: DataFrame) -> DataFrame:
@@ -96,13 +97,12 @@ def rating_domain(df: DataFrame) -> list[int]:
     return [r[0] for r in located(df).select("rating").distinct().orderBy("rating").collect()]
 
 
-def running_rating_histogram(
-    df: DataFrame, literal: bool = False, domain: list[int] | None = None
-) -> DataFrame:
-    """Per record: the histogram and mean of ratings at its location so far.
+def running_rating_entries(df: DataFrame, domain: list[int] | None = None) -> DataFrame:
+    """Per record: ``_seen``, the running count of every rating value seen at
+    its location so far, as an array of (rating, n) sorted by rating.
 
-    Landed copies are dropped inside the running window. One running count per rating value in ``domain`` (computed when not
-    given); values not yet seen are left out of the map.
+    Landed copies are dropped inside the running window. One running count is
+    kept per rating value in ``domain`` (computed when not given).
     """
     rows = located(df)
     values = domain if domain is not None else rating_domain(rows)
@@ -111,18 +111,53 @@ def running_rating_histogram(
     totals = running_totals(
         rows, keys=["location"], order=ORDER_COLS, values=counts, bucket=hour_bucket(), unique_by=RECORD_ID
     )
-    entries = F.array(
-        *[F.struct(F.lit(v).alias("rating"), F.col(f"_c{i}").alias("n")) for i, v in enumerate(values)]
-    ).cast("array<struct<rating:int,n:bigint>>")
-    seen = F.filter(entries, lambda e: e["n"] > 0)
+    entries = F.array_sort(
+        F.array(
+            *[F.struct(F.lit(v).alias("rating"), F.col(f"_c{i}").alias("n")) for i, v in enumerate(values)]
+        ).cast(ENTRIES)
+    )
+    return totals.select(
+        "record_partition", "record_offset", "record_key", "location",
+        F.filter(entries, lambda e: e["n"] > 0).alias("_seen"),
+    )
+
+
+def histogram_view(entries: Column, literal: bool = False) -> tuple[Column, Column]:
+    """(averageRating, ratingMap) from true counts as sorted (rating, n)
+    entries; ``literal`` shows the original off-by-one bookkeeping."""
     shown = F.transform(
-        seen, lambda e: F.struct(e["rating"].alias("rating"), (e["n"] + (1 if literal else 0)).alias("n"))
+        entries, lambda e: F.struct(e["rating"].alias("rating"), (e["n"] + (1 if literal else 0)).alias("n"))
     )
-    return totals.withColumn("_seen", seen).select(
-        "record_partition",
-        "record_offset",
-        "record_key",
-        "location",
-        _histogram_mean(F.col("_seen"), literal).alias("averageRating"),
-        F.map_from_entries(shown).alias("ratingMap"),
+    return _histogram_mean(entries, literal).alias("averageRating"), F.map_from_entries(shown).alias("ratingMap")
+
+
+def add_histograms(base: Column, entries: Column) -> Column:
+    """Counts of a base histogram map plus running entries, as sorted entries."""
+    empty = F.create_map().cast("map<int,bigint>")
+    merged = F.map_zip_with(
+        F.coalesce(base, empty),
+        F.map_from_entries(F.coalesce(entries, F.array().cast(ENTRIES))),
+        lambda k, a, b: F.coalesce(a, F.lit(0).cast("long")) + F.coalesce(b, F.lit(0).cast("long")),
+    )
+    return F.transform(
+        F.array_sort(F.map_entries(merged)),
+        lambda e: F.struct(e["key"].alias("rating"), e["value"].alias("n")),
+    ).cast(ENTRIES)
+
+
+def running_rating_histogram(
+    df: DataFrame, literal: bool = False, domain: list[int] | None = None
+) -> DataFrame:
+    """Per record: the histogram and mean of ratings at its location so far;
+    values not yet seen are left out of the map."""
+    running = running_rating_entries(df, domain)
+    mean, hist = histogram_view(F.col("_seen"), literal)
+    return running.select("record_partition", "record_offset", "record_key", "location", mean, hist)
+
+
+def histogram_table(df: DataFrame) -> DataFrame:
+    """Per location, the true count of each rating value as a map."""
+    per_value = located(df).groupBy("location", "rating").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("location").agg(
+        F.map_from_entries(F.collect_list(F.struct("rating", "n"))).alias("ratingMap")
     )

@@ -15,26 +15,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shopstream.functions import long_bytes_be
+from shopstream.functions import long_bytes_be, round_tenth
 from shopstream.operators import feedback as fb
 from shopstream.operators import orders as ord_ops
 from shopstream.operators import promotions as promo
+from shopstream.operators import ratings
 from shopstream.operators import votes as vote_ops
+from shopstream.operators.running import hour_bucket, running_totals
 from shopstream.schemas import ORDER_FIELDS
 from shopstream.sources import decode_orders, stream_landed, unique_records
-from shopstream.streaming import state as st
 from shopstream.streaming.runner import batch_path, output_path, publish_batches, refuse_same_path, stage_files
 
-# State functions travel to the Python workers by value, so executors need
-# pandas and numpy but not this package.
-cloudpickle.register_pickle_by_value(st)
-
 
 def sink_dir(run_dir: str) -> str:
     return os.path.join(run_dir, "out")
@@ -251,37 +246,106 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 
 # --- ratings -----------------------------------------------------------------
 
+_RATING_TOTALS = "location STRING, rating_sum BIGINT, rating_count BIGINT"
+_RATING_HISTOGRAMS = "location STRING, ratingMap MAP<INT,BIGINT>"
+
+
 def start_rating_average(spark, source, run_dir, max_files=None, available_now=True):
     """Per record, the running mean rating at its location ('rating').
 
-    Sum and count per location live in the state store. Within a micro-batch
+    Each micro-batch runs the bucketed running-total plan of the batch query
+    and adds, per location, the sum and count of all earlier batches, kept in
+    a small versioned table (one row per location). Within a micro-batch
     records are applied in (record_ts, record_partition, record_offset) order;
     across batches, in batch order.
     """
+    table = _stage(run_dir, "rating_totals")
+    out = sink_dir(run_dir)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
+        try:
+            previous = _previous_table(session, table, batch_id, _RATING_TOTALS)
+            running = running_totals(
+                batch, keys=["location"], order=ratings.ORDER_COLS,
+                values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=hour_bucket(),
+                unique_by=ratings.RECORD_ID,
+            )
+            sums = batch.groupBy("location").agg(
+                F.sum(F.col("rating").cast("long")).alias("rating_sum"),
+                F.count(F.lit(1)).alias("rating_count"),
+            )
+            if previous is not None:
+                running = running.join(previous, on="location", how="left")
+                sums = sums.unionByName(previous).groupBy("location").agg(
+                    F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count")
+                )
+            else:
+                running = running.withColumn("rating_sum", F.lit(None).cast("long")).withColumn(
+                    "rating_count", F.lit(None).cast("long")
+                )
+            total = F.coalesce(F.col("rating_sum"), F.lit(0)) + F.col("_s")
+            count = F.coalesce(F.col("rating_count"), F.lit(0)) + F.col("_n")
+            running.select(
+                "record_partition", "record_offset", "record_key", "location",
+                round_tenth(total / count).alias("averageRating"),
+            ).write.mode("overwrite").parquet(batch_path(out, "rating", batch_id))
+            sums.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
     records = _records(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
-    running = records.groupBy("location").applyInPandasWithState(
-        st.running_average, st.RATING_AVERAGE_OUT, st.RATING_AVERAGE_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return [_publish(running, lambda b: {"rating": b}, run_dir, "rating_average", available_now)]
+    return [_foreach(records, step, run_dir, "rating_average", available_now)]
 
 
 def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None, available_now=True):
-    """Per record, the running rating histogram and mean ('histogram')."""
+    """Per record, the running rating histogram and mean ('histogram').
+
+    As ``start_rating_average``, with a versioned table of the rating-count
+    map of each location; a micro-batch's running counts are added to it.
+    """
+    table = _stage(run_dir, "rating_histograms")
+    out = sink_dir(run_dir)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
+        try:
+            previous = _previous_table(session, table, batch_id, _RATING_HISTOGRAMS)
+            running = ratings.running_rating_entries(batch)
+            current = ratings.histogram_table(batch)
+            if previous is not None:
+                running = running.join(previous, on="location", how="left")
+                current = current.join(previous.withColumnRenamed("ratingMap", "_before"), "location", "full_outer")
+                current = current.select(
+                    "location",
+                    F.map_from_entries(ratings.add_histograms(F.col("_before"), F.map_entries(F.col("ratingMap")).cast(
+                        ratings.ENTRIES))).alias("ratingMap"),
+                )
+            else:
+                running = running.withColumn("ratingMap", F.lit(None).cast("map<int,bigint>"))
+            entries = ratings.add_histograms(F.col("ratingMap"), F.col("_seen"))
+            mean, hist = ratings.histogram_view(entries, literal)
+            running.select(
+                "record_partition", "record_offset", "record_key", "location", mean, hist
+            ).write.mode("overwrite").parquet(batch_path(out, "histogram", batch_id))
+            current.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
     records = _records(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
-    running = records.groupBy("location").applyInPandasWithState(
-        st.running_histogram_fn(literal), st.RATING_HISTOGRAM_OUT, st.RATING_HISTOGRAM_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    return [_foreach(records, step, run_dir, "rating_histogram", available_now)]
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        shown = batch.select(
-            "record_partition", "record_offset", "record_key", "location", "averageRating",
-            F.map_from_arrays("ratings", "counts").alias("ratingMap"),
-        )
-        return {"histogram": shown}
 
-    return [_publish(running, outputs, run_dir, "rating_histogram", available_now)]
+def _foreach(stream: DataFrame, step, run_dir: str, query: str, available_now: bool) -> StreamingQuery:
+    writer = (
+        stream.writeStream.queryName(query)
+        .option("checkpointLocation", _checkpoint(run_dir, query))
+        .foreachBatch(step)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
+    return writer.start()
 
 
 # --- votes -------------------------------------------------------------------
@@ -311,7 +375,7 @@ def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> tuple[Da
     """
     session = batch.sparkSession
     incoming = vote_ops.latest_votes(batch)
-    previous = _previous_version(session, table, batch_id)
+    previous = _previous_table(session, table, batch_id, _CURRENT_VOTES)
     if previous is not None:
         incoming = vote_ops.latest_votes(previous.unionByName(incoming))
     path = os.path.join(table, f"batch_id={batch_id}")
@@ -347,12 +411,12 @@ def batch_retractions(batch: DataFrame, previous: DataFrame | None) -> DataFrame
     )
 
 
-def _previous_version(session: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """The newest version of the table written by an earlier batch."""
+def _previous_table(session: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The newest version of a versioned table written by an earlier batch."""
     if batch_id == 0:
         return None
     try:
-        return session.read.schema(_CURRENT_VOTES).parquet(os.path.join(table, f"batch_id={batch_id - 1}"))
+        return session.read.schema(schema).parquet(os.path.join(table, f"batch_id={batch_id - 1}"))
     except Exception as error:  # no batch wrote the previous id; fall back to the newest earlier one
         if "PATH_NOT_FOUND" not in str(error):
             raise
