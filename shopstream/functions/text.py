@@ -45,7 +45,7 @@ def word_tokens(text: Column) -> Column:
 
 
 def glued_token(text: Column) -> Column:
-    """The single token the original tokenizer makes of a message.
+    """The single token the glued (compatibility) tokenizer makes of a message.
 
     It deletes every non-letter, whitespace included, before splitting, so a
     message always yields one token: 'very good' gives 'verygood' and '123'

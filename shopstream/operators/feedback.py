@@ -1,7 +1,7 @@
 """Feedback text operators: tokens, sentiment words and mention counts.
 
 Tokens come from ``functions.word_tokens`` (distinct lower-case ASCII words);
-the ``literal`` variants use ``functions.glued_token``, the original
+the ``literal`` variants use ``functions.glued_token``, a compatibility
 tokenizer that turns a whole message into one token. Counts are taken per
 record from array sizes, so no explode or extra shuffle is needed for them.
 """
@@ -61,7 +61,7 @@ def sentiment_words(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def mentions(sentiment: str, literal_bad: bool = False) -> Column:
     """Per record: how many distinct words of the lexicon it mentions.
 
-    ``literal_bad`` reproduces the original wiring of the bad count, which read
+    ``literal_bad`` gives the compatibility form of the bad count, which reads
     the good branch.
     """
     lexicon = LEXICONS["good" if literal_bad else sentiment]

@@ -53,7 +53,7 @@ def mask_orders(df: DataFrame) -> DataFrame:
 
 def line_total(literal: bool = False) -> Column:
     """price * quantity as a double; ``literal`` wraps it at 32 bits first,
-    as the original int arithmetic did."""
+    as 32-bit int arithmetic does."""
     product = exact_product(F.col("price"), F.col("quantity"))
     if literal:
         product = wrap_int32(product)

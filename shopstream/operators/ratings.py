@@ -3,7 +3,7 @@ history or running record by record.
 
 Ratings count as given (0, negative and above 5 included). Means are rounded
 with ``functions.round_tenth``. The ``literal`` histogram reproduces the
-original bookkeeping, where each bucket starts at 1 before its first increment
+compatibility bookkeeping, where each bucket starts at 1 before its first increment
 and the weighted sum starts at 1.
 """
 
@@ -124,7 +124,7 @@ def running_rating_entries(df: DataFrame, domain: list[int] | None = None) -> Da
 
 def histogram_view(entries: Column, literal: bool = False) -> tuple[Column, Column]:
     """(averageRating, ratingMap) from true counts as sorted (rating, n)
-    entries; ``literal`` shows the original off-by-one bookkeeping."""
+    entries; ``literal`` shows the off-by-one compatibility bookkeeping."""
     shown = F.transform(
         entries, lambda e: F.struct(e["rating"].alias("rating"), (e["n"] + (1 if literal else 0)).alias("n"))
     )

@@ -30,7 +30,7 @@ def good_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_words_glued(spark: SparkSession, folder: str) -> DataFrame:
-    """Good words under the original one-token-per-message tokenizer."""
+    """Good words under the glued tokenizer (one token per message)."""
     return ops.good_words_literal(_feedback(spark, folder))
 
 
@@ -65,7 +65,7 @@ def bad_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_counts_as_wired(spark: SparkSession, folder: str) -> DataFrame:
-    """The bad count as originally wired: it counts good-word mentions."""
+    """The bad count in its compatibility form, which counts good-word mentions."""
     return ops.mention_counts(_feedback(spark, folder, located=True), "bad", "bad_count", literal_bad=True)
 
 

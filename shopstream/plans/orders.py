@@ -33,7 +33,7 @@ def order_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_patterns_wrapped(spark: SparkSession, folder: str) -> DataFrame:
-    """Order patterns whose line total wraps at 32 bits like the original."""
+    """Order patterns whose line total wraps at 32 bits, as int arithmetic does."""
     return unique_records(ops.order_pattern(_orders(spark, folder), literal=True))
 
 

@@ -33,7 +33,7 @@ def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating histogram with the original off-by-one counts and biased mean."""
+    """Rating histogram in its compatibility form: off-by-one counts, biased mean."""
     return ops.rating_histogram(_feedback(spark, folder), literal=True)
 
 
@@ -48,7 +48,7 @@ def running_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_rating_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Running histogram with the original off-by-one counts and biased mean."""
+    """Running histogram in its compatibility form: off-by-one counts, biased mean."""
     return ops.running_rating_histogram(_located(spark, folder), literal=True)
 
 

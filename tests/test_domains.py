@@ -17,6 +17,7 @@ T0 = dt.datetime(2026, 3, 10, 9, 0, tzinfo=dt.timezone.utc)
 
 
 def order_rows(spark, specs):
+    # Made-up orders; the card number is a test value, not a real card.
     records = [
         ("k%d" % i, T0, 0, i, "1234567890123456", item, dt.datetime(2026, 3, 10, 8), loc, "ORD-%d" % i, p, q)
         for i, (item, loc, p, q) in enumerate(specs)

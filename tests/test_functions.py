@@ -20,6 +20,7 @@ def one(spark, expr, value, ddl="v string"):
     return spark.createDataFrame([(value,)], ddl).select(expr(F.col("v")).alias("r")).first()["r"]
 
 
+# Card numbers below are made up for the test.
 @pytest.mark.parametrize(
     "card, masked",
     [
