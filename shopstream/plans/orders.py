@@ -8,6 +8,8 @@ Parquet scan as pushed filters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,22 @@ def fraud_alert_rows(spark: SparkSession, folder: str) -> DataFrame:
     return unique_records(masked.select(*ORDER_COLS))
 
 
+def append_alerts(alerts: DataFrame, destination: str) -> DataFrame:
+    """Append alert rows to the alert table at ``destination`` and return
+    the table as it now stands."""
+    alerts.write.mode("append").parquet(destination)
+    return alerts.sparkSession.read.schema(alerts.schema).parquet(destination)
+
+
+def fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspected orders, masked, appended to a new alert table in the shared
+    workspace; returns that table."""
+    from shopstream.streaming.workspace import new_run_dir
+
+    destination = os.path.join(new_run_dir(spark, "fraud_alerts"), "alerts")
+    return append_alerts(fraud_alert_rows(spark, folder), destination)
+
+
 def fraud_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Per suspected order: key 'C***' and the exact amount."""
     return unique_records(ops.fraud_amount(_orders(spark, folder)))
