@@ -39,7 +39,9 @@ def running_totals(
 
     ``unique_by`` names the columns identifying a record; rows repeating an
     earlier row's identity are copies and are dropped. They must be part of
-    ``order`` so that copies are adjacent.
+    ``order`` so that copies are adjacent. This is a guard: callers should
+    remove copies first with ``sources.unique_records``, which collapses them
+    map-side, because every copy of a record lands in the same task here.
     """
     names = list(values)
     rows = df.withColumn("_bucket", bucket)

@@ -76,7 +76,7 @@ def word_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Running good-mention count per location, one row per mention."""
-    return ops.good_count_changelog(read_landed(spark, folder, "feedback_log"))
+    return ops.good_count_changelog(_feedback(spark, folder, located=True))
 
 
 def location_summary(spark: SparkSession, folder: str) -> DataFrame:

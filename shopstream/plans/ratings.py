@@ -1,7 +1,9 @@
 """Rating queries over the landed ``feedback_log`` table.
 
-Running results use ``operators.running.running_totals``: per-hour totals
-spread a hot location over many tasks instead of one window partition.
+Landed copies are removed first by ``unique_records``, whose map-side partial
+aggregation collapses even a record copied very many times before any shuffle.
+Running results then use ``operators.running.running_totals``: per-hour
+totals spread a hot location over many tasks instead of one window partition.
 """
 
 from __future__ import annotations
@@ -12,14 +14,10 @@ from shopstream.operators import ratings as ops
 from shopstream.sources import read_landed, unique_records
 
 
-def _located(spark: SparkSession, folder: str) -> DataFrame:
-    """Feedback records with a location; the filter reaches the scan."""
-    return ops.located(read_landed(spark, folder, "feedback_log"))
-
-
 def _feedback(spark: SparkSession, folder: str) -> DataFrame:
-    """One copy of each located record, for the all-history aggregates."""
-    return unique_records(_located(spark, folder))
+    """One copy of each feedback record with a location; the location filter
+    runs before the copy removal and reaches the scan."""
+    return unique_records(ops.located(read_landed(spark, folder, "feedback_log")))
 
 
 def rating_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,17 +37,17 @@ def rating_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_rating_average(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the mean rating at its location so far."""
-    return ops.running_rating_average(_located(spark, folder))
+    return ops.running_rating_average(_feedback(spark, folder))
 
 
 def running_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the rating histogram and mean at its location so far."""
-    return ops.running_rating_histogram(_located(spark, folder))
+    return ops.running_rating_histogram(_feedback(spark, folder))
 
 
 def running_rating_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Running histogram in its compatibility form: off-by-one counts, biased mean."""
-    return ops.running_rating_histogram(_located(spark, folder), literal=True)
+    return ops.running_rating_histogram(_feedback(spark, folder), literal=True)
 
 
 # --- the same results in SQL -------------------------------------------------

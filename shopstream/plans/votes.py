@@ -2,7 +2,8 @@
 
 Latest-vote and tally results are insensitive to duplicated records, so they
 skip the de-duplication exchange: one exchange on customer (after map-side
-``max_by``) and one on item (after map-side sums).
+``max_by``) and one on item (after map-side sums). Per-record results remove
+copies first with ``unique_records``, which collapses them map-side.
 """
 
 from __future__ import annotations
@@ -49,14 +50,14 @@ def gated_vote_tally(spark: SparkSession, folder: str) -> DataFrame:
 
 def vote_retractions(spark: SparkSession, folder: str) -> DataFrame:
     """Signed per-item deltas behind the tally."""
-    deltas = ops.retractions(ops.considered(_votes(spark, folder)))
+    deltas = ops.retractions(unique_records(ops.considered(_votes(spark, folder))))
     return deltas.select("record_partition", "record_offset", "customerId", "itemName", "delta")
 
 
 def vote_tally_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Successive counts of each item after every change, with the
     record that caused it."""
-    deltas = ops.retractions(ops.considered(_votes(spark, folder)))
+    deltas = ops.retractions(unique_records(ops.considered(_votes(spark, folder))))
     return ops.tally_changelog(deltas)
 
 

@@ -391,7 +391,9 @@ def batch_retractions(batch: DataFrame, previous: DataFrame | None) -> DataFrame
     earlier batch; records not newer than the seed (replays) are skipped and
     the seed rows themselves yield nothing.
     """
-    rows = batch.select("customerId", "itemName", "record_partition", "record_offset", "record_ts")
+    rows = unique_records(
+        batch.select("customerId", "itemName", "record_partition", "record_offset", "record_ts")
+    )
     if previous is None:
         return vote_ops.retractions(rows)
     seeds = previous.join(rows.select("customerId").distinct(), on="customerId", how="left_semi")
