@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators.orders import as_fanout_rows
+from shopstream.operators.orders import FANOUT_COLUMNS, FANOUT_TYPES, as_fanout_rows
 from shopstream.sources.landed import table_path
 from shopstream.streaming import jobs
 from shopstream.streaming.runner import decode_count_updates, last_per_key, read_output, run_to_end
@@ -34,9 +34,42 @@ def run_job(queries) -> None:
         run_to_end(query)
 
 
-def published(spark: SparkSession, run_dir: str, name: str) -> DataFrame | None:
+_ENVELOPE = "record_partition INT, record_offset BIGINT, record_key STRING"
+_ORDER = (
+    "creditCardNumber STRING, itemName STRING, orderDateTime TIMESTAMP_NTZ, orderLocation STRING, "
+    "orderNumber STRING, price INT, quantity INT"
+)
+_COUNT_UPDATES = "key BINARY, value BINARY"
+
+#: What each published output holds; used when a job published no batch.
+OUTPUT_SCHEMAS = {
+    "masked": f"{_ENVELOPE}, {_ORDER}",
+    "orders": f"{_ENVELOPE}, record_ts TIMESTAMP, {_ORDER}",
+    "promotion_text": f"{_ENVELOPE}, value STRING",
+    "promotion_code": f"{_ENVELOPE}, promotionCode STRING",
+    "good_words": "record_partition INT, record_offset BIGINT, {key} STRING, word STRING",
+    "sentiment_words": "record_partition INT, record_offset BIGINT, location STRING, sentiment STRING, word STRING",
+    "rating": f"{_ENVELOPE}, location STRING, averageRating DOUBLE",
+    "histogram": f"{_ENVELOPE}, location STRING, averageRating DOUBLE, ratingMap MAP<INT,BIGINT>",
+    "snapshot": "customerId STRING, itemName STRING, record_partition INT, record_offset BIGINT",
+}
+
+
+def published(spark: SparkSession, run_dir: str, name: str, schema: str | None = None) -> DataFrame | None:
+    """Everything one output of a job published; an empty frame of
+    ``schema`` (or None without one) when the job published no batch."""
     out = read_output(spark, jobs.sink_dir(run_dir), name)
-    return None if out is None else out.drop("batch_id")
+    if out is None:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return out.drop("batch_id")
+
+
+def count_output(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    """Published count updates of one output, or none."""
+    out = read_output(spark, jobs.sink_dir(run_dir), name)
+    if out is None:
+        return spark.createDataFrame([], f"{_COUNT_UPDATES}, batch_id BIGINT")
+    return out
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -50,6 +83,9 @@ def fanout_result(spark: SparkSession, run_dir: str, shape: str) -> DataFrame:
         out = published(spark, run_dir, name)
         if out is not None:
             frames.append(as_fanout_rows(name, out))
+    if not frames:
+        fields = ", ".join(f"{c} {FANOUT_TYPES[c]}" for c in FANOUT_COLUMNS)
+        return spark.createDataFrame([], fields)
     return _union(frames)
 
 
@@ -76,13 +112,13 @@ def order_mask_job(spark: SparkSession, folder: str) -> DataFrame:
     """Masked orders published by the masking job."""
     run_dir = new_run_dir(spark, "order_mask")
     run_job(jobs.start_order_mask(spark, table_path(folder, "order_log"), run_dir))
-    return published(spark, run_dir, "masked")
+    return published(spark, run_dir, "masked", OUTPUT_SCHEMAS["masked"])
 
 
 def _ingest(spark: SparkSession, folder: str, strict: bool) -> DataFrame:
     run_dir = new_run_dir(spark, "order_ingest")
     run_job(jobs.start_order_ingest(spark, table_path(folder, "order_wire"), run_dir, strict=strict))
-    return published(spark, run_dir, "orders")
+    return published(spark, run_dir, "orders", OUTPUT_SCHEMAS["orders"])
 
 
 def order_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +142,8 @@ def _promotion(mode: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         run_dir = new_run_dir(spark, f"promotion_{mode}")
         run_job(jobs.start_promotion(spark, table_path(folder, "promotion_wire"), run_dir, mode))
-        return published(spark, run_dir, "promotion")
+        kind = "promotion_text" if mode in ("raw", "json") else "promotion_code"
+        return published(spark, run_dir, "promotion", OUTPUT_SCHEMAS[kind])
 
     run.__name__ = f"promotion_{mode}_job"
     run.__doc__ = f"Promotions published by the '{mode}' upper-casing job."
@@ -123,32 +160,29 @@ def feedback_good_words_job(spark: SparkSession, folder: str) -> DataFrame:
     """Good words per message under the message key, as published."""
     run_dir = new_run_dir(spark, "feedback_good_words")
     run_job(jobs.start_feedback_words(spark, table_path(folder, "feedback_log"), run_dir))
-    return published(spark, run_dir, "good_words")
+    return published(spark, run_dir, "good_words", OUTPUT_SCHEMAS["good_words"].format(key="record_key"))
 
 
 def feedback_good_words_by_location_job(spark: SparkSession, folder: str) -> DataFrame:
     """Good words per message keyed by location, as published."""
     run_dir = new_run_dir(spark, "feedback_good_words_by_location")
     run_job(jobs.start_feedback_words(spark, table_path(folder, "feedback_log"), run_dir, keyed_by="location"))
-    return published(spark, run_dir, "good_words")
+    return published(spark, run_dir, "good_words", OUTPUT_SCHEMAS["good_words"].format(key="location"))
 
 
 def _words(spark: SparkSession, run_dir: str, names: dict[str, str]) -> list[DataFrame]:
     frames = []
     for output, name in names.items():
-        out = published(spark, run_dir, name)
-        if out is not None:
-            frames.append(out.select(F.lit(output).alias("output"), "record_partition", "record_offset",
-                                     "location", "word"))
+        out = published(spark, run_dir, name, OUTPUT_SCHEMAS["sentiment_words"])
+        frames.append(out.select(F.lit(output).alias("output"), "record_partition", "record_offset",
+                                 "location", "word"))
     return frames
 
 
 def _counts(spark: SparkSession, run_dir: str, names: list[str], key: str) -> list[DataFrame]:
     frames = []
     for name in names:
-        updates = read_output(spark, jobs.sink_dir(run_dir), name)
-        if updates is None:
-            continue
+        updates = count_output(spark, run_dir, name)
         last = last_per_key(decode_count_updates(updates, key, "count"), [key])
         frames.append(
             last.select(
@@ -201,19 +235,19 @@ def rating_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the running mean rating published by the rating job."""
     run_dir = new_run_dir(spark, "rating_average")
     run_job(jobs.start_rating_average(spark, table_path(folder, "feedback_log"), run_dir))
-    return published(spark, run_dir, "rating")
+    return published(spark, run_dir, "rating", OUTPUT_SCHEMAS["rating"])
 
 
 def rating_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the running histogram published by the histogram job."""
     run_dir = new_run_dir(spark, "rating_histogram")
     run_job(jobs.start_rating_histogram(spark, table_path(folder, "feedback_log"), run_dir))
-    return published(spark, run_dir, "histogram")
+    return published(spark, run_dir, "histogram", OUTPUT_SCHEMAS["histogram"])
 
 
 def tally_result(spark: SparkSession, run_dir: str) -> DataFrame:
     """The last published count of each item."""
-    updates = read_output(spark, jobs.sink_dir(run_dir), "tally")
+    updates = count_output(spark, run_dir, "tally")
     return last_per_key(decode_count_updates(updates, "itemName", "votes"), ["itemName"])
 
 
@@ -234,6 +268,8 @@ def vote_tally_gated_job(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_result(spark: SparkSession, run_dir: str) -> DataFrame:
     """The newest version of the merged customer -> item table."""
     versions = read_output(spark, jobs.sink_dir(run_dir), "snapshot")
+    if versions is None:
+        return spark.createDataFrame([], OUTPUT_SCHEMAS["snapshot"])
     newest = versions.agg(F.max("batch_id")).first()[0]
     return versions.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
