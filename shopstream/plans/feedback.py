@@ -91,17 +91,17 @@ _TOKENS = (
     "list_distinct(list_filter(string_split_regex(lower(regexp_replace(feedback, "
     "'[^a-zA-Z \\t\\n\\x0B\\f\\r]', '', 'g')), '[ \\t\\n\\x0B\\f\\r]+'), lambda w: w <> ''))"
 )
-_WORDS = f"(SELECT record_partition, record_offset, record_key, record_ts, location, rating, unnest({_TOKENS}) AS word FROM {_UNIQUE_FEEDBACK})"
-_GOOD = "('happy', 'good', 'helpful')"
-_BAD = "('angry', 'sad', 'bad')"
+WORDS_RELATION = f"(SELECT record_partition, record_offset, record_key, record_ts, location, rating, unnest({_TOKENS}) AS word FROM {_UNIQUE_FEEDBACK})"
+GOOD_SET = "('happy', 'good', 'helpful')"
+BAD_SET = "('angry', 'sad', 'bad')"
 
-GOOD_WORDS_SQL = f"SELECT record_partition, record_offset, record_key, word FROM {_WORDS} WHERE word IN {_GOOD}"
+GOOD_WORDS_SQL = f"SELECT record_partition, record_offset, record_key, word FROM {WORDS_RELATION} WHERE word IN {GOOD_SET}"
 
 GOOD_WORDS_BY_LOCATION_SQL = (
-    f"SELECT record_partition, record_offset, location, word FROM {_WORDS} WHERE word IN {_GOOD}"
+    f"SELECT record_partition, record_offset, location, word FROM {WORDS_RELATION} WHERE word IN {GOOD_SET}"
 )
 
-SPLIT_WORDS_SQL = f"SELECT record_partition, record_offset, location, word FROM {_WORDS}"
+SPLIT_WORDS_SQL = f"SELECT record_partition, record_offset, location, word FROM {WORDS_RELATION}"
 
 _GLUED = "lower(regexp_replace(feedback, '[^a-zA-Z]', '', 'g'))"
 
@@ -112,48 +112,48 @@ FROM {_UNIQUE_FEEDBACK} WHERE feedback IS NOT NULL
 
 GOOD_WORDS_GLUED_SQL = f"""
 SELECT record_partition, record_offset, record_key, {_GLUED} AS word
-FROM {_UNIQUE_FEEDBACK} WHERE {_GLUED} IN {_GOOD}
+FROM {_UNIQUE_FEEDBACK} WHERE {_GLUED} IN {GOOD_SET}
 """
 
 SENTIMENT_ROUTE_SQL = f"""
 SELECT record_partition, record_offset, location,
-       CASE WHEN word IN {_GOOD} THEN 'good' ELSE 'bad' END AS sentiment, word
-FROM {_WORDS} WHERE word IN {_GOOD} OR word IN {_BAD}
+       CASE WHEN word IN {GOOD_SET} THEN 'good' ELSE 'bad' END AS sentiment, word
+FROM {WORDS_RELATION} WHERE word IN {GOOD_SET} OR word IN {BAD_SET}
 """
 
 GOOD_COUNTS_SQL = f"""
-SELECT location, count(*) AS good_count FROM {_WORDS}
-WHERE word IN {_GOOD} AND location IS NOT NULL GROUP BY location
+SELECT location, count(*) AS good_count FROM {WORDS_RELATION}
+WHERE word IN {GOOD_SET} AND location IS NOT NULL GROUP BY location
 """
 
 BAD_COUNTS_SQL = f"""
-SELECT location, count(*) AS bad_count FROM {_WORDS}
-WHERE word IN {_BAD} AND location IS NOT NULL GROUP BY location
+SELECT location, count(*) AS bad_count FROM {WORDS_RELATION}
+WHERE word IN {BAD_SET} AND location IS NOT NULL GROUP BY location
 """
 
 BAD_COUNTS_AS_WIRED_SQL = f"""
-SELECT location, count(*) AS bad_count FROM {_WORDS}
-WHERE word IN {_GOOD} AND location IS NOT NULL GROUP BY location
+SELECT location, count(*) AS bad_count FROM {WORDS_RELATION}
+WHERE word IN {GOOD_SET} AND location IS NOT NULL GROUP BY location
 """
 
 WORD_MESSAGE_COUNTS_SQL = f"""
-SELECT CASE WHEN word IN {_GOOD} THEN 'good' ELSE 'bad' END AS sentiment, word,
+SELECT CASE WHEN word IN {GOOD_SET} THEN 'good' ELSE 'bad' END AS sentiment, word,
        count(*) AS message_count
-FROM {_WORDS} WHERE word IN {_GOOD} OR word IN {_BAD} GROUP BY word
+FROM {WORDS_RELATION} WHERE word IN {GOOD_SET} OR word IN {BAD_SET} GROUP BY word
 """
 
 GOOD_COUNT_CHANGELOG_SQL = f"""
 SELECT record_partition, record_offset, location, word,
        count(*) OVER (PARTITION BY location ORDER BY record_ts, record_partition, record_offset, word
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS good_count
-FROM {_WORDS} WHERE word IN {_GOOD} AND location IS NOT NULL
+FROM {WORDS_RELATION} WHERE word IN {GOOD_SET} AND location IS NOT NULL
 """
 
 LOCATION_SUMMARY_SQL = f"""
 WITH per_record AS (
   SELECT location, rating,
-         len(list_filter({_TOKENS}, lambda w: w IN {_GOOD})) AS g,
-         len(list_filter({_TOKENS}, lambda w: w IN {_BAD})) AS b
+         len(list_filter({_TOKENS}, lambda w: w IN {GOOD_SET})) AS g,
+         len(list_filter({_TOKENS}, lambda w: w IN {BAD_SET})) AS b
   FROM {_UNIQUE_FEEDBACK} WHERE location IS NOT NULL
 )
 SELECT location, count(*) AS messages,

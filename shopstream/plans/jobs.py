@@ -347,3 +347,39 @@ ORDER_DEFAULT_ROUTE_JOB_SQL = _shape_sql("default_route")
 ORDER_LOCATION_REWARD_JOB_SQL = _shape_sql("location_reward")
 ORDER_FRAUD_ALERTS_JOB_SQL = _shape_sql("fraud_alerts")
 ORDER_FRAUD_AMOUNTS_JOB_SQL = _shape_sql("fraud_amounts")
+
+
+def _feedback_sql(words: dict[str, str], location_counts: dict[str, str], word_counts: dict[str, str]) -> str:
+    """Union of published feedback outputs: word rows, counts per location and
+    messages per word, in the common (output, record, location, word, count)
+    layout."""
+    from shopstream.plans.feedback import BAD_SET, GOOD_SET, WORDS_RELATION
+
+    sets = {"good": GOOD_SET, "bad": BAD_SET}
+    parts = []
+    for output, sentiment in words.items():
+        parts.append(f"SELECT '{output}' AS output, record_partition, record_offset, location, word, "
+                     f"CAST(NULL AS BIGINT) AS count FROM {WORDS_RELATION} WHERE word IN {sets[sentiment]}")
+    for output, sentiment in location_counts.items():
+        parts.append(f"SELECT '{output}' AS output, CAST(NULL AS INTEGER) AS record_partition, "
+                     f"CAST(NULL AS BIGINT) AS record_offset, location, CAST(NULL AS VARCHAR) AS word, "
+                     f"count(*) AS count FROM {WORDS_RELATION} "
+                     f"WHERE word IN {sets[sentiment]} AND location IS NOT NULL GROUP BY location")
+    for output, sentiment in word_counts.items():
+        parts.append(f"SELECT '{output}' AS output, CAST(NULL AS INTEGER) AS record_partition, "
+                     f"CAST(NULL AS BIGINT) AS record_offset, CAST(NULL AS VARCHAR) AS location, word, "
+                     f"count(*) AS count FROM {WORDS_RELATION} "
+                     f"WHERE word IN {sets[sentiment]} GROUP BY word")
+    return "\nUNION ALL\n".join(parts)
+
+
+FEEDBACK_SENTIMENT_WORDS_JOB_SQL = _feedback_sql({"good": "good", "bad": "bad"}, {}, {}).replace(
+    ", CAST(NULL AS BIGINT) AS count", ""
+)
+FEEDBACK_SENTIMENT_COUNTS_JOB_SQL = _feedback_sql(
+    {"good_words": "good", "bad_words": "bad"}, {"good_count": "good", "bad_count": "bad"}, {}
+)
+FEEDBACK_STAGED_COUNTS_JOB_SQL = _feedback_sql({}, {"good_count": "good", "bad_count": "bad"}, {})
+FEEDBACK_SENTIMENT_WORD_COUNTS_JOB_SQL = _feedback_sql(
+    {}, {"good_count": "good", "bad_count": "bad"}, {"good_word": "good", "bad_word": "bad"}
+)

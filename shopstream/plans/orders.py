@@ -218,3 +218,10 @@ def decoded_orders(spark: SparkSession, folder: str, strict: bool = False) -> Da
             "record_partition", "record_offset", "record_key", "record_ts", *ORDER_FIELDS
         )
     )
+
+FRAUD_AMOUNT_MESSAGES_SQL = f"""
+SELECT record_partition, record_offset, encode('C***') AS key,
+       unhex(right(lpad(hex(CAST(((CAST(price AS BIGINT) * quantity + 2147483648) % 4294967296 + 4294967296)
+                                  % 4294967296 - 2147483648 AS BIGINT)), 16, '0'), 8)) AS value
+FROM {_UNIQUE_ORDERS} WHERE {_SUSPECT}
+"""

@@ -84,3 +84,27 @@ FROM {_LOCATED}
 WINDOW w AS (PARTITION BY location ORDER BY record_ts, record_partition, record_offset
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+_RUNNING = """(SELECT record_partition, record_offset, record_key, location, rating,
+        histogram(rating) OVER w AS h, sum(rating) OVER w AS s, count(*) OVER w AS n
+ FROM {located}
+ WINDOW w AS (PARTITION BY location ORDER BY record_ts, record_partition, record_offset
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+RUNNING_RATING_HISTOGRAM_SQL = f"""
+SELECT record_partition, record_offset, record_key, location,
+       {_ROUND.format(m="CAST(s AS DOUBLE) / n")} AS averageRating,
+       map_from_entries(list_transform(map_entries(h), lambda e: struct_pack(k := e.key, v := CAST(e.value AS BIGINT))))
+         AS ratingMap
+FROM {_RUNNING.format(located=_LOCATED)}
+"""
+
+RUNNING_RATING_HISTOGRAM_AS_WRITTEN_SQL = f"""
+SELECT record_partition, record_offset, record_key, location,
+       {_ROUND.format(m="CAST(1 + s + list_sum(map_keys(h)) AS DOUBLE) / (n + len(map_keys(h)))")}
+         AS averageRating,
+       map_from_entries(list_transform(map_entries(h),
+                                       lambda e: struct_pack(k := e.key, v := CAST(e.value AS BIGINT) + 1)))
+         AS ratingMap
+FROM {_RUNNING.format(located=_LOCATED)}
+"""

@@ -36,6 +36,9 @@ CASES = [
     (ratings.rating_histogram, ratings.RATING_HISTOGRAM_SQL),
     (ratings.rating_histogram_as_written, ratings.RATING_HISTOGRAM_AS_WRITTEN_SQL),
     (ratings.running_rating_average, ratings.RUNNING_RATING_AVERAGE_SQL),
+    (ratings.running_rating_histogram, ratings.RUNNING_RATING_HISTOGRAM_SQL),
+    (ratings.running_rating_histogram_as_written, ratings.RUNNING_RATING_HISTOGRAM_AS_WRITTEN_SQL),
+    (orders.fraud_amount_messages, orders.FRAUD_AMOUNT_MESSAGES_SQL),
     (votes.votes_by_customer, votes.VOTES_BY_CUSTOMER_SQL),
     (votes.non_null_votes, votes.NON_NULL_VOTES_SQL),
     (votes.sale_hour_votes, votes.SALE_HOUR_VOTES_SQL),
