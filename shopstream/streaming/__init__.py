@@ -2,7 +2,7 @@
 
 Every job reads its topic with the fixed schema, keeps one copy of each landed
 record in the state store, and publishes each output to its own folder through
-``foreachBatch``. A micro-batch writes ``<output>/batch_id=N`` in overwrite
+``foreachBatch``. A micro-batch writes ``output=<name>/batch_id=N`` in overwrite
 mode, so a batch replayed after a failure replaces its own earlier attempt:
 each output is exactly-once, though not atomic across outputs.
 

@@ -4,7 +4,7 @@ Each ``start_*`` function starts the queries of one job over a landed topic
 (a Parquet file or a folder receiving files) and returns them; every job
 writes under its own ``run_dir``:
 
-* ``<run_dir>/out/<output>/batch_id=N``  published outputs
+* ``<run_dir>/out/output=<name>/batch_id=N``  published outputs
 * ``<run_dir>/stage/<name>``             durable staging tables
 * ``<run_dir>/checkpoints/<query>``      offsets, commits and state
 
@@ -481,7 +481,7 @@ def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, availa
 
 def start_vote_snapshot_merge(spark, source, run_dir, max_files=None, available_now=True):
     """Upsert each micro-batch into the durable customer -> item table,
-    published as ``out/snapshot/batch_id=N`` (see ``merge_current_votes``)."""
+    published as ``out/output=snapshot/batch_id=N`` (see ``merge_current_votes``)."""
     table = output_path(sink_dir(run_dir), "snapshot")
     query = (
         _vote_records(spark, source, max_files, gated=False)
