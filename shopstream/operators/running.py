@@ -72,3 +72,34 @@ def running_totals(
 def hour_bucket(ts: str = "record_ts") -> Column:
     """Hour of a timestamp, the default bucket of running totals."""
     return F.date_trunc("hour", F.col(ts))
+
+
+def carry_forward(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    bucket: Column,
+) -> DataFrame:
+    """``df`` plus ``<value>_so_far``: the last non-null ``value`` among the
+    rows of the same ``keys`` up to and including this row in ``order``.
+
+    Like ``running_totals`` the rows are cut into buckets that never decrease
+    along the ordering: a window inside each (key, bucket) carries the value
+    forward, and the last value of each bucket is handed to later buckets
+    through a small per-bucket table, so a hot key spreads over many tasks.
+    """
+    rows = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    within = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    rows = rows.withColumn("_within", F.last(value, ignorenulls=True).over(within))
+    per_bucket = rows.groupBy(*keys, "_bucket").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    handed = per_bucket.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_handed"))
+    joined = rows.join(handed, on=[*keys, "_bucket"], how="inner")
+    return joined.select(*df.columns, F.coalesce(F.col("_within"), F.col("_handed")).alias(f"{value}_so_far"))

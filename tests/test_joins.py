@@ -52,3 +52,44 @@ def test_windowed_totals(spark):
     out = sorted((r.item, r.quantity, r.running_quantity)
                  for r in inventory.windowed_totals(df, "item", "q", "ts").collect())
     assert out == [("cup", 4, 9), ("cup", 5, 5), ("mug", 1, 1)]
+
+
+def test_as_of_join_across_buckets(spark):
+    """A single hot key spread over many day buckets, some without records."""
+    import random
+
+    rng = random.Random(3)
+    records, facts = [], []
+    for i in range(300):
+        at = T0 + dt.timedelta(hours=rng.randint(0, 24 * 20))
+        if rng.random() < 0.4:
+            records.append(("hot", at, f"v{i}", i))
+        else:
+            facts.append(("hot", at, i))
+    records.append(("cold", T0, "only", 999))
+    facts.append(("cold", T0 + dt.timedelta(days=30), 1000))
+    facts.append(("none", T0, 1001))
+    rec = spark.createDataFrame(records, "k string, at timestamp, v string, seq int")
+    fac = spark.createDataFrame(facts, "k string, at timestamp, id int")
+    got = {r.id: (r.rec.v if r.rec else None)
+           for r in joins.latest_record_as_of(fac, rec, "k", "at", "at", ["seq"]).collect()}
+    want = {}
+    for k, at, fid in facts:
+        before = sorted((r[1], r[3], r[2]) for r in records if r[0] == k and r[1] <= at)
+        want[fid] = before[-1][2] if before else None
+    assert got == want
+
+
+def test_join_small_broadcasts_only_below_the_bound(spark):
+    facts = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, v int")
+    table = spark.createDataFrame([(i, f"t{i}") for i in range(5)], "k int, name string")
+    small = joins.join_small(facts, table, "k", max_rows=10)
+    large = joins.join_small(facts, table, "k", max_rows=2)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert small.count() == large.count() == 50
+
+
+def test_pick_offer(spark):
+    df = spark.createDataFrame([("gold",), ("basic",), (None,)], "tier string")
+    got = [r.o for r in df.select(joins.pick_offer(F.col("tier"), {"gold": "g"}, "d").alias("o")).collect()]
+    assert got == ["g", "d", "d"]
