@@ -13,8 +13,8 @@ Decoding rules:
 * timestamp fields take a string of the exact form ``yyyy-MM-dd HH:mm:ss``
   naming a valid local time; null or absent gives null;
 * a repeated field keeps its last value;
-* single quotes, comments, NaN, truncated text, arrays, plain text, empty and
-  blank values fail;
+* single quotes, comments, NaN, truncated text, text after the object,
+  arrays, plain text, empty and blank values fail;
 * strict decoding also fails on any field outside the schema (names are
   case-sensitive); lenient decoding ignores such fields.
 
@@ -51,6 +51,9 @@ _JSON_OPTIONS = {
 }
 
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# One object, with nothing but JSON whitespace around it: the parser itself
+# stops after the first complete value and would ignore trailing text.
+_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -104,7 +107,7 @@ def decode_json(
     parsed = F.from_json(value, _variant_schema(schema), _JSON_OPTIONS)
     df = df.withColumn("_parsed", parsed)
     p = F.col("_parsed")
-    ok = p.isNotNull() & p.getField(_CORRUPT).isNull()
+    ok = p.isNotNull() & p.getField(_CORRUPT).isNull() & value.rlike(_ONE_OBJECT)
     values = {}
     for field in schema.fields:
         v, field_ok = _decode_field(p.getField(field.name), field.dataType)

@@ -41,6 +41,7 @@ def test_order_valid_and_pretty(spark):
         '[{"price": 5}]',
         '{"price": 5',
         "order SO-1",
+        '{"price": 5} x',
         "",
         "   ",
     ],
