@@ -3,7 +3,8 @@
 Tokens come from ``functions.word_tokens`` (distinct lower-case ASCII words);
 the ``literal`` variants use ``functions.glued_token``, a compatibility
 tokenizer that turns a whole message into one token. Counts are taken per
-record from array sizes, so no explode or extra shuffle is needed for them.
+record from array sizes, so no explode is needed for them, and every step up
+to the per-record rows is row-wise: message texts never need to be shuffled.
 """
 
 from __future__ import annotations
@@ -68,36 +69,55 @@ def mentions(sentiment: str, literal_bad: bool = False) -> Column:
     return F.size(_in(F.coalesce(word_tokens(F.col("feedback")), F.array().cast("array<string>")), lexicon))
 
 
-def mention_counts(df: DataFrame, sentiment: str, name: str, literal_bad: bool = False) -> DataFrame:
-    """Per non-null location: (record, distinct lexicon word) pairs, kept
-    when at least 1. Works on streams too (update mode)."""
+def mention_rows(df: DataFrame) -> DataFrame:
+    """Per record: location, rating and how many distinct good and bad words
+    it mentions. Small rows, so copies can be removed after this step."""
+    return df.select(
+        *RECORD_COLS,
+        "location",
+        "rating",
+        mentions("good").cast("long").alias("good_mentions"),
+        mentions("bad").cast("long").alias("bad_mentions"),
+    )
+
+
+def count_mentions(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Per non-null location, the sum of a mention column of ``mention_rows``
+    as ``name``, kept when at least 1."""
     counted = (
-        df.filter(F.col("location").isNotNull())
+        rows.filter(F.col("location").isNotNull())
         .groupBy("location")
-        .agg(F.sum(mentions(sentiment, literal_bad)).cast("long").alias(name))
+        .agg(F.sum(column).cast("long").alias(name))
     )
     return counted.filter(F.col(name) >= 1)
 
 
-def word_message_counts(df: DataFrame) -> DataFrame:
-    """Per lexicon word: how many records contain it, any location."""
-    words = sentiment_words(df)
+def mention_counts(df: DataFrame, sentiment: str, name: str, literal_bad: bool = False) -> DataFrame:
+    """Per non-null location: (record, distinct lexicon word) pairs, kept
+    when at least 1. Works on streams too (update mode)."""
+    column = "good_mentions" if sentiment == "good" or literal_bad else "bad_mentions"
+    return count_mentions(mention_rows(df), column, name)
+
+
+def word_message_counts(words: DataFrame) -> DataFrame:
+    """Per lexicon word: how many records contain it, any location, from the
+    rows of ``sentiment_words``."""
     return words.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("message_count"))
 
 
-def location_summary(df: DataFrame) -> DataFrame:
+def summarize_locations(rows: DataFrame) -> DataFrame:
     """Per non-null location: messages, mean rating, good and bad mentions,
-    in one aggregation over the records."""
+    in one aggregation over ``mention_rows``."""
     from shopstream.functions import round_tenth
 
     agg = (
-        df.filter(F.col("location").isNotNull())
+        rows.filter(F.col("location").isNotNull())
         .groupBy("location")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.sum(F.col("rating").cast("long")).alias("_rating_sum"),
-            F.sum(mentions("good")).cast("long").alias("good_mentions"),
-            F.sum(mentions("bad")).cast("long").alias("bad_mentions"),
+            F.sum("good_mentions").cast("long").alias("good_mentions"),
+            F.sum("bad_mentions").cast("long").alias("bad_mentions"),
         )
     )
     return agg.select(
@@ -109,14 +129,23 @@ def location_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def good_count_changelog(df: DataFrame) -> DataFrame:
-    """The running good-mention count per location, one row per mention, in
-    the order (record_ts, record_partition, record_offset, word). Landed
-    copies are dropped inside the running window."""
+def location_summary(df: DataFrame) -> DataFrame:
+    """Per non-null location: messages, mean rating, good and bad mentions."""
+    return summarize_locations(mention_rows(df))
+
+
+def good_mentions(df: DataFrame) -> DataFrame:
+    """One row per located record and distinct good word, with its time."""
     words = _in(word_tokens(F.col("feedback")), GOOD_WORDS)
-    mentions_df = df.filter(F.col("location").isNotNull()).select(
+    return df.filter(F.col("location").isNotNull()).select(
         "record_ts", *RECORD_COLS, "location", F.explode(words).alias("word")
     )
+
+
+def good_count_changelog(mentions_df: DataFrame) -> DataFrame:
+    """The running good-mention count per location, one row per mention of
+    ``good_mentions``, in the order (record_ts, record_partition,
+    record_offset, word)."""
     counted = running_totals(
         mentions_df,
         keys=["location"],

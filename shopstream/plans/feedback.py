@@ -1,87 +1,91 @@
 """Feedback text queries over the landed ``feedback_log`` table.
 
-Word lists are exploded after one copy of each record is kept; mention counts
-are summed from per-record array sizes, so they need no explode at all and
-aggregate map-side before their single exchange on location.
+Copies of a record are identical, so every query first reduces each record to
+small rows (its words, or its mention counts) and only then removes copies:
+message texts, some thousands of words long, are never shuffled. Mention
+counts come from per-record array sizes and aggregate map-side before their
+single exchange on location.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from shopstream.operators import feedback as ops
 from shopstream.sources import read_landed, unique_records
 
 
-def _feedback(spark: SparkSession, folder: str, located: bool = False) -> DataFrame:
-    """One copy of each feedback record; ``located`` drops records without a
-    location before the de-duplication exchange."""
-    records = read_landed(spark, folder, "feedback_log")
-    if located:
-        records = records.filter(F.col("location").isNotNull())
-    return unique_records(records)
+def _feedback(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landed(spark, folder, "feedback_log")
 
 
 def good_words(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct good words of each message under the message key."""
-    return ops.good_words(_feedback(spark, folder))
+    return unique_records(ops.good_words(_feedback(spark, folder)), "word")
 
 
 def good_words_glued(spark: SparkSession, folder: str) -> DataFrame:
     """Good words under the glued tokenizer (one token per message)."""
-    return ops.good_words_literal(_feedback(spark, folder))
+    return unique_records(ops.good_words_literal(_feedback(spark, folder)), "word")
 
 
 def good_words_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct good words of each message keyed by location."""
-    return ops.good_words(_feedback(spark, folder), key="location")
+    return unique_records(ops.good_words(_feedback(spark, folder), key="location"), "word")
 
 
 def split_words(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct words of each message keyed by location."""
-    return ops.split_words(_feedback(spark, folder))
+    return unique_records(ops.split_words(_feedback(spark, folder)), "word")
 
 
 def split_words_glued(spark: SparkSession, folder: str) -> DataFrame:
     """The single glued token of each message."""
-    return ops.split_words_literal(_feedback(spark, folder))
+    return unique_records(ops.split_words_literal(_feedback(spark, folder)), "word")
 
 
 def sentiment_route(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct lexicon words of each message with their sentiment."""
-    return ops.sentiment_words(_feedback(spark, folder))
+    return unique_records(ops.sentiment_words(_feedback(spark, folder)), "word")
+
+
+def _mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """One small row per located record: its mention counts and rating."""
+    located = _feedback(spark, folder).filter(F.col("location").isNotNull())
+    return unique_records(ops.mention_rows(located))
 
 
 def good_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Good-word mentions per location."""
-    return ops.mention_counts(_feedback(spark, folder, located=True), "good", "good_count")
+    return ops.count_mentions(_mentions(spark, folder), "good_mentions", "good_count")
 
 
 def bad_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bad-word mentions per location."""
-    return ops.mention_counts(_feedback(spark, folder, located=True), "bad", "bad_count")
+    return ops.count_mentions(_mentions(spark, folder), "bad_mentions", "bad_count")
 
 
 def bad_counts_as_wired(spark: SparkSession, folder: str) -> DataFrame:
     """The bad count in its compatibility form, which counts good-word mentions."""
-    return ops.mention_counts(_feedback(spark, folder, located=True), "bad", "bad_count", literal_bad=True)
+    return ops.count_mentions(_mentions(spark, folder), "good_mentions", "bad_count")
 
 
 def word_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per lexicon word, the number of messages containing it."""
-    return ops.word_message_counts(_feedback(spark, folder))
+    words = unique_records(ops.sentiment_words(_feedback(spark, folder)), "word")
+    return ops.word_message_counts(words)
 
 
 def good_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Running good-mention count per location, one row per mention."""
-    return ops.good_count_changelog(_feedback(spark, folder, located=True))
+    mentions = unique_records(ops.good_mentions(_feedback(spark, folder)), "word")
+    return ops.good_count_changelog(mentions)
 
 
 def location_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, mean rating and mention counts per location."""
-    return ops.location_summary(_feedback(spark, folder, located=True))
+    return ops.summarize_locations(_mentions(spark, folder))
 
 
 # --- the same results in SQL -------------------------------------------------

@@ -105,9 +105,9 @@ def test_feedback_counts(spark):
     bad = {r.location: r.bad_count for r in feedback.mention_counts(df, "bad", "bad_count").collect()}
     wired = {r.location: r.bad_count for r in feedback.mention_counts(df, "bad", "bad_count", True).collect()}
     assert good == {"L1": 3} and bad == {"L1": 2, "L2": 1} and wired == good
-    words = {(r.sentiment, r.word): r.message_count for r in feedback.word_message_counts(df).collect()}
+    words = {(r.sentiment, r.word): r.message_count for r in feedback.word_message_counts(feedback.sentiment_words(df)).collect()}
     assert words == {("good", "good"): 3, ("good", "happy"): 1, ("bad", "sad"): 1, ("bad", "bad"): 1, ("bad", "angry"): 1}
-    changelog = sorted((r.record_offset, r.word, r.good_count) for r in feedback.good_count_changelog(df).collect())
+    changelog = sorted((r.record_offset, r.word, r.good_count) for r in feedback.good_count_changelog(feedback.good_mentions(df)).collect())
     assert changelog == [(0, "good", 1), (0, "happy", 2), (1, "good", 3)]
     summary = {r.location: tuple(r)[1:] for r in feedback.location_summary(df).collect()}
     assert summary == {"L1": (3, 3.3, 3, 2), "L2": (1, 2.0, 0, 1)}

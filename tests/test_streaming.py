@@ -110,7 +110,7 @@ def test_staged_counts_equal_batch(spark, scratch):
     for s in ("good", "bad"):
         for r in feedback.mention_counts(frame, s, "n").collect():
             want[(f"{s}_count", r.location, None)] = r.n
-    for r in feedback.word_message_counts(frame).collect():
+    for r in feedback.word_message_counts(feedback.sentiment_words(frame)).collect():
         want[(f"{r.sentiment}_word", None, r.word)] = r.message_count
     assert got == want
 
