@@ -151,18 +151,29 @@ def start_promotion(spark, source, run_dir, mode, max_files=None, available_now=
 
 
 # --- feedback ----------------------------------------------------------------
+#
+# Copies of a record are identical, so the feedback jobs reduce each record to
+# its lexicon-word rows or its mention counts first and de-duplicate those:
+# message texts are never shuffled, and the de-duplication state holds only
+# the ids of records (or record words) that matter.
+
+def _feedback(spark, source, max_files) -> DataFrame:
+    return stream_landed(spark, source, "feedback_log", max_files)
+
+
+def _sentiment_word_rows(spark, source, max_files) -> DataFrame:
+    return unique_records(fb.sentiment_words(_feedback(spark, source, max_files)), "word")
+
 
 def start_feedback_words(spark, source, run_dir, keyed_by="record_key", max_files=None,
                          available_now=True) -> list[StreamingQuery]:
     """Each message's distinct good words under ``keyed_by`` ('record_key' or
     'location') to output 'good_words'."""
-    records = _records(spark, source, "feedback_log", max_files)
-    return [_publish(records, lambda b: {"good_words": fb.good_words(b, key=keyed_by)}, run_dir,
-                     "feedback_words", available_now)]
+    words = unique_records(fb.good_words(_feedback(spark, source, max_files), key=keyed_by), "word")
+    return [_publish(words, lambda b: {"good_words": b}, run_dir, "feedback_words", available_now)]
 
 
-def _routed_outputs(batch: DataFrame, suffix: str = "") -> dict[str, DataFrame]:
-    words = fb.sentiment_words(batch)
+def _routed_outputs(words: DataFrame, suffix: str = "") -> dict[str, DataFrame]:
     return {
         f"good{suffix}": words.filter(F.col("sentiment") == "good"),
         f"bad{suffix}": words.filter(F.col("sentiment") == "bad"),
@@ -171,22 +182,22 @@ def _routed_outputs(batch: DataFrame, suffix: str = "") -> dict[str, DataFrame]:
 
 def start_feedback_sentiment_words(spark, source, run_dir, max_files=None, available_now=True):
     """Good and bad words of each message to outputs 'good' and 'bad'."""
-    records = _records(spark, source, "feedback_log", max_files)
-    return [_publish(records, _routed_outputs, run_dir, "feedback_sentiment_words", available_now)]
+    words = _sentiment_word_rows(spark, source, max_files)
+    return [_publish(words, _routed_outputs, run_dir, "feedback_sentiment_words", available_now)]
 
 
 def start_feedback_sentiment_counts(spark, source, run_dir, max_files=None, available_now=True):
     """Words to 'good_words' / 'bad_words', and running mention counts per
     location to 'good_count' / 'bad_count' (one stateful aggregation)."""
     words = _publish(
-        _records(spark, source, "feedback_log", max_files),
+        _sentiment_word_rows(spark, source, max_files),
         lambda b: _routed_outputs(b, "_words"), run_dir, "feedback_words", available_now,
     )
-    records = _records(spark, source, "feedback_log", max_files)
+    located = _feedback(spark, source, max_files).filter(F.col("location").isNotNull())
     counts = (
-        records.filter(F.col("location").isNotNull())
+        unique_records(fb.mention_rows(located))
         .groupBy("location")
-        .agg(F.sum(fb.mentions("good")).alias("good"), F.sum(fb.mentions("bad")).alias("bad"))
+        .agg(F.sum("good_mentions").alias("good"), F.sum("bad_mentions").alias("bad"))
     )
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
@@ -208,9 +219,8 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
     The queries run one after the other when ``available_now``.
     """
     staging = _stage(run_dir, "feedback_words")
-    records = _records(spark, source, "feedback_log", max_files)
-    stager = stage_files(fb.sentiment_words(records), staging, _checkpoint(run_dir, "stage_words"),
-                         "stage_words", available_now)
+    stager = stage_files(_sentiment_word_rows(spark, source, max_files), staging,
+                         _checkpoint(run_dir, "stage_words"), "stage_words", available_now)
     if available_now:
         stager.awaitTermination()
     staged = spark.readStream.schema(
@@ -247,6 +257,14 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 # --- ratings -----------------------------------------------------------------
 
 _RATING_TOTALS = "location STRING, rating_sum BIGINT, rating_count BIGINT"
+
+
+def _rating_records(spark, source, max_files) -> DataFrame:
+    """Located feedback records without their text, one per landed record."""
+    located = stream_landed(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
+    return unique_records(
+        located.select("record_partition", "record_offset", "record_key", "record_ts", "location", "rating")
+    )
 _RATING_HISTOGRAMS = "location STRING, ratingMap MAP<INT,BIGINT>"
 
 
@@ -295,8 +313,7 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
         finally:
             batch.unpersist()
 
-    records = _records(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
-    return [_foreach(records, step, run_dir, "rating_average", available_now)]
+    return [_foreach(_rating_records(spark, source, max_files), step, run_dir, "rating_average", available_now)]
 
 
 def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None, available_now=True):
@@ -334,8 +351,7 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
         finally:
             batch.unpersist()
 
-    records = _records(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
-    return [_foreach(records, step, run_dir, "rating_histogram", available_now)]
+    return [_foreach(_rating_records(spark, source, max_files), step, run_dir, "rating_histogram", available_now)]
 
 
 def _foreach(stream: DataFrame, step, run_dir: str, query: str, available_now: bool) -> StreamingQuery:
