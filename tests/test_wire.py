@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 
 from shopstream.sources import decode_orders, decode_promotions
 
