@@ -129,3 +129,77 @@ def test_streamed_deltas_equal_batch_retractions(spark, scratch):
     batch = votes.retractions(votes.considered(spark.createDataFrame(records, VOTE_LOG)))
     want = rows(batch.select("record_partition", "record_offset", "customerId", "itemName", "delta").collect())
     assert got == want
+
+
+def _stop_early(queries):
+    """Stop every query once the last one has finished a non-empty batch."""
+    import time
+
+    deadline = time.time() + 300
+    while time.time() < deadline:
+        if any(p.get("numInputRows", 0) for p in queries[-1].recentProgress) or not queries[-1].isActive:
+            break
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+
+
+def order_wire_records(n=80):
+    # Made-up raw order messages: valid, unknown field, quoted number, broken, deletion.
+    texts = [
+        '{"itemName":"Plastic Cup","orderLocation":"Corvale","orderNumber":"SO-%d","price":120,"quantity":250}',
+        '{"itemName":"Mug","orderLocation":"Lakeside","orderNumber":"SO-%d","price":5,"quantity":2,"gift":true}',
+        '{"itemName":"Mug","orderNumber":"SO-%d","price":"5"}',
+        '{"itemName":"Tray","orderNumber":"SO-%d"',
+        None,
+    ]
+    out = []
+    for i in range(n):
+        text = texts[i % 5]
+        out.append((f"SO-{i}", T0 + dt.timedelta(minutes=i), i % 3, i, None if text is None else text % i))
+    return out
+
+
+@pytest.mark.parametrize("job", ["feedback_counts", "ingest", "promotion"])
+def test_restart_equals_uninterrupted_run(spark, scratch, job):
+    import functools
+
+    from shopstream.schemas import ORDER_WIRE, PROMOTION_WIRE
+    from shopstream.streaming.runner import decode_count_updates, last_per_key, read_output
+
+    if job == "feedback_counts":
+        records, schema, name = feedback_records(), FEEDBACK_LOG, "feedback"
+        start = jobs.start_feedback_sentiment_counts
+        outputs = ["good_words", "bad_words", "good_count", "bad_count"]
+    elif job == "ingest":
+        records, schema, name = order_wire_records(), ORDER_WIRE, "orders"
+        start = jobs.start_order_ingest
+        outputs = ["orders", "quarantine"]
+    else:
+        # Made-up promotion messages.
+        values = ['{"promotionCode":"sale%d"}', 'code %d', '{"promotionCode":"x%d","extra":1}']
+        records = [(None, T0, 0, i, values[i % 3] % i) for i in range(60)]
+        schema, name = PROMOTION_WIRE, "promotions"
+        start = functools.partial(jobs.start_promotion, mode="strict")
+        outputs = ["promotion", "audit", "quarantine"]
+    landing = land_in_files(spark, records, schema, os.path.join(scratch, "in"), name, 5)
+
+    def result(run_dir):
+        frames = {}
+        for out in outputs:
+            df = published(spark, run_dir, out)
+            if df is None:
+                frames[out] = []
+            elif out.endswith("_count"):
+                updates = read_output(spark, jobs.sink_dir(run_dir), out)
+                frames[out] = rows(last_per_key(decode_count_updates(updates, "location", "n"), ["location"]).collect())
+            else:
+                frames[out] = rows(df.collect())
+        return frames
+
+    whole = os.path.join(scratch, "whole")
+    run_job(start(spark, landing, whole, max_files=1))
+    stopped = os.path.join(scratch, "stopped")
+    _stop_early(start(spark, landing, stopped, max_files=1, available_now=False))
+    run_job(start(spark, landing, stopped, max_files=1))
+    assert result(stopped) == result(whole)
