@@ -12,7 +12,7 @@ Layout:
 * ``sources``    landed tables, record de-duplication, JSON wire decoding
 * ``operators``  per-domain transformations (orders, promotions, feedback, ...)
 * ``plans``      complete queries over a folder of landed tables
-* ``streaming``  restartable streaming jobs and their state functions
+* ``streaming``  restartable streaming jobs, their runner and versioned per-key tables
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -2,9 +2,9 @@
 history or running record by record.
 
 Ratings count as given (0, negative and above 5 included). Means are rounded
-with ``functions.round_tenth``. The ``literal`` histogram reproduces the
-compatibility bookkeeping, where each bucket starts at 1 before its first increment
-and the weighted sum starts at 1.
+with ``functions.round_tenth``. The ``literal`` histogram gives the
+compatibility bookkeeping, where each bucket starts at 1 before its first
+increment and the weighted sum starts at 1.
 """
 
 from __future__ import annotations
