@@ -116,3 +116,21 @@ UNION ALL
 SELECT record_partition, record_offset, customerId, q AS itemName, 1 AS delta
 FROM steps WHERE q IS NOT NULL AND p IS DISTINCT FROM q
 """
+
+VOTE_TALLY_CHANGELOG_SQL = f"""
+WITH steps AS (
+  SELECT record_partition, record_offset, record_ts, customerId, itemName AS q,
+         lag(itemName) OVER (PARTITION BY customerId ORDER BY record_offset, record_partition) AS p
+  FROM {_CONSIDERED}
+), deltas AS (
+  SELECT record_partition, record_offset, record_ts, customerId, p AS itemName, -1 AS delta
+  FROM steps WHERE p IS NOT NULL AND p IS DISTINCT FROM q
+  UNION ALL
+  SELECT record_partition, record_offset, record_ts, customerId, q AS itemName, 1 AS delta
+  FROM steps WHERE q IS NOT NULL AND p IS DISTINCT FROM q
+)
+SELECT record_partition, record_offset, record_ts, customerId, itemName, delta,
+       CAST(sum(delta) OVER (PARTITION BY itemName ORDER BY record_ts, record_partition, record_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS votes
+FROM deltas
+"""

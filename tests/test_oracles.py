@@ -46,6 +46,7 @@ CASES = [
     (votes.vote_tally, votes.VOTE_TALLY_SQL),
     (votes.gated_vote_tally, votes.GATED_VOTE_TALLY_SQL),
     (votes.vote_retractions, votes.VOTE_RETRACTIONS_SQL),
+    (votes.vote_tally_changelog, votes.VOTE_TALLY_CHANGELOG_SQL),
 ]
 
 
