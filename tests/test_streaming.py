@@ -203,3 +203,17 @@ def test_restart_equals_uninterrupted_run(spark, scratch, job):
     _stop_early(start(spark, landing, stopped, max_files=1, available_now=False))
     run_job(start(spark, landing, stopped, max_files=1))
     assert result(stopped) == result(whole)
+
+
+def test_wire_fanout_job_equals_batch_composition(spark, sf001):
+    """Raw order text streamed end to end equals batch decoding followed by
+    the batch fan-out of the same shape."""
+    from shopstream.operators import orders as order_ops
+    from shopstream.plans import jobs as job_plans
+    from shopstream.plans import orders as order_plans
+
+    streamed = job_plans.order_wire_fanout_job(spark, sf001)
+    decoded = order_plans.decoded_orders(spark, sf001)
+    batch = order_ops.union_fanout(order_ops.order_fanout(order_ops.mask_orders(decoded), "fraud_amounts"))
+    assert streamed.columns == batch.columns
+    assert rows(streamed.collect()) == rows(batch.collect())
