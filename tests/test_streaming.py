@@ -217,3 +217,31 @@ def test_wire_fanout_job_equals_batch_composition(spark, sf001):
     batch = order_ops.union_fanout(order_ops.order_fanout(order_ops.mask_orders(decoded), "fraud_amounts"))
     assert streamed.columns == batch.columns
     assert rows(streamed.collect()) == rows(batch.collect())
+
+
+@pytest.mark.parametrize(
+    "job, batch",
+    [
+        ("promotion_raw_job", "upper_raw_promotions"),
+        ("promotion_json_job", "upper_json_promotions"),
+        ("promotion_typed_job", "typed_promotions"),
+        ("promotion_strict_job", "strict_promotions"),
+        ("order_ingest_job", "decoded_orders"),
+        ("order_ingest_strict_job", "decoded_orders_strict"),
+    ],
+)
+def test_wire_jobs_equal_batch_queries(spark, sf001, job, batch):
+    from shopstream.plans import jobs as job_plans
+    from shopstream.plans import orders as order_plans
+    from shopstream.plans import promotions as promo_plans
+
+    batch_queries = {
+        "decoded_orders": order_plans.decoded_orders,
+        "decoded_orders_strict": lambda s, f: order_plans.decoded_orders(s, f, strict=True),
+        **{n: getattr(promo_plans, n) for n in
+           ["upper_raw_promotions", "upper_json_promotions", "typed_promotions", "strict_promotions"]},
+    }
+    streamed = getattr(job_plans, job)(spark, sf001)
+    expected = batch_queries[batch](spark, sf001)
+    assert streamed.columns == expected.columns
+    assert rows(streamed.collect()) == rows(expected.collect())
