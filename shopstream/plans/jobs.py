@@ -3,7 +3,8 @@
 Each function starts a job from ``shopstream.streaming.jobs`` on the table's
 file, in a new run folder under the shared checkpoint root, waits until the
 whole table is processed, and returns what the job published: stateless
-outputs in full, count outputs as their last value per key.
+outputs in full, count outputs as their last value per key, running ratings
+as their last value per record.
 """
 
 from __future__ import annotations
@@ -231,18 +232,27 @@ def feedback_sentiment_word_counts_job(spark: SparkSession, folder: str) -> Data
     )
 
 
+def latest_per_record(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    """The last value published for each record by a job that republishes
+    records whose result changed."""
+    out = read_output(spark, jobs.sink_dir(run_dir), name)
+    if out is None:
+        return spark.createDataFrame([], OUTPUT_SCHEMAS[name])
+    return last_per_key(out, ["record_partition", "record_offset"])
+
+
 def rating_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the running mean rating published by the rating job."""
     run_dir = new_run_dir(spark, "rating_average")
     run_job(jobs.start_rating_average(spark, table_path(folder, "feedback_log"), run_dir))
-    return published(spark, run_dir, "rating", OUTPUT_SCHEMAS["rating"])
+    return latest_per_record(spark, run_dir, "rating")
 
 
 def rating_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the running histogram published by the histogram job."""
     run_dir = new_run_dir(spark, "rating_histogram")
     run_job(jobs.start_rating_histogram(spark, table_path(folder, "feedback_log"), run_dir))
-    return published(spark, run_dir, "histogram", OUTPUT_SCHEMAS["histogram"])
+    return latest_per_record(spark, run_dir, "histogram")
 
 
 def tally_result(spark: SparkSession, run_dir: str) -> DataFrame:

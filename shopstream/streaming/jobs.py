@@ -255,61 +255,83 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 
 
 # --- ratings -----------------------------------------------------------------
-
-_RATING_TOTALS = "location STRING, rating_sum BIGINT, rating_count BIGINT"
+#
+# Running ratings depend on every earlier record of a location, and records
+# may arrive after later ones. Each micro-batch therefore keeps a durable
+# history of the records it received (``history/batch_id=N``) and, for every
+# location it touches, recomputes the suffix that starts at its earliest new
+# record, from that history plus the batch, with the sum (or histogram) of the
+# history before that point as the base. Affected records are published again;
+# the last value published for a record is its result, whatever the batch
+# boundaries and arrival order.
+
+_RATING_COLS = ["record_partition", "record_offset", "record_key", "record_ts", "location", "rating"]
+_RATING_HISTORY = (
+    "record_partition INT, record_offset BIGINT, record_key STRING, record_ts TIMESTAMP, "
+    "location STRING, rating INT, batch_id BIGINT"
+)
 
 
 def _rating_records(spark, source, max_files) -> DataFrame:
     """Located feedback records without their text, one per landed record."""
     located = stream_landed(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
-    return unique_records(
-        located.select("record_partition", "record_offset", "record_key", "record_ts", "location", "rating")
-    )
-_RATING_HISTOGRAMS = "location STRING, ratingMap MAP<INT,BIGINT>"
+    return unique_records(located.select(*_RATING_COLS))
 
 
-def start_rating_average(spark, source, run_dir, max_files=None, available_now=True):
-    """Per record, the running mean rating at its location ('rating').
+def _rating_suffix(batch: DataFrame, history: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+    """The records to (re)compute for this batch, and the history rows that
+    precede them at their locations (None before the first batch)."""
+    session = batch.sparkSession
+    rows = batch.select(*_RATING_COLS)
+    try:
+        earlier = session.read.schema(_RATING_HISTORY).parquet(history).filter(F.col("batch_id") < batch_id)
+    except Exception as error:  # no history yet
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return rows, None
+    key = F.struct(*ratings.ORDER_COLS)
+    starts = rows.groupBy("location").agg(F.min(key).alias("_start"))
+    touched = earlier.drop("batch_id").join(starts, on="location", how="inner")
+    suffix = touched.filter(key >= F.col("_start")).drop("_start").unionByName(rows)
+    before = touched.filter(key < F.col("_start")).drop("_start")
+    return suffix, before
 
-    Each micro-batch runs the bucketed running-total plan of the batch query
-    and adds, per location, the sum and count of all earlier batches, kept in
-    a small versioned table (one row per location). Within a micro-batch
-    records are applied in (record_ts, record_partition, record_offset) order;
-    across batches, in batch order.
-    """
-    table = _stage(run_dir, "rating_totals")
+
+def start_rating_average(spark, source, run_dir, max_files=None, available_now=True):
+    """Per record, the running mean rating at its location ('rating'), in
+    (record_ts, record_partition, record_offset) order; see the note above on
+    late records. The suffix runs the bucketed running-total plan of the batch
+    query."""
+    history = _stage(run_dir, "rating_history")
     out = sink_dir(run_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch.persist()
         try:
-            previous = _previous_table(session, table, batch_id, _RATING_TOTALS)
+            suffix, before = _rating_suffix(batch, history, batch_id)
             running = running_totals(
-                batch, keys=["location"], order=ratings.ORDER_COLS,
+                suffix, keys=["location"], order=ratings.ORDER_COLS,
                 values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=hour_bucket(),
                 unique_by=ratings.RECORD_ID,
             )
-            sums = batch.groupBy("location").agg(
-                F.sum(F.col("rating").cast("long")).alias("rating_sum"),
-                F.count(F.lit(1)).alias("rating_count"),
-            )
-            if previous is not None:
-                running = running.join(previous, on="location", how="left")
-                sums = sums.unionByName(previous).groupBy("location").agg(
-                    F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count")
+            if before is not None:
+                base = before.groupBy("location").agg(
+                    F.sum(F.col("rating").cast("long")).alias("_base_s"), F.count(F.lit(1)).alias("_base_n")
                 )
+                running = running.join(base, on="location", how="left")
             else:
-                running = running.withColumn("rating_sum", F.lit(None).cast("long")).withColumn(
-                    "rating_count", F.lit(None).cast("long")
+                running = running.withColumn("_base_s", F.lit(None).cast("long")).withColumn(
+                    "_base_n", F.lit(None).cast("long")
                 )
-            total = F.coalesce(F.col("rating_sum"), F.lit(0)) + F.col("_s")
-            count = F.coalesce(F.col("rating_count"), F.lit(0)) + F.col("_n")
+            total = F.coalesce(F.col("_base_s"), F.lit(0)) + F.col("_s")
+            count = F.coalesce(F.col("_base_n"), F.lit(0)) + F.col("_n")
             running.select(
                 "record_partition", "record_offset", "record_key", "location",
                 round_tenth(total / count).alias("averageRating"),
             ).write.mode("overwrite").parquet(batch_path(out, "rating", batch_id))
-            sums.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+            batch.select(*_RATING_COLS).write.mode("overwrite").parquet(
+                os.path.join(history, f"batch_id={batch_id}")
+            )
         finally:
             batch.unpersist()
 
@@ -317,29 +339,18 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
 
 
 def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None, available_now=True):
-    """Per record, the running rating histogram and mean ('histogram').
-
-    As ``start_rating_average``, with a versioned table of the rating-count
-    map of each location; a micro-batch's running counts are added to it.
-    """
-    table = _stage(run_dir, "rating_histograms")
+    """Per record, the running rating histogram and mean ('histogram'), as
+    ``start_rating_average`` with the histogram of earlier records as base."""
+    history = _stage(run_dir, "rating_history")
     out = sink_dir(run_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch.persist()
         try:
-            previous = _previous_table(session, table, batch_id, _RATING_HISTOGRAMS)
-            running = ratings.running_rating_entries(batch)
-            current = ratings.histogram_table(batch)
-            if previous is not None:
-                running = running.join(previous, on="location", how="left")
-                current = current.join(previous.withColumnRenamed("ratingMap", "_before"), "location", "full_outer")
-                current = current.select(
-                    "location",
-                    F.map_from_entries(ratings.add_histograms(F.col("_before"), F.map_entries(F.col("ratingMap")).cast(
-                        ratings.ENTRIES))).alias("ratingMap"),
-                )
+            suffix, before = _rating_suffix(batch, history, batch_id)
+            running = ratings.running_rating_entries(suffix)
+            if before is not None:
+                running = running.join(ratings.histogram_table(before), on="location", how="left")
             else:
                 running = running.withColumn("ratingMap", F.lit(None).cast("map<int,bigint>"))
             entries = ratings.add_histograms(F.col("ratingMap"), F.col("_seen"))
@@ -347,7 +358,9 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
             running.select(
                 "record_partition", "record_offset", "record_key", "location", mean, hist
             ).write.mode("overwrite").parquet(batch_path(out, "histogram", batch_id))
-            current.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+            batch.select(*_RATING_COLS).write.mode("overwrite").parquet(
+                os.path.join(history, f"batch_id={batch_id}")
+            )
         finally:
             batch.unpersist()
 

@@ -5,7 +5,7 @@ import datetime as dt
 import os
 
 from shopstream.operators import feedback, ratings, votes
-from shopstream.plans.jobs import published, run_job, tally_result
+from shopstream.plans.jobs import latest_per_record, published, run_job, tally_result
 from shopstream.schemas import FEEDBACK_LOG, VOTE_LOG
 from shopstream.streaming import jobs
 from shopstream.streaming.runner import refuse_same_path
@@ -80,17 +80,21 @@ def feedback_records(n=90):
     ]
 
 
-def test_rating_jobs_equal_running_batch(spark, scratch):
+@pytest.mark.parametrize("arrival", ["in_time_order", "latest_first"])
+def test_rating_jobs_equal_running_batch(spark, scratch, arrival):
+    """Whatever order the files arrive in, the last published value of each
+    record equals the running value of the batch query."""
     records = feedback_records()
-    landing = land_in_files(spark, records, FEEDBACK_LOG, os.path.join(scratch, "in"), "feedback", 4)
+    landed = records if arrival == "in_time_order" else list(reversed(records))
+    landing = land_in_files(spark, landed, FEEDBACK_LOG, os.path.join(scratch, "in"), "feedback", 4)
     frame = spark.createDataFrame(records, FEEDBACK_LOG)
     avg_dir, hist_dir = os.path.join(scratch, "avg"), os.path.join(scratch, "hist")
     run_job(jobs.start_rating_average(spark, landing, avg_dir, max_files=1))
     run_job(jobs.start_rating_histogram(spark, landing, hist_dir, max_files=1))
-    assert rows(published(spark, avg_dir, "rating").collect()) == rows(
+    assert rows(latest_per_record(spark, avg_dir, "rating").collect()) == rows(
         ratings.running_rating_average(frame).collect()
     )
-    assert rows(published(spark, hist_dir, "histogram").collect()) == rows(
+    assert rows(latest_per_record(spark, hist_dir, "histogram").collect()) == rows(
         ratings.running_rating_histogram(frame).collect()
     )
 
