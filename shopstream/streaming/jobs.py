@@ -258,18 +258,24 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 #
 # Running ratings depend on every earlier record of a location, and records
 # may arrive after later ones. Each micro-batch therefore keeps a durable
-# history of the records it received (``history/batch_id=N``) and, for every
-# location it touches, recomputes the suffix that starts at its earliest new
-# record, from that history plus the batch, with the sum (or histogram) of the
-# history before that point as the base. Affected records are published again;
+# history of the records it received (by batch and UTC day) with per-day
+# rating counts, and, for every location it touches, recomputes the suffix
+# that starts at its earliest new record, from that history plus the batch,
+# with the counts of everything before that point as the base. Affected records are published again;
 # the last value published for a record is its result, whatever the batch
 # boundaries and arrival order.
 
 _RATING_COLS = ["record_partition", "record_offset", "record_key", "record_ts", "location", "rating"]
 _RATING_HISTORY = (
     "record_partition INT, record_offset BIGINT, record_key STRING, record_ts TIMESTAMP, "
-    "location STRING, rating INT, batch_id BIGINT"
+    "location STRING, rating INT, batch_id BIGINT, day BIGINT"
 )
+_RATING_DAILY = "location STRING, day BIGINT, rating INT, n BIGINT, batch_id BIGINT"
+
+
+def _utc_day(ts: str = "record_ts"):
+    """UTC day number of a timestamp, independent of the session time zone."""
+    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("long")
 
 
 def _rating_records(spark, source, max_files) -> DataFrame:
@@ -278,23 +284,55 @@ def _rating_records(spark, source, max_files) -> DataFrame:
     return unique_records(located.select(*_RATING_COLS))
 
 
-def _rating_suffix(batch: DataFrame, history: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """The records to (re)compute for this batch, and the history rows that
-    precede them at their locations (None before the first batch)."""
-    session = batch.sparkSession
-    rows = batch.select(*_RATING_COLS)
+def _read_versions(session: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
     try:
-        earlier = session.read.schema(_RATING_HISTORY).parquet(history).filter(F.col("batch_id") < batch_id)
-    except Exception as error:  # no history yet
+        return session.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
+    except Exception as error:  # nothing written yet
         if "PATH_NOT_FOUND" not in str(error):
             raise
+        return None
+
+
+def _rating_suffix(batch: DataFrame, run_dir: str, batch_id: int):
+    """The records to (re)compute for this batch, the earlier records of their
+    start days that precede them, and per-rating counts of the earlier days.
+
+    History is kept per UTC day, and so are small per-(location, day, rating)
+    counts: a batch reads only history from its earliest day on, and takes
+    everything before a location's start day from the counts.
+    """
+    session = batch.sparkSession
+    rows = batch.select(*_RATING_COLS)
+    history = _read_versions(session, _stage(run_dir, "rating_history"), _RATING_HISTORY, batch_id)
+    daily = _read_versions(session, _stage(run_dir, "rating_daily"), _RATING_DAILY, batch_id)
+    if history is None or daily is None:
+        return rows, None
+    first_day = rows.agg(F.min(_utc_day())).first()[0]
+    if first_day is None:
         return rows, None
     key = F.struct(*ratings.ORDER_COLS)
     starts = rows.groupBy("location").agg(F.min(key).alias("_start"))
-    touched = earlier.drop("batch_id").join(starts, on="location", how="inner")
-    suffix = touched.filter(key >= F.col("_start")).drop("_start").unionByName(rows)
-    before = touched.filter(key < F.col("_start")).drop("_start")
-    return suffix, before
+    starts = starts.withColumn("_start_day", _utc_day("_start.record_ts"))
+    recent = history.filter(F.col("day") >= F.lit(first_day)).drop("batch_id")
+    touched = recent.join(starts, on="location", how="inner")
+    suffix = touched.filter(key >= F.col("_start")).select(*_RATING_COLS).unionByName(rows)
+    same_day = touched.filter((key < F.col("_start")) & (F.col("day") == F.col("_start_day"))).select(
+        "location", "rating", F.lit(1).cast("long").alias("n")
+    )
+    earlier_days = daily.join(starts, on="location", how="inner").filter(F.col("day") < F.col("_start_day"))
+    counts = earlier_days.select("location", "rating", "n").unionByName(same_day)
+    return suffix, counts
+
+
+def _record_rating_history(batch: DataFrame, run_dir: str, batch_id: int) -> None:
+    """Append the batch to the day-partitioned history and its per-day counts."""
+    rows = batch.select(*_RATING_COLS).withColumn("day", _utc_day())
+    rows.write.mode("overwrite").partitionBy("day").parquet(
+        os.path.join(_stage(run_dir, "rating_history"), f"batch_id={batch_id}")
+    )
+    rows.groupBy("location", "day", "rating").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+        os.path.join(_stage(run_dir, "rating_daily"), f"batch_id={batch_id}")
+    )
 
 
 def start_rating_average(spark, source, run_dir, max_files=None, available_now=True):
@@ -302,21 +340,21 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
     (record_ts, record_partition, record_offset) order; see the note above on
     late records. The suffix runs the bucketed running-total plan of the batch
     query."""
-    history = _stage(run_dir, "rating_history")
     out = sink_dir(run_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            suffix, before = _rating_suffix(batch, history, batch_id)
+            suffix, counts = _rating_suffix(batch, run_dir, batch_id)
             running = running_totals(
                 suffix, keys=["location"], order=ratings.ORDER_COLS,
                 values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=hour_bucket(),
                 unique_by=ratings.RECORD_ID,
             )
-            if before is not None:
-                base = before.groupBy("location").agg(
-                    F.sum(F.col("rating").cast("long")).alias("_base_s"), F.count(F.lit(1)).alias("_base_n")
+            if counts is not None:
+                base = counts.groupBy("location").agg(
+                    F.sum(F.col("rating").cast("long") * F.col("n")).alias("_base_s"),
+                    F.sum("n").alias("_base_n"),
                 )
                 running = running.join(base, on="location", how="left")
             else:
@@ -329,9 +367,7 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
                 "record_partition", "record_offset", "record_key", "location",
                 round_tenth(total / count).alias("averageRating"),
             ).write.mode("overwrite").parquet(batch_path(out, "rating", batch_id))
-            batch.select(*_RATING_COLS).write.mode("overwrite").parquet(
-                os.path.join(history, f"batch_id={batch_id}")
-            )
+            _record_rating_history(batch, run_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -341,16 +377,18 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
 def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None, available_now=True):
     """Per record, the running rating histogram and mean ('histogram'), as
     ``start_rating_average`` with the histogram of earlier records as base."""
-    history = _stage(run_dir, "rating_history")
     out = sink_dir(run_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            suffix, before = _rating_suffix(batch, history, batch_id)
+            suffix, counts = _rating_suffix(batch, run_dir, batch_id)
             running = ratings.running_rating_entries(suffix)
-            if before is not None:
-                running = running.join(ratings.histogram_table(before), on="location", how="left")
+            if counts is not None:
+                base = counts.groupBy("location", "rating").agg(F.sum("n").alias("n")).groupBy("location").agg(
+                    F.map_from_entries(F.collect_list(F.struct("rating", "n"))).alias("ratingMap")
+                )
+                running = running.join(base, on="location", how="left")
             else:
                 running = running.withColumn("ratingMap", F.lit(None).cast("map<int,bigint>"))
             entries = ratings.add_histograms(F.col("ratingMap"), F.col("_seen"))
@@ -358,9 +396,7 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
             running.select(
                 "record_partition", "record_offset", "record_key", "location", mean, hist
             ).write.mode("overwrite").parquet(batch_path(out, "histogram", batch_id))
-            batch.select(*_RATING_COLS).write.mode("overwrite").parquet(
-                os.path.join(history, f"batch_id={batch_id}")
-            )
+            _record_rating_history(batch, run_dir, batch_id)
         finally:
             batch.unpersist()
 

@@ -71,21 +71,29 @@ def test_snapshot_merge_equals_latest(spark, scratch):
     assert got == rows(want.collect())
 
 
-def feedback_records(n=90):
+def feedback_records(n=90, step=dt.timedelta(minutes=1)):
     texts = ["good", "Happy, but sad.", "bad bad", "", None, "helpful angry", "very good"]
     locs = ["L1", "L2", None, "l1"]
     return [
-        (f"f{i}", T0 + dt.timedelta(minutes=i), i % 2, i, texts[i % 7], None, locs[i % 4], (i * 3) % 7 - 1)
+        (f"f{i}", T0 + step * i, i % 2, i, texts[i % 7], None, locs[i % 4], (i * 3) % 7 - 1)
         for i in range(n)
     ]
 
 
-@pytest.mark.parametrize("arrival", ["in_time_order", "latest_first"])
-def test_rating_jobs_equal_running_batch(spark, scratch, arrival):
-    """Whatever order the files arrive in, the last published value of each
-    record equals the running value of the batch query."""
-    records = feedback_records()
-    landed = records if arrival == "in_time_order" else list(reversed(records))
+@pytest.mark.parametrize("arrival", ["in_time_order", "latest_first", "shuffled"])
+@pytest.mark.parametrize("step", [dt.timedelta(minutes=1), dt.timedelta(hours=7)])
+def test_rating_jobs_equal_running_batch(spark, scratch, arrival, step):
+    """Whatever order the files arrive in, over one day or many, the last
+    published value of each record equals the running value of the batch
+    query."""
+    import random
+
+    records = feedback_records(step=step)
+    landed = list(records)
+    if arrival == "latest_first":
+        landed.reverse()
+    elif arrival == "shuffled":
+        random.Random(11).shuffle(landed)
     landing = land_in_files(spark, landed, FEEDBACK_LOG, os.path.join(scratch, "in"), "feedback", 4)
     frame = spark.createDataFrame(records, FEEDBACK_LOG)
     avg_dir, hist_dir = os.path.join(scratch, "avg"), os.path.join(scratch, "hist")
