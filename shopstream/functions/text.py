@@ -22,6 +22,14 @@ def mask_card(card: Column) -> Column:
     return F.regexp_replace(card, r"(?s)^(.*?)[0-9]{12}", "$1" + "*" * 12)
 
 
+def mask_separated_card(card: Column) -> Column:
+    """As ``mask_card``, also where single spaces or hyphens part the 12 digits; these stay."""
+    parts = r"(?s)^(.*?)([0-9](?:[ -]?[0-9]){11})(.*)\z"
+    run = F.regexp_replace(F.regexp_extract(card, parts, 2), "[0-9]", "*")
+    masked = F.concat(F.regexp_extract(card, parts, 1), run, F.regexp_extract(card, parts, 3))
+    return F.when(card.rlike(parts), masked).otherwise(card)
+
+
 def starts_with_plastic(item: Column) -> Column:
     """True when the name begins with 'plastic' in any ASCII letter case.
 

@@ -117,7 +117,7 @@ def running_rating_entries(df: DataFrame, domain: list[int] | None = None) -> Da
         ).cast(ENTRIES)
     )
     return totals.select(
-        "record_partition", "record_offset", "record_key", "location",
+        "record_partition", "record_offset", "record_key", "record_ts", "location",
         F.filter(entries, lambda e: e["n"] > 0).alias("_seen"),
     )
 

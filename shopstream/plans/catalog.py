@@ -1,6 +1,6 @@
 """Every query of the package by name, for the command line."""
 
-from shopstream.plans import feedback, jobs, orders, promotions, ratings, votes
+from shopstream.plans import feedback, jobs, orders, promotions, ratings, sales, votes
 
 QUERIES = {
     # orders
@@ -21,6 +21,9 @@ QUERIES = {
     "published_orders": orders.published_orders,
     "decoded_orders": orders.decoded_orders,
     "strict_order_rejects": orders.strict_order_rejects,
+    "separated_masked_orders": sales.separated_masked_orders,
+    "daily_sales": sales.daily_sales,
+    "payment_reconciliation": sales.payment_reconciliation,
     # promotions
     "upper_raw_promotions": promotions.upper_raw_promotions,
     "upper_json_promotions": promotions.upper_json_promotions,

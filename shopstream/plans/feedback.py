@@ -50,25 +50,25 @@ def sentiment_route(spark: SparkSession, folder: str) -> DataFrame:
     return unique_records(ops.sentiment_words(_feedback(spark, folder)), "word")
 
 
-def _mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """One small row per located record: its mention counts and rating."""
+def _mentions(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """One small row per located record with the given columns of ``mention_rows``."""
     located = _feedback(spark, folder).filter(F.col("location").isNotNull())
-    return unique_records(ops.mention_rows(located))
+    return unique_records(ops.mention_rows(located).select("record_partition", "record_offset", "location", *columns))
 
 
 def good_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Good-word mentions per location."""
-    return ops.count_mentions(_mentions(spark, folder), "good_mentions", "good_count")
+    return ops.count_mentions(_mentions(spark, folder, "good_mentions"), "good_mentions", "good_count")
 
 
 def bad_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bad-word mentions per location."""
-    return ops.count_mentions(_mentions(spark, folder), "bad_mentions", "bad_count")
+    return ops.count_mentions(_mentions(spark, folder, "bad_mentions"), "bad_mentions", "bad_count")
 
 
 def bad_counts_as_wired(spark: SparkSession, folder: str) -> DataFrame:
     """The bad count in its compatibility form, which counts good-word mentions."""
-    return ops.count_mentions(_mentions(spark, folder), "good_mentions", "bad_count")
+    return ops.count_mentions(_mentions(spark, folder, "good_mentions"), "good_mentions", "bad_count")
 
 
 def word_message_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def good_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, mean rating and mention counts per location."""
-    return ops.summarize_locations(_mentions(spark, folder))
+    return ops.summarize_locations(_mentions(spark, folder, "rating", "good_mentions", "bad_mentions"))
 
 
 # --- the same results in SQL -------------------------------------------------

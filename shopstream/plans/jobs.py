@@ -3,8 +3,7 @@
 Each function starts a job from ``shopstream.streaming.jobs`` on the table's
 file, in a new run folder under the shared checkpoint root, waits until the
 whole table is processed, and returns what the job published: stateless
-outputs in full, count outputs as their last value per key, running ratings
-as their last value per record.
+outputs and running ratings in full, count outputs as their last value per key.
 """
 
 from __future__ import annotations
@@ -232,27 +231,24 @@ def feedback_sentiment_word_counts_job(spark: SparkSession, folder: str) -> Data
     )
 
 
-def latest_per_record(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
-    """The last value published for each record by a job that republishes
-    records whose result changed."""
+def record_results(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    """The published result of each record of a running-rating job."""
     out = read_output(spark, jobs.sink_dir(run_dir), name)
-    if out is None:
-        return spark.createDataFrame([], OUTPUT_SCHEMAS[name])
-    return last_per_key(out, ["record_partition", "record_offset"])
+    return spark.createDataFrame([], OUTPUT_SCHEMAS[name]) if out is None else out.drop("day")
 
 
 def rating_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the running mean rating published by the rating job."""
     run_dir = new_run_dir(spark, "rating_average")
     run_job(jobs.start_rating_average(spark, table_path(folder, "feedback_log"), run_dir))
-    return latest_per_record(spark, run_dir, "rating")
+    return record_results(spark, run_dir, "rating")
 
 
 def rating_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, the running histogram published by the histogram job."""
     run_dir = new_run_dir(spark, "rating_histogram")
     run_job(jobs.start_rating_histogram(spark, table_path(folder, "feedback_log"), run_dir))
-    return latest_per_record(spark, run_dir, "histogram")
+    return record_results(spark, run_dir, "histogram")
 
 
 def tally_result(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -281,7 +277,8 @@ def snapshot_result(spark: SparkSession, run_dir: str) -> DataFrame:
     if versions is None:
         return spark.createDataFrame([], OUTPUT_SCHEMAS["snapshot"])
     newest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    current = versions.filter((F.col("batch_id") == F.lit(newest)) & F.col("itemName").isNotNull())
+    return current.drop("batch_id")
 
 
 def vote_snapshot_merge_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from shopstream.sources import read_landed, unique_records
 def _feedback(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each feedback record with a location; the location filter
     runs before the copy removal and reaches the scan."""
-    return unique_records(ops.located(read_landed(spark, folder, "feedback_log")))
+    located = ops.located(read_landed(spark, folder, "feedback_log"))
+    return unique_records(located.select("record_ts", "record_partition", "record_offset", "record_key", "location", "rating"))
 
 
 def rating_average(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,11 @@ FEEDBACK_LOG = _with_envelope(*FEEDBACK.fields)
 VOTE_LOG = _with_envelope(StructField("vote", VOTE))
 ORDER_WIRE = _with_envelope(StructField("value", StringType()))
 PROMOTION_WIRE = _with_envelope(StructField("value", StringType()))
+PAYMENT_LOG = _with_envelope(
+    StructField("orderNumber", StringType()),
+    StructField("paymentDateTime", TimestampNTZType()),
+    StructField("amount", LongType()),
+)
 
 LANDED = {
     "order_log": ORDER_LOG,
@@ -77,4 +82,5 @@ LANDED = {
     "vote_log": VOTE_LOG,
     "order_wire": ORDER_WIRE,
     "promotion_wire": PROMOTION_WIRE,
+    "payment_log": PAYMENT_LOG,
 }

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.schemas import LANDED, RECORD_ID
 
 
+#: Most files that one micro-batch takes: a backlog is worked off in several.
+FILES_PER_BATCH = 256
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a landed table inside a folder of Parquet tables."""
     return os.path.join(folder, f"{name}.parquet")
@@ -34,15 +38,13 @@ def stream_landed(
     """Streaming read of landed files of one topic, with the fixed schema.
 
     ``path`` is a Parquet file or a folder that receives new files; each
-    micro-batch takes the files that appeared since the last one.
+    micro-batch takes at most ``max_files_per_trigger`` (default
+    ``FILES_PER_BATCH``) of the files that appeared since the last one.
     """
-    reader = spark.readStream.schema(LANDED[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        # A file stream watches a folder; narrow it to the one file.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path) or "."
+    reader = spark.readStream.schema(LANDED[name]).option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
+    if path.endswith(".parquet"):
+        # A pattern may match a file as well as a folder, on any storage.
+        path = path[:-1] + "[t]"
     return reader.parquet(path)
 
 
@@ -51,6 +53,9 @@ def unique_records(df: DataFrame, *extra_key: str) -> DataFrame:
 
     Copies are identical, so keeping any one is exact. Row-wise operators may
     run before this step: they commute with it and shrink what is shuffled.
-    On a stream the seen keys live in the state store.
+    On a stream the seen keys live in the state store. A batch compares whole rows,
+    which aggregates by hashing, without sorts.
     """
+    if not df.isStreaming:
+        return df.distinct()
     return df.dropDuplicates(RECORD_ID + list(extra_key))

@@ -50,10 +50,9 @@ _JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# One object, with nothing but JSON whitespace around it: the parser itself
-# stops after the first complete value and would ignore trailing text.
-_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_OBJECT_START = r"^[ \t\n\r]*\{"
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -62,6 +61,24 @@ def _variant_schema(schema: StructType) -> StructType:
     return StructType(fields + [StructField(_CORRUPT, StringType())])
 
 
+def _one_object(value: Column) -> Column:
+    """True for a text of one JSON object and nothing after it.
+
+    The parser stops after the first complete value, so the text is read as the only
+    element of an array, and as a member that another one follows: text after the
+    object breaks the one or the other.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    member = F.get_json_object(F.concat(F.lit('{"a":'), value, F.lit(',"after":"end"}')), "$.after") == "end"
+    return value.rlike(_OBJECT_START) & F.coalesce(element & member, F.lit(False))
+
+
+def _source_number(value: Column, name: str) -> Column:
+    """The number of a field as it is written in the text; of a repeated field, the last."""
+    found = F.regexp_extract(value, rf'(?s)^.*"{name}"[ \t\n\r]*:[ \t\n\r]*({_NUMBER})[ \t\n\r]*[,}}]', 1)
+    return F.when(found != "", found)
+
+
 def _kind(v: Column) -> Column:
     """JSON kind of a parsed field: null when absent, 'VOID' for JSON null."""
     return F.schema_of_variant(v)
@@ -107,10 +124,13 @@ def decode_json(
     parsed = F.from_json(value, _variant_schema(schema), _JSON_OPTIONS)
     df = df.withColumn("_parsed", parsed)
     p = F.col("_parsed")
-    ok = p.isNotNull() & p.getField(_CORRUPT).isNull() & value.rlike(_ONE_OBJECT)
+    ok = p.isNotNull() & p.getField(_CORRUPT).isNull() & _one_object(value)
     values = {}
     for field in schema.fields:
         v, field_ok = _decode_field(p.getField(field.name), field.dataType)
+        if isinstance(field.dataType, StringType):
+            number = _kind(p.getField(field.name)).rlike("INT|DECIMAL|DOUBLE|FLOAT")
+            v = F.when(number, F.coalesce(_source_number(value, field.name), v)).otherwise(v)
         values[field.name] = v
         ok = ok & field_ok
     if strict:

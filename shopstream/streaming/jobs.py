@@ -1,7 +1,8 @@
 """The shop's streaming jobs.
 
 Each ``start_*`` function starts the queries of one job over a landed topic
-(a Parquet file or a folder receiving files) and returns them; every job
+(a Parquet file, a folder receiving files, or any stream in the
+table's columns) and returns them; every job
 writes under its own ``run_dir``:
 
 * ``<run_dir>/out/output=<name>/batch_id=N``  published outputs
@@ -43,9 +44,15 @@ def _stage(run_dir: str, name: str) -> str:
     return os.path.join(run_dir, "stage", name)
 
 
-def _records(spark: SparkSession, source: str, table: str, max_files: int | None) -> DataFrame:
+def _landed(spark: SparkSession, source: str | DataFrame, table: str, max_files: int | None) -> DataFrame:
+    """The topic as a stream: landed files at a path, or a stream already in the table's
+    columns, such as one from ``sources.kafka``."""
+    return source if isinstance(source, DataFrame) else stream_landed(spark, source, table, max_files)
+
+
+def _records(spark: SparkSession, source: str | DataFrame, table: str, max_files: int | None) -> DataFrame:
     """The topic as a stream, one row per landed record."""
-    return unique_records(stream_landed(spark, source, table, max_files))
+    return unique_records(_landed(spark, source, table, max_files))
 
 
 def _publish(stream: DataFrame, outputs, run_dir: str, query: str, available_now: bool,
@@ -129,7 +136,8 @@ def start_promotion(spark, source, run_dir, mode, max_files=None, available_now=
     """Upper-case promotion codes: ``mode`` is 'raw', 'json', 'typed' or
     'strict'. Publishes 'promotion', 'audit' (before and after) and, for the
     decoding modes, 'quarantine'. The output may never be the input."""
-    refuse_same_path(source, sink_dir(run_dir))
+    if not isinstance(source, DataFrame):
+        refuse_same_path(source, sink_dir(run_dir))
     records = _records(spark, source, "promotion_wire", max_files)
     change = {
         "raw": promo.upper_raw,
@@ -158,7 +166,7 @@ def start_promotion(spark, source, run_dir, mode, max_files=None, available_now=
 # the ids of records (or record words) that matter.
 
 def _feedback(spark, source, max_files) -> DataFrame:
-    return stream_landed(spark, source, "feedback_log", max_files)
+    return _landed(spark, source, "feedback_log", max_files)
 
 
 def _sentiment_word_rows(spark, source, max_files) -> DataFrame:
@@ -256,14 +264,12 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 
 # --- ratings -----------------------------------------------------------------
 #
-# Running ratings depend on every earlier record of a location, and records
-# may arrive after later ones. Each micro-batch therefore keeps a durable
-# history of the records it received (by batch and UTC day) with per-day
-# rating counts, and, for every location it touches, recomputes the suffix
-# that starts at its earliest new record, from that history plus the batch,
-# with the counts of everything before that point as the base. Affected records are published again;
-# the last value published for a record is its result, whatever the batch
-# boundaries and arrival order.
+# Running ratings depend on every earlier record of a location, and records may
+# arrive after later ones. Each micro-batch therefore keeps a durable history of the
+# records it received (by batch and UTC day) with per-day rating counts, and computes
+# all days from its earliest record on again, with the counts of the days before as
+# the base. The output is partitioned by day and exactly those days are replaced, so
+# it always holds one row per record, whatever the batch boundaries and arrival order.
 
 _RATING_COLS = ["record_partition", "record_offset", "record_key", "record_ts", "location", "rating"]
 _RATING_HISTORY = (
@@ -280,7 +286,7 @@ def _utc_day(ts: str = "record_ts"):
 
 def _rating_records(spark, source, max_files) -> DataFrame:
     """Located feedback records without their text, one per landed record."""
-    located = stream_landed(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
+    located = _landed(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
     return unique_records(located.select(*_RATING_COLS))
 
 
@@ -293,35 +299,26 @@ def _read_versions(session: SparkSession, path: str, schema: str, batch_id: int)
         return None
 
 
-def _rating_suffix(batch: DataFrame, run_dir: str, batch_id: int):
-    """The records to (re)compute for this batch, the earlier records of their
-    start days that precede them, and per-rating counts of the earlier days.
-
-    History is kept per UTC day, and so are small per-(location, day, rating)
-    counts: a batch reads only history from its earliest day on, and takes
-    everything before a location's start day from the counts.
-    """
+def _rating_days(batch: DataFrame, run_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+    """All records from the batch's earliest day on, and the counts per location and
+    rating of the days before (None without any)."""
     session = batch.sparkSession
     rows = batch.select(*_RATING_COLS)
     history = _read_versions(session, _stage(run_dir, "rating_history"), _RATING_HISTORY, batch_id)
     daily = _read_versions(session, _stage(run_dir, "rating_daily"), _RATING_DAILY, batch_id)
-    if history is None or daily is None:
-        return rows, None
     first_day = rows.agg(F.min(_utc_day())).first()[0]
-    if first_day is None:
+    if history is None or daily is None or first_day is None:
         return rows, None
-    key = F.struct(*ratings.ORDER_COLS)
-    starts = rows.groupBy("location").agg(F.min(key).alias("_start"))
-    starts = starts.withColumn("_start_day", _utc_day("_start.record_ts"))
-    recent = history.filter(F.col("day") >= F.lit(first_day)).drop("batch_id")
-    touched = recent.join(starts, on="location", how="inner")
-    suffix = touched.filter(key >= F.col("_start")).select(*_RATING_COLS).unionByName(rows)
-    same_day = touched.filter((key < F.col("_start")) & (F.col("day") == F.col("_start_day"))).select(
-        "location", "rating", F.lit(1).cast("long").alias("n")
-    )
-    earlier_days = daily.join(starts, on="location", how="inner").filter(F.col("day") < F.col("_start_day"))
-    counts = earlier_days.select("location", "rating", "n").unionByName(same_day)
-    return suffix, counts
+    records = history.filter(F.col("day") >= F.lit(first_day)).select(*_RATING_COLS).unionByName(rows)
+    earlier = daily.filter(F.col("day") < F.lit(first_day))
+    return records, earlier.groupBy("location", "rating").agg(F.sum("n").alias("n"))
+
+
+def _replace_days(results: DataFrame, path: str) -> None:
+    """Write results by the UTC day of their record, in place of those days' earlier results."""
+    results.withColumn("day", _utc_day()).drop("record_ts").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day").parquet(path)
 
 
 def _record_rating_history(batch: DataFrame, run_dir: str, batch_id: int) -> None:
@@ -338,16 +335,15 @@ def _record_rating_history(batch: DataFrame, run_dir: str, batch_id: int) -> Non
 def start_rating_average(spark, source, run_dir, max_files=None, available_now=True):
     """Per record, the running mean rating at its location ('rating'), in
     (record_ts, record_partition, record_offset) order; see the note above on
-    late records. The suffix runs the bucketed running-total plan of the batch
-    query."""
+    late records. It runs the bucketed running-total plan of the batch query."""
     out = sink_dir(run_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            suffix, counts = _rating_suffix(batch, run_dir, batch_id)
+            records, counts = _rating_days(batch, run_dir, batch_id)
             running = running_totals(
-                suffix, keys=["location"], order=ratings.ORDER_COLS,
+                records, keys=["location"], order=ratings.ORDER_COLS,
                 values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=hour_bucket(),
                 unique_by=ratings.RECORD_ID,
             )
@@ -363,10 +359,11 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
                 )
             total = F.coalesce(F.col("_base_s"), F.lit(0)) + F.col("_s")
             count = F.coalesce(F.col("_base_n"), F.lit(0)) + F.col("_n")
-            running.select(
-                "record_partition", "record_offset", "record_key", "location",
+            results = running.select(
+                "record_partition", "record_offset", "record_key", "record_ts", "location",
                 round_tenth(total / count).alias("averageRating"),
-            ).write.mode("overwrite").parquet(batch_path(out, "rating", batch_id))
+            )
+            _replace_days(results, output_path(out, "rating"))
             _record_rating_history(batch, run_dir, batch_id)
         finally:
             batch.unpersist()
@@ -382,10 +379,10 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            suffix, counts = _rating_suffix(batch, run_dir, batch_id)
-            running = ratings.running_rating_entries(suffix)
+            records, counts = _rating_days(batch, run_dir, batch_id)
+            running = ratings.running_rating_entries(records)
             if counts is not None:
-                base = counts.groupBy("location", "rating").agg(F.sum("n").alias("n")).groupBy("location").agg(
+                base = counts.groupBy("location").agg(
                     F.map_from_entries(F.collect_list(F.struct("rating", "n"))).alias("ratingMap")
                 )
                 running = running.join(base, on="location", how="left")
@@ -393,9 +390,10 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
                 running = running.withColumn("ratingMap", F.lit(None).cast("map<int,bigint>"))
             entries = ratings.add_histograms(F.col("ratingMap"), F.col("_seen"))
             mean, hist = ratings.histogram_view(entries, literal)
-            running.select(
-                "record_partition", "record_offset", "record_key", "location", mean, hist
-            ).write.mode("overwrite").parquet(batch_path(out, "histogram", batch_id))
+            results = running.select(
+                "record_partition", "record_offset", "record_key", "record_ts", "location", mean, hist
+            )
+            _replace_days(results, output_path(out, "histogram"))
             _record_rating_history(batch, run_dir, batch_id)
         finally:
             batch.unpersist()
@@ -421,7 +419,7 @@ _CURRENT_VOTES = "customerId STRING, itemName STRING, record_partition INT, reco
 def _vote_records(spark, source, max_files, gated):
     """Considered votes of the topic. Repeated landed copies need no state:
     the latest vote per customer and the set of named items ignore them."""
-    records = stream_landed(spark, source, "vote_log", max_files)
+    records = _landed(spark, source, "vote_log", max_files)
     if gated:
         records = vote_ops.time_gate(records)
     return vote_ops.considered(records).select(
@@ -434,8 +432,8 @@ def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> tuple[Da
     return the previous version (None for the first) and the new one.
 
     The new version is the previous one merged with the batch's last record
-    per customer: a newer record replaces the row, a withdrawal deletes it,
-    and an older record (a replay) never overwrites a newer one. Rewriting a
+    per customer: a newer record replaces the row, a withdrawal leaves it with a
+    null item, and an older record (a replay) never overwrites a newer one. Rewriting a
     version on replay makes the merge idempotent.
     """
     session = batch.sparkSession
@@ -444,7 +442,7 @@ def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> tuple[Da
     if previous is not None:
         incoming = vote_ops.latest_votes(previous.unionByName(incoming))
     path = os.path.join(table, f"batch_id={batch_id}")
-    incoming.filter(F.col("itemName").isNotNull()).write.mode("overwrite").parquet(path)
+    incoming.write.mode("overwrite").parquet(path)
     return previous, session.read.schema(_CURRENT_VOTES).parquet(path)
 
 
@@ -501,12 +499,12 @@ def _previous_table(session: SparkSession, table: str, batch_id: int, schema: st
 
 def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, available_now=True):
     """Keep each customer's current vote in a durable table and publish, per
-    micro-batch, the count of every item the batch names ('tally'), as
+    micro-batch, the count of every item it names or takes votes from ('tally'), as
     8-byte big-endian values keyed by item, and the signed per-record deltas
     behind those counts ('deltas').
 
     Each micro-batch merges into the customer table (see
-    ``merge_current_votes``) and recounts only the items it named, so the
+    ``merge_current_votes``) and recounts only those items, so the
     last published count of an item is its tally, 0 once every vote left it.
     ``gated`` keeps only votes cast in the sale hour, before anything else;
     its ``run_dir`` (and so its table) must differ from the ungated job's.
@@ -518,7 +516,12 @@ def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, availa
         batch.persist()
         try:
             previous, current = merge_current_votes(batch, batch_id, table)
-            named = batch.filter(F.col("itemName").isNotNull()).select("itemName").distinct()
+            named = batch.select("itemName")
+            if previous is not None:
+                # items that the batch's customers may have left lose votes too
+                left = previous.join(batch.select("customerId").distinct(), on="customerId", how="left_semi")
+                named = named.unionByName(left.select("itemName"))
+            named = named.filter(F.col("itemName").isNotNull()).distinct()
             counts = current.join(named, on="itemName", how="left_semi").groupBy("itemName").agg(
                 F.count(F.lit(1)).alias("votes")
             )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +127,16 @@ def last_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def refuse_same_path(source: str, sink: str) -> None:
-    """A job must never publish into the topic it reads."""
-    if os.path.normpath(os.path.abspath(source)) == os.path.normpath(os.path.abspath(sink)):
+    """A job must never publish into the topic it reads: neither folder may be, or hold, the other."""
+    a, b = (_plain_path(p) + "/" for p in (source, sink))
+    if a.startswith(b) or b.startswith(a):
         raise ValueError(f"output {sink!r} is the job's own input")
+
+
+def _plain_path(path: str) -> str:
+    """A path without the scheme of local files, relative steps and a last slash."""
+    path = re.sub(r"^file:/+", "/", path)
+    if "://" in path:
+        scheme, _, rest = path.partition("://")
+        return f"{scheme}://{os.path.normpath(rest)}"
+    return os.path.normpath(os.path.abspath(path)).rstrip("/")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LANDED_TABLES = ["order_log", "order_wire", "feedback_log", "vote_log", "promotion_wire"]
+LANDED_TABLES = ["order_log", "order_wire", "feedback_log", "vote_log", "promotion_wire", "payment_log"]
 
 
 def norm(value):

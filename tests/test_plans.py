@@ -26,7 +26,8 @@ def test_no_python_in_batch_plans(spark, sf001, name):
 )
 def test_row_wise_queries_shuffle_once(spark, sf001, query):
     text = plan_text(query(spark, sf001))
-    assert text.count("Exchange hashpartitioning(record_partition") == 1
+    assert text.count("Exchange hashpartitioning(") == 1
+    assert "SortAggregate" not in text
     assert text.count("Exchange") == 1
 
 

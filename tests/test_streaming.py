@@ -5,7 +5,7 @@ import datetime as dt
 import os
 
 from shopstream.operators import feedback, ratings, votes
-from shopstream.plans.jobs import latest_per_record, published, run_job, tally_result
+from shopstream.plans.jobs import record_results, published, run_job, tally_result
 from shopstream.schemas import FEEDBACK_LOG, VOTE_LOG
 from shopstream.streaming import jobs
 from shopstream.streaming.runner import refuse_same_path
@@ -99,10 +99,10 @@ def test_rating_jobs_equal_running_batch(spark, scratch, arrival, step):
     avg_dir, hist_dir = os.path.join(scratch, "avg"), os.path.join(scratch, "hist")
     run_job(jobs.start_rating_average(spark, landing, avg_dir, max_files=1))
     run_job(jobs.start_rating_histogram(spark, landing, hist_dir, max_files=1))
-    assert rows(latest_per_record(spark, avg_dir, "rating").collect()) == rows(
+    assert rows(record_results(spark, avg_dir, "rating").collect()) == rows(
         ratings.running_rating_average(frame).collect()
     )
-    assert rows(latest_per_record(spark, hist_dir, "histogram").collect()) == rows(
+    assert rows(record_results(spark, hist_dir, "histogram").collect()) == rows(
         ratings.running_rating_histogram(frame).collect()
     )
 
@@ -257,3 +257,65 @@ def test_wire_jobs_equal_batch_queries(spark, sf001, job, batch):
     expected = batch_queries[batch](spark, sf001)
     assert streamed.columns == expected.columns
     assert rows(streamed.collect()) == rows(expected.collect())
+
+
+def tally_of(spark, scratch, batches, gated=False):
+    """Last published counts after each list of (customer, item, offset) landed as one file."""
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder, exist_ok=True)
+    for i, votes_in in enumerate(batches):
+        records = [(c, T0 + dt.timedelta(seconds=o), 0, o, (c, item)) for c, item, o in votes_in]
+        os.utime(write_landed(spark, records, VOTE_LOG, folder, f"v-{i}"), (1_700_000_000 + i,) * 2)
+    run_dir = os.path.join(scratch, "run")
+    run_job(jobs.start_vote_tally(spark, folder, run_dir, gated=gated, max_files=1))
+    return {r.itemName: r.votes for r in tally_result(spark, run_dir).collect()}
+
+
+def test_changed_and_withdrawn_votes_leave_their_item(spark, scratch):
+    assert tally_of(spark, scratch, [[("u1", "A", 1), ("u2", "C", 2)], [("u1", "B", 3), ("u2", None, 4)]]) == {"A": 0, "B": 1, "C": 0}
+
+
+def test_copy_after_withdrawal_changes_nothing(spark, scratch):
+    batches = [[("u1", "A", 1)], [("u1", None, 2)], [("u1", "A", 1)]]
+    assert tally_of(spark, scratch, batches) == {"A": 0}
+    deltas = published(spark, os.path.join(scratch, "run"), "deltas").select("itemName", "delta").collect()
+    assert sorted(map(tuple, deltas)) == [("A", -1), ("A", 1)]
+
+
+def test_many_items_in_tiny_batches_equal_the_batch_tally(spark, scratch):
+    import random
+
+    draw = random.Random(5)
+    made = [(f"u{draw.randrange(6)}", draw.choice([None, *"ABCDEFGH"]), o) for o in range(24)]
+    got = tally_of(spark, scratch, [made[k : k + 4] for k in range(0, 24, 4)], gated=True)
+    records = [(c, T0 + dt.timedelta(seconds=o), 0, o, (c, item)) for c, item, o in made]
+    want = votes.tally(votes.considered(spark.createDataFrame(records, VOTE_LOG)))
+    assert got == {r.itemName: r.votes for r in want.collect()}
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_job_reads_a_table_folder(spark, scratch, scheme):
+    folder = os.path.join(scratch, "feedback_log.parquet")
+    land_in_files(spark, feedback_records(), FEEDBACK_LOG, folder, "feedback", 2)
+    run_dir = os.path.join(scratch, "run")
+    run_job(jobs.start_feedback_words(spark, scheme + folder, run_dir))
+    want = feedback.good_words(spark.createDataFrame(feedback_records(), FEEDBACK_LOG), key="record_key")
+    assert published(spark, run_dir, "good_words").count() == want.count() > 0
+
+
+def test_job_takes_any_stream_in_the_table_columns(spark, scratch):
+    from shopstream.sources import stream_landed
+
+    folder = land_in_files(spark, feedback_records(), FEEDBACK_LOG, os.path.join(scratch, "in"), "feedback", 2)
+    run_dir = os.path.join(scratch, "run")
+    run_job(jobs.start_feedback_words(spark, stream_landed(spark, folder, "feedback_log"), run_dir))
+    assert published(spark, run_dir, "good_words").count() > 0
+
+
+def test_promotion_job_refuses_its_own_output_folder(spark, scratch):
+    run_dir = os.path.join(scratch, "run")
+    for source in ("out/output=promotion", "out", "out/output=promotion/batch_id=0"):
+        with pytest.raises(ValueError):
+            jobs.start_promotion(spark, os.path.join(run_dir, source), run_dir, "raw")
+        with pytest.raises(ValueError):
+            jobs.start_promotion(spark, "file://" + os.path.join(run_dir, source), run_dir, "raw")

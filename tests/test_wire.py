@@ -96,3 +96,25 @@ def test_kafka_shaped_rows(spark):
     rows = typed_payload(kafka_envelope(raw), VOTE, column="vote").collect()
     assert rows[0].record_key == "u1" and rows[0].record_partition == 3 and rows[0].record_offset == 17
     assert rows[0].vote.itemName == "A"
+
+
+def test_text_after_the_object_and_numbers_as_written(spark):
+    """Made-up messages: only one whole object decodes, and a number keeps its text."""
+    from shopstream.sources import decode_promotions
+
+    cases = {
+        '{"promotionCode":"a"}{"promotionCode":"b"}': None, '{"promotionCode":"a"} junk }': None,
+        '{"promotionCode":"a"}] }': None, '{"promotionCode":"a"},"b":{"c":"d"}': None, '{"promotionCode":"a"},{"c":"d"}': None,
+        '{"promotionCode":1.50}': "1.50", '{"promotionCode":1.0}': "1.0", '{"promotionCode":1e2}': "1e2",
+        '{"promotionCode":' + "1234567890" * 5 + "}": "1234567890" * 5, ' {"promotionCode": -3 , "x": 7}\n': "-3", '{"promotionCode":true}': "true",
+    }
+    rows = decode_promotions(spark.createDataFrame([(v,) for v in cases], "value string")).collect()
+    assert {r.value: r.promotionCode for r in rows} == cases
+    assert {r.value for r in rows if r.decoded} == {v for v, code in cases.items() if code}
+
+
+def test_time_followed_by_a_line_feed_fails(spark):
+    from shopstream.sources import decode_orders
+
+    value = '{"price":1,"quantity":1,"orderDateTime":"2026-03-10 09:00:00\\n"}'
+    assert decode_orders(spark.createDataFrame([(value,)], "value string")).first().decoded is False
