@@ -114,7 +114,7 @@ def balanced_parts(units: np.ndarray, near: np.ndarray, parts: int, rounds: int
 
 
 def nearest(
-    embeddings: DataFrame, queries: DataFrame, count: int = 5, sample_rows: int = 20_000, part_rows: int = 4096, recall: float = 0.97
+    embeddings: DataFrame, queries: DataFrame, count: int = 5, sample_rows: int = 10_000, part_rows: int = 4096, recall: float = 0.97
 ) -> DataFrame:
     """The `count` nearest vectors of `embeddings` for each of `queries`, both (vec_id, embedding).
 

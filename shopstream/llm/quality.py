@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -35,28 +36,40 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on `labelled` (doc_id, text, quality 1 or 0).
 
-    Bounded samples, chosen by a hash of doc_id, serve to fit: `pieces` pieces of text
-    of each class for its dictionary, and `calibration_rows` other rows for the
+    Bounded samples, chosen by a hash of doc_id, serve to fit: about `pieces` pieces
+    of text of each class for its dictionary, and about `calibration_rows` other rows for the
     curve. Rows without a label or text are left out. With one class only, every text
     scores that class's share.
     """
     rows = labelled.where("quality in (0, 1) and text is not null").select(
         "text", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id", F.lit("quality")).alias("draw")
     )
-    cut = F.expr(f"transform(sequence(0, cast(length(text) div {CHUNK // 2} as int)), k -> substr(text, k * {CHUNK // 2} + 1, {CHUNK // 2}))")
-    parts = rows.where("draw % 2 = 0").select("quality", F.posexplode(cut).alias("place", "part"), "draw").where("part <> ''")
-    dictionaries = []
-    for quality in (1, 0):
-        drawn = parts.where(F.col("quality") == quality).orderBy(F.xxhash64("draw", "place"), "part").limit(pieces)
-        samples = [row.part.encode() for row in drawn.select("part").collect()]
-        dictionaries.append(_dictionary(samples, dictionary_bytes))
+    half = CHUNK // 2
+    totals = rows.groupBy("quality").agg(
+        F.sum(F.when(F.expr("draw % 2 = 0"), F.expr(f"length(text) div {half} + 1"))).alias("pieces"), F.count_if(F.expr("draw % 2 <> 0")).alias("others")
+    )
+    totals = {row["quality"]: row for row in totals.collect()}
+    cut = F.expr(f"transform(sequence(0, cast(length(text) div {half} as int)), k -> substr(text, k * {half} + 1, {half}))")
+    parts = rows.where("draw % 2 = 0").select("quality", F.posexplode(cut).alias("place", "part"), F.col("draw"))
+    parts = parts.withColumn("draw", F.xxhash64("draw", "place"))
+    drawn = [(F.col("quality") == q) & _share(F.col("draw"), pieces, row["pieces"] or 0) for q, row in totals.items()]
+    drawn = parts.where(reduce(or_, drawn, F.lit(False))).select("quality", "draw", "part").collect()
+    dictionaries = [
+        _dictionary([row.part.encode() for row in sorted(drawn) if row.quality == quality and row.part], dictionary_bytes) for quality in (1, 0)
+    ]
     model = QualityModel(*dictionaries, weights=())
-    sample = rows.where("draw % 2 <> 0").orderBy("draw", "text").limit(calibration_rows)
+    others = rows.where("draw % 2 <> 0")
+    sample = others.where(_share(F.xxhash64("draw"), calibration_rows, sum(row["others"] for row in totals.values())))
     measured = _map_features(sample.select(F.col("quality").cast("long").alias("doc_id"), "text"), model).collect()
     features = np.array([row.features for row in measured]).reshape(len(measured), FEATURES)
     return QualityModel(*dictionaries, weights=_logistic(features, np.array([row.doc_id for row in measured], dtype=float)))
 
 
+def _share(draw: Column, wanted: float, total: int) -> Column:
+    """True for about `wanted` of `total` rows, by a hash."""
+    return F.pmod(draw, F.lit(1_000_003)) < 1_000_003 * min(1.0, wanted / max(total, 1))
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score (0 to 1, higher: good quality likelier) of every whole text; null
     counts as empty. One row for each input row."""

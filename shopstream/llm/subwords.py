@@ -20,7 +20,7 @@ from shopstream.llm.wordhash import span_hashes
 VOCABULARY = "byte_bpe_50k.json"
 
 #: Most words whose ids a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: Bytes after a space that may be, or start, more white space: no cut is made there.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])

@@ -110,7 +110,7 @@ class WaveletMatrix:
 
 
 def write_token_shards(
-    documents: DataFrame, path: str, tokenizer_dir: str | None = None, end_id: int = 0, block_bytes: int = 1 << 22
+    documents: DataFrame, path: str, tokenizer_dir: str | None = None, end_id: int = 0, block_bytes: int = 1 << 21
 ) -> None:
     """Encode every whole text and write the ids, in ascending order of doc_id, to `path`.
 

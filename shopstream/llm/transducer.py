@@ -31,7 +31,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Most states that a transducer keeps; beyond it, states are determined anew.
-MOST_STATES = 300_000
+MOST_STATES = 200_000
 
 
 class Transducer:

@@ -34,4 +34,7 @@ def directions(rows: np.ndarray) -> np.ndarray:
 
 def sampled(vectors: DataFrame, rows: int) -> pd.DataFrame:
     """Up to `rows` vectors, chosen by a hash of vec_id, on the driver."""
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).toPandas()
+    draw = F.xxhash64("vec_id")
+    # a share first, so that the tasks together return little more than is wanted
+    most = 1_000_003 * min(1.0, 1.2 * rows / max(vectors.count(), 1))
+    return vectors.where(F.pmod(draw, F.lit(1_000_003)) <= most).orderBy(draw, "vec_id").limit(rows).toPandas()
