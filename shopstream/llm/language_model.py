@@ -26,7 +26,7 @@ from shopstream.llm.wordhash import byte_runs, mix, word_hashes
 from shopstream.sources.landed import table_path
 
 #: Bytes of text in a block, and keys, about, that one task counts.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 22
 BUCKET_KEYS = 2_000_000
 
 #: Stands for the end of a text, which also goes before its first word.
@@ -127,6 +127,17 @@ def _keys(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return *np.unique(tokens, return_inverse=True), *np.unique(pairs, return_inverse=True)
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as compressed steps: their high bytes, put side by side, are mostly zero."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 REPLIES = "block long, part int, counts binary, tokens long, words long"
 
 
@@ -146,7 +157,7 @@ def _requests(blocks: DataFrame, buckets: int) -> DataFrame:
                     counts = np.bincount(of, weights=learnt, minlength=len(keys)).astype("<u4")
                     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
                     out += [
-                        (bucket, row["block"], 2 * bucket + kind, keys[a:b].tobytes(), counts[a:b].tobytes())
+                        (bucket, row["block"], 2 * bucket + kind, _packed(keys[a:b]), counts[a:b].tobytes())
                         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
                     ]
                 yield pa.RecordBatch.from_arrays(
@@ -165,8 +176,9 @@ def _count(frame: pd.DataFrame) -> pd.DataFrame:
         own = frame[frame["part"] % 2 == kind]
         if not len(own):
             continue
-        sizes = own["keys"].map(len).to_numpy() // 8
-        _, place = np.unique(np.frombuffer(b"".join(own["keys"]), dtype=np.uint64), return_inverse=True)
+        keys = [_unpacked(data) for data in own["keys"]]
+        sizes = np.array([len(k) for k in keys])
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.bincount(place, weights=np.frombuffer(b"".join(own["counts"]), dtype="<u4"))
         if kind == 0:
             totals = (int(counts.sum()), int((counts > 0).sum()))
