@@ -102,9 +102,8 @@ def _without(documents: DataFrame, cuts: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["text", "lines", "words"])
 
     columns = [c for c in documents.columns if c != "text"]
-    touched = joined.where("_cuts is not null").withColumn("_new", cut("text", "_cuts"))
-    plain = joined.where("_cuts is null").select(*columns, "text", F.lit(0).alias("n_lines_removed"), F.lit(0).alias("n_words_removed"))
-    changed = touched.select(
+    # one pass over the joined texts: taking the two kinds of rows apart would shuffle them twice
+    changed = joined.withColumn("_new", cut("text", "_cuts")).select(
         *columns, F.col("_new.text").alias("text"), F.col("_new.lines").alias("n_lines_removed"), F.col("_new.words").alias("n_words_removed")
     )
-    return plain.unionByName(changed).select(*documents.columns, "n_lines_removed", "n_words_removed")
+    return changed.select(*documents.columns, "n_lines_removed", "n_words_removed")
