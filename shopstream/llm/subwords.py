@@ -1,9 +1,10 @@
 """Token ids of whole texts by a byte-level BPE vocabulary.
 
 The vocabulary's split pattern starts a new piece at each space that a non-space
-follows, so the ids of a text are those of its words, each with the space before
-it. Words are found and hashed with array operations, and each distinct word is
-encoded once and remembered.
+follows, and wherever letters, digits and marks meet, so the ids of a text are those
+of its words, each with the space before it, and of the marks between them. Words are
+found and hashed with array operations, and each distinct word is encoded once and
+remembered.
 """
 
 from __future__ import annotations
@@ -20,10 +21,29 @@ from shopstream.llm.wordhash import span_hashes
 VOCABULARY = "byte_bpe_50k.json"
 
 #: Most words whose ids a Python worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 #: Bytes after a space that may be, or start, more white space: no cut is made there.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _kinds_that_part() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each byte, and by 8 * kind + next kind whether a piece ends between the two.
+
+    Kinds: 1 ASCII letters, 2 digits, 3 marks, 4 the apostrophe, which may start a
+    piece with the letters after it, 5 the line feed, 0 all else, where nothing is known.
+    """
+    kinds = np.zeros(256, dtype=np.uint8)
+    for byte in range(0x21, 0x7F):
+        kinds[byte] = 1 if chr(byte).isalpha() else 2 if chr(byte).isdigit() else 3
+    kinds[ord("'")], kinds[ord("\n")] = 4, 5
+    parts = np.zeros(64, dtype=bool)
+    for before, after in ((1, 2), (1, 3), (1, 4), (1, 5), (2, 1), (2, 3), (2, 4), (2, 5), (3, 1), (3, 2), (3, 5), (4, 2), (4, 5)):
+        parts[8 * before + after] = True
+    return kinds, parts
+
+
+_KINDS, _PARTS = _kinds_that_part()
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -33,10 +53,6 @@ def read_vocabulary(folder: str | None, name: str = VOCABULARY) -> bytes:
         return file.read()
 
 
-#: Marks that, after letters, form a piece of their own.
-_MARKS = ".,;:!?%&*$#|"
-
-
 def _letters_of_bytes() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary: printable
     Latin-1 characters stand for themselves, other bytes for those from U+0100 on."""
@@ -61,6 +77,10 @@ class WordwiseEncoder:
             return np.zeros(0, dtype="<u4"), np.zeros(len(offsets), dtype=np.int64)
         cut = np.zeros(len(raw) + 1, dtype=bool)
         np.logical_and(raw[:-1] == 0x20, ~_MAYBE_SPACE[raw[1:]], out=cut[: len(raw) - 1])
+        kinds = _KINDS[raw]
+        cut[1:-1] |= _PARTS[kinds[:-1] << 3 | kinds[1:]]
+        # a line feed between two visible characters is a piece of its own
+        cut[2:-1] |= (kinds[1:-1] == 5) & cut[1:-2] & (kinds[2:] > 0) & (kinds[2:] < 5)
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
@@ -97,24 +117,12 @@ def encoder(vocabulary: bytes) -> WordwiseEncoder:
     letters = str.maketrans(_letters_of_bytes())
     space = letters[ord(" ")]
     merge = library.model.tokenize
-    marks: dict[str, bytes] = {"": b""}
 
-    def piece(text: str) -> bytes:
-        text = text.replace(" ", space) if text.isascii() else text.encode().decode("latin-1").translate(letters)
+    def encode_word(word: str) -> bytes:
+        if not word.removeprefix(" ").isalpha():
+            return array("I", library.encode(word, add_special_tokens=False).ids).tobytes()
+        # letters with or without a space before them are one piece
+        text = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(letters)
         return array("I", [t.id for t in merge(text)]).tobytes()
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        found = []
-        for word in words:
-            body = word.rstrip(_MARKS)
-            if body[:1] == " " and body[1:].isalpha():
-                # a space and letters are one piece, and so are marks after them
-                tail = word[len(body) :]
-                if tail not in marks:
-                    marks[tail] = piece(tail)
-                found.append(piece(body) + marks[tail])
-            else:
-                found.append(array("I", library.encode(word, add_special_tokens=False).ids).tobytes())
-        return found
-
-    return WordwiseEncoder(encode_words)
+    return WordwiseEncoder(lambda words: [encode_word(w) for w in words])

@@ -51,14 +51,15 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, from the lowest plane up."""
-        found = np.zeros(self.size, dtype=np.uint32)
+        kind = np.uint16 if len(self._bits) <= 16 else np.uint32
+        found = np.zeros(self.size, dtype=kind)
         for level, (plane, zeros) in enumerate(zip(reversed(self._bits), reversed(self.zeros))):
             bits = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(found)
             above[~bits] = found[:zeros]
-            above[bits] = found[zeros:] | np.uint32(1 << level)
+            above[bits] = found[zeros:] | kind(1 << level)
             found = above
-        return found
+        return found.astype(np.uint32)
 
     def _rank(self, level: int, place: int) -> int:
         """Ones of a plane before `place`."""

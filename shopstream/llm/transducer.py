@@ -31,7 +31,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Most states that a transducer keeps; beyond it, states are determined anew.
-MOST_STATES = 200_000
+MOST_STATES = 400_000
 
 
 class Transducer:
@@ -41,6 +41,7 @@ class Transducer:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:k] for token in ranks for k in range(len(token))}
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._beside: dict[tuple[int, int], bool] = {}
         self._reset()
 
@@ -92,21 +93,18 @@ class Transducer:
         """The arc from `state` on `byte`: next state and the tokens that are now certain."""
         tail, last, live = self._states[state]
         tail += bytes((byte,))
+        beside = self._beside
         for place in live:
             token = self._ranks.get(tail[place:])
-            if token is not None and self._stay_apart(last[place], token):
-                break
+            if token is not None:
+                apart = beside.get((last[place], token))
+                if apart or apart is None and self._stay_apart(last[place], token):
+                    break
         else:
             raise ValueError(f"the vocabulary has no token for byte {byte}")
         last += (token,)
         live = (*[p for p in live if tail[p:] in self._prefixes], len(tail))
-        # tokens are certain up to the last place that the encodings up to all live places share
-        ends = set(live)
-        while len(ends) > 1:
-            latest = max(ends)
-            ends.remove(latest)
-            ends.add(latest - len(self._bytes[last[latest]]))
-        certain = ends.pop()
+        certain = self._shared_place(last, live)
         if certain:
             tokens = self._tokens(last, certain)
             following = self._state(last[certain], tail[certain:], last[certain:], tuple([p - certain for p in live]))
@@ -115,22 +113,36 @@ class Transducer:
         arc = self._arcs[state << 8 | byte] = (following, tokens)
         return arc
 
+    def _shared_place(self, last: tuple[int, ...], live: tuple[int, ...]) -> int:
+        """The last place that the encodings up to all live places share: tokens before it are certain."""
+        shared = live[0]
+        for place in live[1:]:
+            while place != shared:
+                if place > shared:
+                    place -= self._sizes[last[place]]
+                else:
+                    shared -= self._sizes[last[shared]]
+        return shared
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """True if merging leaves the two tokens, or at a piece's start the one, as they are."""
-        known = self._beside.get((left, right))
-        if known is None:
-            tokens = [right] if left < 0 else [left, right]
-            known = self._beside[left, right] = self._merged(b"".join(self._bytes[t] for t in tokens)) == tokens
-        return known
+        tokens = [right] if left < 0 else [left, right]
+        apart = self._beside[left, right] = self._merged(b"".join([self._bytes[t] for t in tokens])) == tokens
+        return apart
 
     def _merged(self, text: bytes) -> list[int]:
         """Join the neighbours of lowest rank, leftmost first, until none can be joined."""
+        rank, never = self._ranks.get, len(self._ranks) + 1
         parts = [text[k : k + 1] for k in range(len(text))]
-        while len(parts) > 1:
-            rank, place = min((self._ranks.get(a + b, len(self._ranks) + 1), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank > len(self._ranks):
-                break
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        joins = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        while joins and (lowest := min(joins)) < never:
+            k = joins.index(lowest)
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del joins[k]
+            if k:
+                joins[k - 1] = rank(parts[k - 1] + parts[k], never)
+            if k < len(joins):
+                joins[k] = rank(parts[k] + parts[k + 1], never)
         return [self._ranks[p] for p in parts]
 
     def _tokens(self, last: tuple[int, ...], place: int) -> bytes:
