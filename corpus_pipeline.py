@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 from shopstream.llm.near_duplicates import near_duplicates
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.passages import remove_repeated_passages
-from shopstream.llm.quality import fit_quality, score_quality
+from shopstream.llm.quality import fit_quality, good_quality
 from shopstream.sources.landed import table_path
 from shopstream.streaming.workspace import new_run_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is at least 0.3, learnt from all labels of the
-    labels table. A row without a doc_id goes; of a repeated doc_id one score counts."""
+    labels table. A row without a doc_id goes; repeated rows stay."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
-    model = fit_quality(labels.join(docs.select("doc_id", "text"), "doc_id"))
-    good = score_quality(docs, model).where("score >= 0.3").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
+    return good_quality(docs.where("doc_id is not null"), fit_quality(docs, labels))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -185,10 +185,13 @@ def test_quality_tells_held_out_texts_apart(spark):
     """Made-up good text is words, made-up bad text the same words between marks."""
     rows = [(k, t if k % 2 else " %%% ".join(t.upper().split()), k % 2) for k, t in enumerate(texts(400, seed=3))]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit_quality(frame.where("doc_id < 300"))
+    model = quality.fit_quality(frame.drop("quality"), frame.where("doc_id < 300").drop("text"))
     labels = {k: label for k, _, label in rows}
     held = quality.score_quality(frame.where("doc_id >= 300"), model).collect()
     assert sum((r.score >= 0.5) == labels[r.doc_id] for r in held) >= 90
+    kept = quality.good_quality(frame.where("doc_id >= 300"), model, least=0.5)
+    assert kept.columns == frame.columns
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in held if r.score >= 0.5}
     odd = spark.createDataFrame([(1, None), (None, ""), (3, "x" * 100_000)], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, model).collect())
 
@@ -204,7 +207,7 @@ def test_empty_tables(spark, documents, scratch):
     from pyspark.sql import functions as F
 
     assert language_model.score_texts(none.withColumn("training", F.lit(True))).count() == 0
-    model = quality.fit_quality(none.withColumn("quality", F.lit(1)))
+    model = quality.fit_quality(none, none.select("doc_id", F.lit(1).alias("quality")))
     assert quality.score_quality(documents, model).where("score between 0 and 1").count() == documents.count()
 
 
