@@ -27,12 +27,14 @@ DEGREE, CANDIDATES, BEAM = 16, 48, 12
 
 
 def vector_links(
-    embeddings: DataFrame, least: float = 0.9, cluster_rows: int = 1024, overlap: int = 3, recall: float = 0.95, audit_rows: int = 256
+    embeddings: DataFrame, least: float = 0.9, cluster_rows: int = 1024, overlap: int = 3, recall: float = 0.95, audit_rows: int = 1024
 ) -> DataFrame:
     """Every row of `embeddings` (vec_id, embedding) with its links of cosine >= `least`.
 
-    overlap: clusters that a vector belongs to. It is doubled while the links found for
-    `audit_rows` sampled vectors, against all others, fall short of `recall`.
+    overlap: clusters that a vector belongs to. It is doubled while the share of links
+    found for `audit_rows` sampled vectors, against all others, falls short of `recall`.
+    The share is a mean over groups: each vector's own share weighs as one part of its
+    group, so that a large group of copies does not hide losses in small ones.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (smallest
     vec_id reachable, itself included) and kept. Vectors without a direction have no
@@ -47,8 +49,7 @@ def vector_links(
         found = checkpointed(_search(vectors, centres, min(overlap, len(centres)), least))
         counts = found.where("b is null").select(F.col("a").alias("vec_id"), "n_links")
         counts = counts.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-        wanted, got = expected.join(counts, "vec_id", "left").agg(F.sum("expected"), F.sum(F.least("n_links", "expected"))).first()
-        if overlap >= len(centres) or (got or 0) >= recall * (wanted or 0):
+        if overlap >= len(centres) or _recall(expected, counts) >= recall:
             break
         overlap *= 2
     groups = components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "vec_id")
@@ -92,6 +93,13 @@ def _audit_counts(vectors: DataFrame, sample: pd.DataFrame, least: float) -> Dat
     return vectors.mapInPandas(count, "vec_id long, expected long").groupBy("vec_id").agg(F.sum("expected").alias("expected"))
 
 
+def _recall(expected: DataFrame, counts: DataFrame) -> float:
+    """Mean share of the expected links that `counts` has, each group of linked vectors weighing the same."""
+    share, weight = F.least(F.coalesce("n_links", F.lit(0)), "expected") / F.col("expected"), 1 / (F.col("expected") + 1)
+    found = expected.where("expected > 0").join(counts, "vec_id", "left").agg(F.sum(share * weight) / F.sum(weight)).first()[0]
+    return 1.0 if found is None else found
+
+
 def _search(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
     """Rows (a, null, number of links found) and edges (a, b) that join the linked vectors."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)

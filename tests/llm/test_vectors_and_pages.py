@@ -35,6 +35,19 @@ def test_links_equal_brute_force(spark, monkeypatch, rows_in_block):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(1000, 1007))
 
 
+def test_links_of_pairs_beside_a_large_group(spark):
+    draw = np.random.default_rng(7)
+    copies = draw.normal(size=32) + draw.normal(size=(600, 32)) * 0.01
+    first = draw.normal(size=(600, 32))
+    rows = np.vstack([copies, first, first + draw.normal(size=(600, 32)) * 0.42])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    paired = np.flatnonzero((units[600:1200] * units[1200:]).sum(axis=1) >= 0.9) + 600
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in flat_graph.vector_links(frame, cluster_rows=50).collect()}
+    assert len(paired) > 300
+    assert np.mean([found[k].n_links > 0 for k in paired]) >= 0.93
+
+
 def test_nearest_equal_brute_force(spark):
     rows, frame = vectors(spark)
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
