@@ -1,10 +1,8 @@
-"""Near-duplicate vectors through a robust-pruned neighbour graph.
+"""Near-duplicate vectors as a graph of links within overlapping clusters.
 
-Vectors are dealt to clusters that overlap. Each cluster's vectors are linked to near
-ones in different directions, and a vector's lists from all its clusters are united.
-A vector is then looked up in the graph of its nearest cluster: from the medoid, a
-greedy search walks towards it, and from the first vector in range the search spreads
-through all others in range. A sample is compared with every vector to measure recall.
+Vectors are dealt to clusters that overlap, and each is compared with every vector of
+its nearest cluster, so that no link within a cluster is missed. A sample is compared
+with every vector to measure the links lost between clusters.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from shopstream.sources.landed import table_path
 
 #: Vectors in one block of a cluster.
 BLOCK_ROWS = 4096
-#: Longest neighbour list that a cluster gives a vector, nearest vectors it is chosen
-#: from, and width of the greedy search.
-DEGREE, CANDIDATES, BEAM = 16, 48, 12
 
 
 def vector_links(
@@ -34,7 +29,8 @@ def vector_links(
     overlap: clusters that a vector belongs to. It is doubled while the share of links
     found for `audit_rows` sampled vectors, against all others, falls short of `recall`.
     The share is a mean over groups: each vector's own share weighs as one part of its
-    group, so that a large group of copies does not hide losses in small ones.
+    group, so that a large group of copies does not hide losses in small ones. When
+    vectors belong to all clusters, every pair is compared.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (smallest
     vec_id reachable, itself included) and kept. Vectors without a direction have no
@@ -115,98 +111,37 @@ def _search(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float)
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     members = checkpointed(members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")))
 
-    def build(frame: pd.DataFrame) -> pd.DataFrame:
-        lists = pruned_lists(directions(matrix(frame["embedding"])))
-        ids = frame["vec_id"].to_numpy()
-        return pd.DataFrame({"vec_id": ids, "near": [ids[row[row >= 0]] for row in lists]})
-
-    lists = members.groupBy("cluster", "block").applyInPandas(build, "vec_id long, near array<long>")
-    united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    # A vector is looked up in every block of its nearest cluster; queries come in blocks too.
+    # A vector is compared with every block of its nearest cluster; queries come in blocks too.
     rounds = F.explode(F.expr("sequence(0, blocks - 1)"))
-    nodes = members.join(united, "vec_id").select("vec_id", "embedding", "near", "cluster", "block", rounds.alias("round"))
+    nodes = members.select("vec_id", "embedding", "cluster", "block", rounds.alias("round"))
     queries = members.where("place = 0").select(
         F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"), F.col("cluster").alias("home"),
-        F.col("block").alias("query_block"), rounds.alias("graph_block"),
+        F.col("block").alias("query_block"), rounds.alias("other_block"),
     )
 
-    def look(graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if not len(graph) or not len(asked):
+    def look(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if not len(block) or not len(asked):
             return pd.DataFrame({"a": [], "b": [], "n_links": []})
-        return linked(graph, asked, least)
+        return linked(block, asked, least)
 
-    units = queries.groupBy("home", "graph_block", "query_block")
+    units = queries.groupBy("home", "other_block", "query_block")
     return nodes.groupBy("cluster", "block", "round").cogroup(units).applyInPandas(look, "a long, b long, n_links long")
 
 
-def pruned_lists(units: np.ndarray, slack: float = 1.2) -> np.ndarray:
-    """Neighbour lists of up to DEGREE rows, -1 for none: going out from the nearest, a row
-    is left out if a chosen one is nearer to it, by `slack`, than the list's owner is."""
-    count = min(CANDIDATES, len(units) - 1)
-    lists = np.full((len(units), DEGREE), -1, dtype=np.int64)
-    for start in range(0, len(units) if count > 0 else 0, 512):
-        near = units[start : start + 512] @ units.T
-        own = np.arange(len(near))
-        near[own, start + own] = -2
-        picked = np.argpartition(-near, count - 1, axis=1)[:, :count]
-        distance = np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(near, picked, axis=1)))
-        order = np.argsort(distance, axis=1, kind="stable")
-        picked, distance = np.take_along_axis(picked, order, axis=1), np.take_along_axis(distance, order, axis=1)
-        points = units[picked]
-        open_rows = np.ones(picked.shape, dtype=bool)
-        for place in range(DEGREE):
-            first = open_rows.argmax(axis=1)
-            some = open_rows[own, first]
-            lists[start + own[some], place] = picked[own[some], first[some]]
-            between = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("rcd,rd->rc", points, points[own, first])))
-            open_rows &= slack * between > distance
-            open_rows[own, first] = False
-            if not open_rows.any():
-                break
-    return lists
-
-
-def linked(graph: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links found in a block's graph for each query, as counts and connecting edges."""
-    graph = graph.sort_values("vec_id")
-    ids, units = graph["vec_id"].to_numpy(), directions(matrix(graph["embedding"]))
-    lists = np.full((len(ids) + 1, max(1, graph["near"].map(len).max())), len(ids), dtype=np.int64)
-    for k, near in enumerate(graph["near"]):
-        place = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-        place = place[ids[place] == near]
-        lists[k, : len(place)] = place
-    # links are walked both ways, so that every vector can be reached
-    back = [[] for _ in range(len(ids) + 1)]
-    for k, row in enumerate(lists[:-1].tolist()):
-        for j in row:
-            back[j].append(k)
-    back = back[:-1]
-    both = [np.unique(np.concatenate((row[row < len(ids)], np.array(b, dtype=np.int64)))) for row, b in zip(lists[:-1], back)]
-    queries = directions(matrix(asked["asked"]))
-    entry = greedy_search(units, lists, medoids(units, both, least), queries)
+def linked(block: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links of each query to a block's vectors, as counts and connecting edges."""
+    ids, units = block["vec_id"].to_numpy(), directions(matrix(block["embedding"]))
+    asked_ids, queries = asked["query_id"].to_numpy(), directions(matrix(asked["asked"]))
     # links within one linked group need one edge for each member: joined labels say which
-    label, a, b, counts = np.arange(len(ids)), [], [], []
-    for k, query in enumerate(asked["query_id"]):
-        near = units[entry[k]] @ queries[k] >= least
-        front = entry[k][near]
-        own = int(np.searchsorted(ids, query))
-        if own < len(ids) and ids[own] == query:
-            front = np.union1d(front, [own])
-        seen = np.zeros(len(ids), dtype=bool)
-        seen[front] = True
-        found = [front]
-        while len(front):
-            nearby = np.unique(np.concatenate([both[j] for j in front]))
-            nearby = nearby[~seen[nearby]]
-            seen[nearby] = True
-            front = nearby[units[nearby] @ queries[k] >= least]
-            found.append(front)
-        members = np.concatenate(found)
-        members = members[ids[members] != query]
-        counts.append(len(members))
-        if len(members):
+    label, a, b, counts = np.arange(len(ids)), [], [], np.zeros(len(asked_ids), dtype=np.int64)
+    for start in range(0, len(queries), 512):
+        near = queries[start : start + 512] @ units.T >= least
+        near &= asked_ids[start : start + 512, None] != ids
+        counts[start : start + 512] = near.sum(axis=1)
+        for k in np.flatnonzero(near.any(axis=1)):
+            members = np.flatnonzero(near[k])
             first = members[0]
-            a.append(query)
+            a.append(asked_ids[start + k])
             b.append(ids[first])
             for other in np.unique(label[members]):
                 if other != label[first]:
@@ -214,53 +149,5 @@ def linked(graph: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataFra
                     b.append(ids[members[label[members] == other][0]])
                     label[label == other] = label[first]
     links = pd.DataFrame({"a": np.array(a, dtype=np.int64), "b": pd.array(b, dtype="Int64"), "n_links": 0})
-    numbers = pd.DataFrame({"a": asked["query_id"].to_numpy(), "b": pd.array([None] * len(asked), dtype="Int64"), "n_links": counts})
+    numbers = pd.DataFrame({"a": asked_ids, "b": pd.array([None] * len(asked_ids), dtype="Int64"), "n_links": counts})
     return pd.concat([links, numbers])
-
-
-def medoids(units: np.ndarray, both: list[np.ndarray], least: float) -> np.ndarray:
-    """The middle row of all, and that of each group which links in range hold together."""
-    middles = [int((units @ units.mean(axis=0)).argmax())]
-    seen = np.zeros(len(units), dtype=bool)
-    for start in range(len(units)):
-        if seen[start]:
-            continue
-        seen[start], group, front = True, [start], [start]
-        while front:
-            k = front.pop()
-            near = both[k][~seen[both[k]]]
-            near = near[units[near] @ units[k] >= least]
-            seen[near] = True
-            group += near.tolist()
-            front += near.tolist()
-        if len(group) > 1:
-            middles.append(group[int((units[group] @ units[group].mean(axis=0)).argmax())])
-    return np.unique(middles)
-
-
-def greedy_search(units: np.ndarray, lists: np.ndarray, starts: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """For all queries at once, the BEAM nearest rows that walking the lists finds from the nearest of `starts`."""
-    count, rows = len(queries), np.arange(len(queries))
-    padded = np.vstack([units, np.zeros((1, units.shape[1]))])
-    width = min(BEAM, len(units))
-    beam = np.full((count, width), len(units), dtype=np.int64)
-    score = np.full((count, width), -np.inf)
-    done = np.ones((count, width), dtype=bool)
-    near = queries @ units[starts].T
-    first = np.argsort(-near, axis=1, kind="stable")[:, :width]
-    beam[:, : first.shape[1]], score[:, : first.shape[1]] = starts[first], np.take_along_axis(near, first, axis=1)
-    done[:, : first.shape[1]] = False
-    for _ in range(4 * BEAM + 32):
-        following = np.where(done, -np.inf, score).argmax(axis=1)
-        active = ~done[rows, following]
-        if not active.any():
-            break
-        done[rows, following] = True
-        new = lists[np.where(active, beam[rows, following], len(units))]
-        near = np.einsum("qnd,qd->qn", padded[new], queries)
-        near[(new == len(units)) | (new[:, :, None] == beam[:, None, :]).any(axis=2)] = -np.inf
-        nodes, scores = np.hstack([beam, new]), np.hstack([score, near])
-        finished = np.hstack([done, near == -np.inf])
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :width]
-        beam, score, done = (np.take_along_axis(x, best, axis=1) for x in (nodes, scores, finished))
-    return np.where(beam == len(units), beam[:, :1], beam)

@@ -48,6 +48,16 @@ def test_links_of_pairs_beside_a_large_group(spark):
     assert np.mean([found[k].n_links > 0 for k in paired]) >= 0.93
 
 
+def test_links_between_two_large_groups(spark):
+    draw = np.random.default_rng(9)
+    middle, aside = np.linalg.qr(draw.normal(size=(16, 2)))[0].T
+    groups = [middle + side * aside + draw.normal(size=(150, 16)) * 0.002 for side in (-0.2, 0.2)]
+    rows = np.vstack([*groups, draw.normal(size=(300, 16))])
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in flat_graph.vector_links(frame).collect()}
+    assert {(found[k].n_links, found[k].component_id) for k in range(300)} == {(299, 0)}
+
+
 def test_nearest_equal_brute_force(spark):
     rows, frame = vectors(spark)
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
