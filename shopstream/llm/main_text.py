@@ -140,7 +140,7 @@ def unwanted(element: Element, inside: bool) -> bool:
 
 
 def texts(element: Element, inside: bool = False, dropped: frozenset[str] = frozenset(), path: str = "") -> list[str]:
-    """The element's blocks of text, in order, without empty ones."""
+    """The element's blocks of text, in order, without empty ones and the own text of `dropped` slots."""
     found, line = [], []
 
     def end() -> None:
@@ -149,22 +149,27 @@ def texts(element: Element, inside: bool = False, dropped: frozenset[str] = froz
             found.append(text)
         line.clear()
 
-    def walk(element: Element, inside: bool, path: str) -> None:
+    def walk(element: Element, inside: bool, path: str | None, kept: bool) -> None:
         inside = inside or element.tag in ("article", "main")
         for item in element.items:
             if isinstance(item, str):
-                line.append(item)
+                if kept:
+                    line.append(item)
             elif item.tag == "br":
                 line.append(" ")
-            elif not unwanted(item, inside) and f"{path}/{item.slot}" not in dropped:
-                if item.tag in BLOCKS:
-                    end()
-                    walk(item, inside, f"{path}/{item.slot}")
-                    end()
+            elif not unwanted(item, inside):
+                if item.tag not in BLOCKS:
+                    walk(item, inside, None, kept)  # all within it is its slot's own text
+                    continue
+                end()
+                if path is None:
+                    walk(item, inside, None, kept)
                 else:
-                    walk(item, inside, path)
+                    below = f"{path}/{item.slot}"
+                    walk(item, inside, below, below not in dropped)
+                end()
 
-    walk(element, inside, path)
+    walk(element, inside, path, path not in dropped)
     end()
     return found
 
@@ -203,21 +208,24 @@ def content_path(tree: list, weights: dict[str, float]) -> str:
         tree, path = best, f"{path}/{best[0]}"
 
 
-def _all_weights(tree: list, path: str = "") -> dict[str, float]:
-    weights = {path: float(tree[2])}
+def own_texts(tree: list, path: str = "") -> dict[str, tuple[int, int]]:
+    """Checksum and length of the own text of every slot, by its path."""
+    found = {path: (tree[1], tree[2])}
     for part in tree[3]:
-        weights.update(_all_weights(part, f"{path}/{part[0]}"))
-    return weights
+        found.update(own_texts(part, f"{path}/{part[0]}"))
+    return found
 
 
 def extract(html: str | None, wrapper: dict | None) -> str:
     """Main text of a page by its host's wrapper, or by its own text where that does not fit."""
     root = parse(html)
+    tree = skeleton(root)
+    own = own_texts(tree)
     found = _at(root, wrapper["content"]) if wrapper else []
-    blocks = [t for e, inside in found for t in texts(e, inside, frozenset(wrapper["template"]), wrapper["content"])]
+    dropped = frozenset(path for path, text in wrapper["template"].items() if path in own and own[path][0] == text) if wrapper else frozenset()
+    blocks = [t for e, inside in found for t in texts(e, inside, dropped, wrapper["content"])]
     if sum(map(len, blocks)) < 0.5 * sum(len(t) for e, inside in found for t in texts(e, inside)) or not blocks:
-        tree = skeleton(root)
-        found = found or _at(root, content_path(tree, _all_weights(tree)))
+        found = found or _at(root, content_path(tree, {path: chars for path, (_, chars) in own.items()}))
         blocks = [t for e, inside in found for t in texts(e, inside)]
     return "\n".join(blocks)
 
@@ -237,7 +245,8 @@ def induce_wrappers(pages: DataFrame, constant: float = 0.9, least_pages: int =
     """(host, wrapper) of every host in `pages` (host, page_id, html), from all its pages.
 
     A slot is template if its text is the same on a share of `constant` of at least
-    `least_pages` pages that have it.
+    `least_pages` pages that have it. The wrapper keeps that text's checksum, as only
+    this text is left out of a page, not what differs or lies in blocks inside the slot.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,7 +276,9 @@ def induce_wrappers(pages: DataFrame, constant: float = 0.9, least_pages: int =
             for found, model in zip(frame["slots"], frame["model"]):
                 template = {s["path"] for s in found if s["chars"] and s["pages"] >= least_pages and s["same"] >= constant * s["pages"]}
                 weights = {s["path"]: s["chars"] for s in found if s["path"] not in template}
-                wrappers.append(json.dumps({"content": content_path(json.loads(model), weights), "template": sorted(template)}))
+                tree = json.loads(model)
+                same = {path: text for path, (text, _) in own_texts(tree).items() if path in template}
+                wrappers.append(json.dumps({"content": content_path(tree, weights), "template": same}))
             yield pd.DataFrame({"host": frame["host"], "wrapper": wrappers})
 
     return slots.mapInPandas(decide, "host string, wrapper string")

@@ -104,3 +104,20 @@ def test_main_text(spark):
         assert found[k].text == f"Title {k}\nSome words & more of page {k} to read here.\nBody {k} goes on and on {k * 7}.\nEnd {k}"
         assert found[k].n_chars == len(found[k].text)
     assert [found[k].text for k in (90, 91, 92, 93)] == ["", "", "A\nb <", "deep"]
+
+
+def texts_of(spark, pages):
+    """Main text of made-up pages of one host."""
+    rows = [(k, "http://site.example/a", html) for k, html in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_labelled_blocks_keep_their_varying_text(spark):
+    def made(k):
+        label = "Correction of page 7" if k == 7 else "Summary"
+        return f"<article><h1>Title {k}</h1><section>{label}<p>In short, {k} is {k * k}.</p></section><p>A long body about {k}, told at length.</p></article>"
+
+    found = texts_of(spark, [made(k) for k in range(20)])
+    for k, text in enumerate(found):
+        label = "Correction of page 7\n" if k == 7 else ""
+        assert text == f"Title {k}\n{label}In short, {k} is {k * k}.\nA long body about {k}, told at length."
