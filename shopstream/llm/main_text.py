@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Every page's element tree, with like neighbours
-merged into one slot, is aligned with the tree of one page of its host by simple tree
-matching. Slots whose text stays the same are template; where the varying text lies
-is the host's content element. Its blocks, without menus, forms, adverts and the like
+Pages of one host share templates. In every page's element tree, like neighbours are
+merged into one slot, which its path names on all pages of the host. Slots whose text
+stays the same are template; where the varying text lies is the content element, for
+each frequent layout of the host. Its blocks, without menus, forms, adverts and the like
 inside it, are the text of each page.
 """
 
@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,6 +33,8 @@ BLOCKS = frozenset(
 #: Elements that can hold an article, and headings that mark where one starts.
 HOLDERS = frozenset("html body main article section div center table tbody tr td".split())
 HEADINGS = frozenset(("h1", "h2"))
+#: Elements whose slots tell one layout from another.
+FRAMES = frozenset("body main article section div center".split())
 #: Elements that never hold main text, and words of class, id or role that mark others.
 NEVER = frozenset(
     "head script style template noscript svg canvas iframe object audio video nav footer aside form button select textarea dialog menu".split()
@@ -174,38 +177,33 @@ def texts(element: Element, inside: bool = False, dropped: frozenset[str] = froz
     return found
 
 
-def aligned(a: list, b: list, path: str = "") -> tuple[int, list[tuple[str, list, list]]]:
-    """Simple tree matching: the largest number of slots of `a` and `b` that match in order
-    and level, and the matched pairs with their path in `a`."""
-    if a[0] != b[0]:
-        return 0, []
-    rows = [[(0, [])] * (len(b[3]) + 1)]
-    for left in a[3]:
-        row = [(0, [])]
-        for k, right in enumerate(b[3]):
-            count, pairs = aligned(left, right, f"{path}/{left[0]}")
-            taken = (rows[-1][k][0] + count, [*rows[-1][k][1], *pairs]) if count else (0, [])
-            row.append(max(row[-1], rows[-1][k + 1], taken, key=lambda x: x[0]))
-        rows.append(row)
-    count, pairs = rows[-1][-1]
-    return count + 1, [(path, a, b), *pairs]
-
-
-def content_path(tree: list, weights: dict[str, float]) -> str:
-    """Path of the element that holds the varying text, by the weight of each slot's own text."""
+def tag_of(path: str) -> str:
+    return path.rpartition("/")[2].split(".")[0]
+
+
+def layout_of(paths: Iterable[str]) -> str:
+    """A checksum of the frames among a page's slots."""
+    return str(zlib.crc32("\n".join(sorted(p for p in paths if tag_of(p) in FRAMES)).encode()))
 
-    def total(node: list, path: str) -> float:
-        return weights.get(path, 0) + sum(total(n, f"{path}/{n[0]}") for n in node[3])
 
+def content_path(weights: dict[str, float]) -> str:
+    """Path of the element that holds the varying text, by the weight of each slot's own text."""
+    total, inside = Counter(), defaultdict(set)
+    for path, weight in weights.items():
+        total[path] += weight
+        while path:
+            parent = path.rpartition("/")[0]
+            inside[parent].add(path)
+            total[parent] += weight
+            path = parent
     path = ""
     while True:
-        parts = [(total(n, f"{path}/{n[0]}"), n) for n in tree[3]]
-        weight, best = max(parts, key=lambda x: x[0], default=(0, None))
-        tags = {n[0].split(".")[0] for _, n in parts}
-        whole = weights.get(path, 0) + sum(w for w, _ in parts)
-        if best is None or not weight or weight < 0.6 * whole or best[0].split(".")[0] not in HOLDERS or not HEADINGS.isdisjoint(tags):
+        best = max(sorted(inside[path]), key=total.__getitem__, default=None)
+        if best is None or not total[best] or total[best] < 0.6 * total[path] or tag_of(best) not in HOLDERS:
+            return path
+        if not HEADINGS.isdisjoint(map(tag_of, inside[path])):
             return path
-        tree, path = best, f"{path}/{best[0]}"
+        path = best
 
 
 def own_texts(tree: list, path: str = "") -> dict[str, tuple[int, int]]:
@@ -216,18 +214,19 @@ def own_texts(tree: list, path: str = "") -> dict[str, tuple[int, int]]:
     return found
 
 
-def extract(html: str | None, wrapper: dict | None) -> str:
+def extract(html: str | None, wrapper: dict) -> str:
     """Main text of a page by its host's wrapper, or by its own text where that does not fit."""
     root = parse(html)
-    tree = skeleton(root)
-    own = own_texts(tree)
-    found = _at(root, wrapper["content"]) if wrapper else []
-    dropped = frozenset(path for path, text in wrapper["template"].items() if path in own and own[path][0] == text) if wrapper else frozenset()
-    blocks = [t for e, inside in found for t in texts(e, inside, dropped, wrapper["content"])]
-    if sum(map(len, blocks)) < 0.5 * sum(len(t) for e, inside in found for t in texts(e, inside)) or not blocks:
-        found = found or _at(root, content_path(tree, {path: chars for path, (_, chars) in own.items()}))
-        blocks = [t for e, inside in found for t in texts(e, inside)]
-    return "\n".join(blocks)
+    own = own_texts(skeleton(root))
+    dropped = frozenset(path for path, text in wrapper["template"].items() if path in own and own[path][0] == text)
+    content = wrapper["content"].get(layout_of(own), wrapper["content"][""])
+    found = _at(root, content)
+    if not found:
+        content = content_path({path: 0 if path in dropped else chars for path, (_, chars) in own.items()})
+        found = _at(root, content)
+    whole = [t for e, inside in found for t in texts(e, inside)]
+    blocks = [t for e, inside in found for t in texts(e, inside, dropped, content)] if dropped else whole
+    return "\n".join(whole if sum(map(len, blocks)) < 0.5 * sum(map(len, whole)) else blocks)
 
 
 def _at(root: Element, path: str) -> list[tuple[Element, bool]]:
@@ -242,43 +241,55 @@ def _at(root: Element, path: str) -> list[tuple[Element, bool]]:
 
 
 def induce_wrappers(pages: DataFrame, constant: float = 0.9, least_pages: int = 5) -> DataFrame:
-    """(host, wrapper) of every host in `pages` (host, page_id, html), from all its pages.
+    """(host, wrapper) of every host in `pages` (host, html), from all its pages.
 
     A slot is template if its text is the same on a share of `constant` of at least
     `least_pages` pages that have it. The wrapper keeps that text's checksum, as only
     this text is left out of a page, not what differs or lies in blocks inside the slot.
+    Layouts of at least `least_pages` pages and a hundredth of the host's have a content
+    element of their own; other pages take the whole host's, if they have it.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = [json.dumps(skeleton(parse(html.as_py())), ensure_ascii=False) for html in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("draw"), pa.array(trees, pa.string())], names=["host", "draw", "tree"])
-
-    trees = pages.select("host", F.xxhash64("page_id").alias("draw"), "html").mapInArrow(outline, "host string, draw long, tree string")
-    trees = checkpointed(trees)
-    models = trees.where("tree is not null").groupBy("host").agg(F.min_by("tree", F.struct("draw", "tree")).alias("model"))
-
-    def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for host, model, tree in zip(frame["host"], frame["model"], frame["tree"]):
-                for path, a, b in aligned(json.loads(model), json.loads(tree))[1]:
-                    rows.append((host, path, 1, int(a[1] == b[1]), b[2]))
-            yield pd.DataFrame(rows, columns=["host", "path", "pages", "same", "chars"]).groupby(["host", "path"], as_index=False).sum()
-
-    votes = trees.join(models, "host").select("host", "model", "tree").mapInPandas(vote, "host string, path string, pages long, same long, chars long")
-    slots = votes.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "same", "chars")))
-    slots = slots.groupBy("host").agg(F.collect_list(F.struct("path", "pages", "same", "chars")).alias("slots")).join(models, "host")
+            count, chars = Counter(), Counter()
+            for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+                own = own_texts(skeleton(parse(html.as_py())))
+                layout = layout_of(own)
+                for path, (text, length) in own.items():
+                    count[host, layout, path, text] += 1
+                    chars[host, layout, path, text] += length
+            rows = [(*key, pages, chars[key]) for key, pages in count.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(votes_schema.names, row)) for row in rows], schema=votes_schema)
+
+    votes_schema = pa.schema([(c, pa.string()) for c in ("host", "layout", "path")] + [(c, pa.int64()) for c in ("text", "pages", "chars")])
+    votes = checkpointed(pages.select("host", "html").mapInArrow(outline, "host string, layout string, path string, text long, pages long, chars long"))
+
+    # every page has the root's slot, so its votes count the pages
+    sizes = votes.where("path = ''").groupBy("host", "layout").agg(F.sum("pages").alias("size"))
+    totals = sizes.groupBy("host").agg(F.sum("size").alias("total"))
+    frequent = sizes.join(totals, "host").where((F.col("size") >= least_pages) & (F.col("size") >= 0.01 * F.col("total")))
+    frequent = frequent.select("host", "layout", F.col("layout").alias("known"))
+
+    same = votes.groupBy("host", "path", "text").agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
+    same = same.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.max(F.struct("pages", "chars", "text")).alias("most"))
+    template = (F.col("pages") >= least_pages) & (F.col("most.pages") >= constant * F.col("pages")) & (F.col("most.chars") > 0)
+    same = same.select("host", "path", F.when(template, F.col("most.text")).alias("text"))
+    lengths = votes.groupBy("host", "layout", "path").agg(F.sum("chars").alias("chars")).join(frequent, ["host", "layout"], "left")
+    lengths = lengths.groupBy("host", "path", F.coalesce("known", F.lit("")).alias("layout")).agg(F.sum("chars").alias("chars"))
+    slots = lengths.join(same, ["host", "path"]).groupBy("host").agg(F.collect_list(F.struct("layout", "path", "text", "chars")).alias("slots"))
 
     def decide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             wrappers = []
-            for found, model in zip(frame["slots"], frame["model"]):
-                template = {s["path"] for s in found if s["chars"] and s["pages"] >= least_pages and s["same"] >= constant * s["pages"]}
-                weights = {s["path"]: s["chars"] for s in found if s["path"] not in template}
-                tree = json.loads(model)
-                same = {path: text for path, (text, _) in own_texts(tree).items() if path in template}
-                wrappers.append(json.dumps({"content": content_path(tree, weights), "template": same}))
+            for found in frame["slots"]:
+                template, weights = {}, defaultdict(Counter)
+                for s in found:
+                    if s["text"] is not None:
+                        template[s["path"]] = s["text"]
+                    for layout in {"", s["layout"]}:
+                        weights[layout][s["path"]] += 0 if s["text"] is not None else s["chars"]
+                wrappers.append(json.dumps({"content": {layout: content_path(w) for layout, w in weights.items()}, "template": template}))
             yield pd.DataFrame({"host": frame["host"], "wrapper": wrappers})
 
     return slots.mapInPandas(decide, "host string, wrapper string")
@@ -298,14 +309,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for html, wrapper in zip(batch.column("html"), batch.column("wrapper")):
-                wrapper = wrapper.as_py()
-                found.append(extract(html.as_py(), json.loads(wrapper) if wrapper else None))
+                found.append(extract(html.as_py(), json.loads(wrapper.as_py())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()), pa.array(list(map(len, found)), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"],
             )
 
-    joined = hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    joined = hosted.join(wrappers, "host").select("page_id", "url", "html", "wrapper")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
 

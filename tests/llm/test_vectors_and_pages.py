@@ -121,3 +121,12 @@ def test_labelled_blocks_keep_their_varying_text(spark):
     for k, text in enumerate(found):
         label = "Correction of page 7\n" if k == 7 else ""
         assert text == f"Title {k}\n{label}In short, {k} is {k * k}.\nA long body about {k}, told at length."
+
+
+def test_every_layout_of_a_host_is_judged(spark):
+    def made(k):
+        side, body = (("left", "text") if k % 2 else ("strip", "story"))
+        return f'<div class="{body}"><h1>Title {k}</h1><p>A body about {k}, told at length.</p><div class="{side}">Popular: the same</div></div>'
+
+    found = texts_of(spark, [None, ""] + [made(k) for k in range(2, 22)])
+    assert found == ["", ""] + [f"Title {k}\nA body about {k}, told at length." for k in range(2, 22)]
