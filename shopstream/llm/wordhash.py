@@ -28,7 +28,15 @@ def _byte_values() -> np.ndarray:
     return values
 
 
+def _cased_byte_values() -> np.ndarray:
+    """A random 64-bit value for each byte, and 0 for white space."""
+    values = np.random.default_rng(20260316).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    values[[0x20, *range(0x09, 0x0E)]] = 0
+    return values
+
+
 _VALUES = _byte_values()
+_CASED_VALUES = _cased_byte_values()
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -79,6 +87,22 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return span_hashes(values, starts, np.flatnonzero(last) + 1), np.searchsorted(starts, offsets)
 
 
+def exact_word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As `word_hashes`, but A-Z differ from a-z; also gives the first byte and the end of each word:
+    hashes, first bytes, ends, and the n + 1 offsets of each text's words."""
+    visible = np.zeros(len(raw) + 1, dtype=bool)
+    np.not_equal(_CASED_VALUES[raw], 0, out=visible[:-1])
+    first, end = visible.copy(), np.zeros(len(raw) + 1, dtype=bool)
+    first[1:] &= ~visible[:-1]
+    end[1:] = visible[:-1] & ~visible[1:]
+    edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(raw))]
+    first[edges] = visible[edges]
+    end[edges] = visible[edges - 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(end)
+    hashes = span_hashes(_CASED_VALUES[raw], starts, ends) if len(starts) else np.zeros(0, dtype=np.uint64)
+    return hashes, starts, ends, np.searchsorted(starts, offsets)
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span [start, end) of a block, from its bytes' values, which are used up."""
     powers, inverses = _powers_to(len(values))
