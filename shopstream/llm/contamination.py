@@ -83,18 +83,19 @@ def _shingle(words: str, at: Column, length: int = SHINGLE) -> Column:
     return F.xxhash64(*[F.get(words, at + k) for k in range(length)])
 
 
-def _bit_table(shingles: DataFrame) -> tuple[Column, int]:
-    """A table of bits as one array, with a bit set for each shingle, and its number of 64-bit words.
+def _listed(shingles: DataFrame) -> Column:
+    """Whether the column `shingle` may be one of `shingles`: false for nearly all others.
 
-    The array has at most MOST_BIT_WORDS entries, whatever the number of shingles.
+    The shingles set bits of a table of fixed size, which is sent out as one array of at
+    most MOST_BIT_WORDS entries, whatever their number.
     """
-    spark = shingles.sparkSession
-    size = 1 << max(4, (shingles.count() // 4).bit_length())
-    size = min(size, MOST_BIT_WORDS)
-    spread = F.pmod("shingle", F.lit(64 * size))
-    bits = shingles.groupBy(F.shiftright(spread, 6).alias("id")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(shingle, {64 * size}L) % 64 as int)))").alias("bits"))
-    dense = spark.range(size).join(bits, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
-    return dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda entry: entry["bits"]).alias("table")).scalar(), size
+    size = min(1 << max(4, (shingles.count() // 4).bit_length()), MOST_BIT_WORDS)
+    place = F.pmod("shingle", F.lit(64 * size))
+    rows = shingles.select(F.shiftright(place, 6).alias("id"), (place % 64).cast("int").alias("bit"))
+    bits = rows.groupBy("id").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    dense = shingles.sparkSession.range(size).join(bits, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    table = dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda entry: entry["bits"])).scalar()
+    return F.getbit(F.get(table, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1
 
 
 def _places(documents: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -102,10 +103,10 @@ def _places(documents: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
 
     wanted: words, shingle. Returns doc_id, document (what tells documents apart: their id
     and text), n_words, at, shingle, and the words from `window` - 1 before the place to
-    `window` - 1 after it, in `around`. The texts are read and split only here; the bit
-    table leaves few other places through.
+    `window` - 1 after it, in `around`. The texts are read and split only here; few
+    other places get through.
     """
-    table, size = _bit_table(wanted.select("shingle").distinct())
+    listed = _listed(wanted.select("shingle").distinct())
     shortest = wanted.agg(F.min(F.size("words"))).first()[0] or SHINGLE
     words = documents.select("doc_id", "text", F.coalesce(words_of(F.col("text")), F.expr("cast(array() as array<string>)")).alias("words"))
     places = words.select("doc_id", "text", "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
@@ -113,8 +114,7 @@ def _places(documents: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     hashed = [_shingle("words", F.col("at"), length) for length in range(min(shortest, SHINGLE), SHINGLE + 1)]
     each = F.when(F.col("at") == -1, F.array(F.lit(0).cast("long"))).otherwise(F.array(*hashed))
     places = places.withColumn("shingle", hashed[0] if len(hashed) == 1 else F.explode(each))
-    bit = F.pmod("shingle", F.lit(64 * size))
-    places = places.where((F.col("at") == -1) | (F.getbit(F.get(table, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1))
+    places = places.where((F.col("at") == -1) | listed)
     document = F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.col("doc_id").isNull().alias("no_id"), F.xxhash64("text").alias("text"))
     around = F.when(F.col("at") >= 0, F.expr(f"slice(words, greatest(at - {window - 1}, 0) + 1, least(at, {window - 1}) + {window})"))
     return written(places.select("doc_id", document.alias("document"), F.size("words").alias("n_words"), "at", "shingle", around.alias("around")), "places")
@@ -127,7 +127,7 @@ def _occurrences(places: DataFrame, prefixes: DataFrame, most: int) -> DataFrame
     most: words of the longest window.
     """
     start, length = F.col("at") - F.col("offset"), F.size("words")
-    candidates = places.join(prefixes, "shingle").where((start >= 0) & (start + length <= F.col("n_words")))
+    candidates = places.where(_listed(prefixes.select("shingle").distinct())).join(prefixes, "shingle").where((start >= 0) & (start + length <= F.col("n_words")))
     inside = F.slice("around", F.least("at", F.lit(most - 1)) - F.col("offset") + 1, length)
     return candidates.where(inside == F.col("words")).select("document", start.alias("start"), length.alias("length"), "words")
 
