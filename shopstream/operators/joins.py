@@ -101,7 +101,7 @@ def latest_record_as_of(
     return carried.filter(F.col("_kind") == 1).select("_fact.*", F.col("_rec_so_far").alias("rec"))
 
 
-def join_small(facts: DataFrame, table: DataFrame, key: str, max_rows: int = 2_000_000,
+def join_small(facts: DataFrame, table: DataFrame, key: str | list[str], max_rows: int = 2_000_000,
                how: str = "left") -> DataFrame:
     """Join ``facts`` to a lookup ``table`` on ``key``, broadcasting the table
     only when a count proves it has at most ``max_rows`` rows; larger tables

@@ -74,6 +74,24 @@ def hour_bucket(ts: str = "record_ts") -> Column:
     return F.date_trunc("hour", F.col(ts))
 
 
+def sized_buckets(df: DataFrame, keys: list[str], most_rows: int, ts: str = "record_ts") -> DataFrame:
+    """``df`` plus ``_slot``, a time bucket of each key that holds about ``most_rows`` rows at most.
+
+    A bucket is an hour; a key's hour with more rows is cut after minutes, where their
+    running count passes a multiple of ``most_rows``. So a key with a third of all rows
+    still spreads over many tasks; only a single minute stays whole. The slots of full
+    hours are few, and joined. Slots never decrease with time.
+    """
+    hour, minute = F.date_trunc("hour", ts), F.date_trunc("minute", ts)
+    full = df.groupBy(*keys, hour.alias("_hour")).count().where(F.col("count") > most_rows).select(*keys, "_hour")
+    minutes = df.groupBy(*keys, hour.alias("_hour"), minute.alias("_minute")).count().join(full, [*keys, "_hour"], "left_semi")
+    so_far = F.sum("count").over(Window.partitionBy(*keys, "_hour").orderBy("_minute"))
+    cut = minutes.select(*keys, "_minute", F.floor((so_far - F.col("count")) / most_rows).alias("_part"))
+    rows = df.withColumn("_minute", minute).join(cut, [*keys, "_minute"], "left")
+    slot = F.struct(hour.alias("hour"), F.coalesce("_part", F.lit(0)).alias("part"))
+    return rows.select(*df.columns, slot.alias("_slot"))
+
+
 def carry_forward(
     df: DataFrame,
     keys: list[str],

@@ -1,6 +1,6 @@
 """Every query of the package by name, for the command line."""
 
-from shopstream.plans import feedback, jobs, orders, promotions, ratings, sales, votes
+from shopstream.plans import feedback, jobs, orders, promotions, ratings, sales, stock, votes
 
 QUERIES = {
     # orders
@@ -24,6 +24,8 @@ QUERIES = {
     "separated_masked_orders": sales.separated_masked_orders,
     "daily_sales": sales.daily_sales,
     "payment_reconciliation": sales.payment_reconciliation,
+    "stock_levels": stock.stock_levels,
+    "daily_offer_uptake": stock.daily_offer_uptake,
     # promotions
     "upper_raw_promotions": promotions.upper_raw_promotions,
     "upper_json_promotions": promotions.upper_json_promotions,

@@ -17,7 +17,7 @@ from shopstream.sources import read_landed, unique_records
 _ARRIVAL = ["record_ts", "record_partition", "record_offset"]
 
 
-def _latest_orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+def latest_orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The last record of each non-null order number, with ``columns``."""
     orders = read_landed(spark, folder, "order_log").filter(F.col("orderNumber").isNotNull())
     last = orders.groupBy("orderNumber").agg(F.max_by(F.struct(*columns), F.struct(*_ARRIVAL)).alias("_last"))
@@ -30,7 +30,7 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["orderDateTime", "orderLocation", "price", "quantity"]
     unnumbered = read_landed(spark, folder, "order_log").filter(F.col("orderNumber").isNull())
     unnumbered = unique_records(unnumbered.select("record_partition", "record_offset", *columns)).select(*columns)
-    counted = _latest_orders(spark, folder, *columns).select(*columns).unionByName(unnumbered)
+    counted = latest_orders(spark, folder, *columns).select(*columns).unionByName(unnumbered)
     return counted.groupBy(F.to_date("orderDateTime").alias("day"), "orderLocation").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("quantity").alias("units"),
@@ -41,7 +41,7 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What each order number owes and was paid, and whether that is settled.
     Payments that name no order number are set aside."""
-    due = _latest_orders(spark, folder, "price", "quantity").select(
+    due = latest_orders(spark, folder, "price", "quantity").select(
         "orderNumber", (F.col("price").cast("long") * F.col("quantity")).alias("due")
     )
     payments = read_landed(spark, folder, "payment_log").filter(F.col("orderNumber").isNotNull())

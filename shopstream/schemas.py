@@ -75,6 +75,24 @@ PAYMENT_LOG = _with_envelope(
     StructField("paymentDateTime", TimestampNTZType()),
     StructField("amount", LongType()),
 )
+INVENTORY_LOG = _with_envelope(
+    StructField("itemName", StringType()),
+    StructField("quantity", IntegerType()),
+    StructField("movementDateTime", TimestampNTZType()),
+)
+COLOR_VOTE_LOG = _with_envelope(StructField("username", StringType()), StructField("color", StringType()))
+LAYOUT_VOTE_LOG = _with_envelope(StructField("username", StringType()), StructField("layout", StringType()))
+MEMBER_LOG = _with_envelope(
+    StructField("program", StringType()),
+    StructField("username", StringType()),
+    StructField("level", StringType()),
+)
+PURCHASE_LOG = _with_envelope(
+    StructField("program", StringType()),
+    StructField("username", StringType()),
+    StructField("purchaseNumber", StringType()),
+    StructField("amount", LongType()),
+)
 
 LANDED = {
     "order_log": ORDER_LOG,
@@ -83,4 +101,9 @@ LANDED = {
     "order_wire": ORDER_WIRE,
     "promotion_wire": PROMOTION_WIRE,
     "payment_log": PAYMENT_LOG,
+    "inventory_log": INVENTORY_LOG,
+    "color_vote_log": COLOR_VOTE_LOG,
+    "layout_vote_log": LAYOUT_VOTE_LOG,
+    "member_log": MEMBER_LOG,
+    "purchase_log": PURCHASE_LOG,
 }

@@ -53,6 +53,7 @@ _JSON_OPTIONS = {
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_TOKEN = r'"(?:[^"\\]|\\.)*"|[{}\[\]:,]|[^\s"{}\[\]:,]+'
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -74,9 +75,26 @@ def _one_object(value: Column) -> Column:
 
 
 def _source_number(value: Column, name: str) -> Column:
-    """The number of a field as it is written in the text; of a repeated field, the last."""
-    found = F.regexp_extract(value, rf'(?s)^.*"{name}"[ \t\n\r]*:[ \t\n\r]*({_NUMBER})[ \t\n\r]*[,}}]', 1)
-    return F.when(found != "", found)
+    """The number of a field of the object as it is written in the text; of a repeated field,
+    the last. Fields of nested objects are passed over, however deep they lie."""
+    tokens = F.regexp_extract_all(value, F.lit(_TOKEN), F.lit(0))
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit("").alias("before"), F.lit("").alias("field"), F.lit(None).cast("string").alias("found")
+    )
+
+    def step(state: Column, token: Column) -> Column:
+        outer = state["depth"] == 1
+        opened = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        here = outer & (state["before"] == ":") & (state["field"] == f'"{name}"')
+        return F.struct(
+            (state["depth"] + opened).alias("depth"),
+            token.alias("before"),
+            F.when(outer & (token == ":"), state["before"]).otherwise(state["field"]).alias("field"),
+            F.when(here, token).otherwise(state["found"]).alias("found"),
+        )
+
+    found = F.aggregate(tokens, start, step, lambda state: state["found"])
+    return F.when(found.rlike(f"^{_NUMBER}$"), found)
 
 
 def _kind(v: Column) -> Column:

@@ -8,7 +8,10 @@ import os
 
 import duckdb
 
-LANDED_TABLES = ["order_log", "order_wire", "feedback_log", "vote_log", "promotion_wire", "payment_log"]
+LANDED_TABLES = [
+    "order_log", "order_wire", "feedback_log", "vote_log", "promotion_wire", "payment_log", "inventory_log",
+    "color_vote_log", "layout_vote_log", "member_log", "purchase_log", "offer_rule",
+]
 
 
 def norm(value):

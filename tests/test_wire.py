@@ -118,3 +118,19 @@ def test_time_followed_by_a_line_feed_fails(spark):
 
     value = '{"price":1,"quantity":1,"orderDateTime":"2026-03-10 09:00:00\\n"}'
     assert decode_orders(spark.createDataFrame([(value,)], "value string")).first().decoded is False
+
+
+def test_numbers_of_nested_fields_are_not_taken(spark):
+    """Numbers in text fields keep their JSON text; unknown fields inside and around change nothing."""
+    cases = {
+        '{"itemName": 3.10, "x": {"itemName": 7}, "price":1}': "3.10",
+        '{"x": [{"itemName": 7}, {"y": {"itemName": [8]}}], "itemName" : 1e3}': "1e3",
+        '{"itemName": 1, "itemName": 4.50, "x": "\\"itemName\\": 9"}': "4.50",
+        '{"x": "}", "itemName": -0.0}': "-0.0",
+        '{"itemName": "7", "x": {"itemName": 8}}': "7",
+        '{"x": {"itemName": 8}}': None,
+    }
+    df = spark.createDataFrame([(c,) for c in cases], "value string")
+    assert {r["value"]: r["itemName"] for r in decode_orders(df).collect()} == cases
+    promotion = spark.createDataFrame([('{"promotionCode": 2.50, "x": {"promotionCode": 1}}',)], "value string")
+    assert decode_promotions(promotion).first()["promotionCode"] == "2.50"
