@@ -77,6 +77,8 @@ QUERIES = {
     "promotion_json_job": jobs.promotion_json_job,
     "promotion_typed_job": jobs.promotion_typed_job,
     "promotion_strict_job": jobs.promotion_strict_job,
+    "promotion_fail_job": jobs.promotion_fail_job,
+    "web_vote_tally_job": jobs.web_vote_tally_job,
     "feedback_good_words_job": jobs.feedback_good_words_job,
     "feedback_good_words_by_location_job": jobs.feedback_good_words_by_location_job,
     "feedback_sentiment_words_job": jobs.feedback_sentiment_words_job,

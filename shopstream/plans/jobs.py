@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.orders import FANOUT_COLUMNS, FANOUT_TYPES, as_fanout_rows
+from shopstream.schemas import ORDER_FIELDS
 from shopstream.sources.landed import table_path
-from shopstream.streaming import jobs
-from shopstream.streaming.runner import decode_count_updates, last_per_key, read_output, run_to_end
+from shopstream.streaming import jobs, strict_promotions, web_votes
+from shopstream.streaming.runner import decode_count_updates, last_per_key, output_path, read_folder, read_output, run_to_end
 from shopstream.streaming.workspace import new_run_dir
 
 FANOUT_OUTPUTS = {
@@ -51,7 +52,6 @@ OUTPUT_SCHEMAS = {
     "sentiment_words": "record_partition INT, record_offset BIGINT, location STRING, sentiment STRING, word STRING",
     "rating": f"{_ENVELOPE}, location STRING, averageRating DOUBLE",
     "histogram": f"{_ENVELOPE}, location STRING, averageRating DOUBLE, ratingMap MAP<INT,BIGINT>",
-    "snapshot": "customerId STRING, itemName STRING, record_partition INT, record_offset BIGINT",
 }
 
 
@@ -233,7 +233,7 @@ def feedback_sentiment_word_counts_job(spark: SparkSession, folder: str) -> Data
 
 def record_results(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
     """The published result of each record of a running-rating job."""
-    out = read_output(spark, jobs.sink_dir(run_dir), name)
+    out = read_folder(spark, output_path(jobs.sink_dir(run_dir), name))
     return spark.createDataFrame([], OUTPUT_SCHEMAS[name]) if out is None else out.drop("day")
 
 
@@ -272,13 +272,8 @@ def vote_tally_gated_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_result(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The newest version of the merged customer -> item table."""
-    versions = read_output(spark, jobs.sink_dir(run_dir), "snapshot")
-    if versions is None:
-        return spark.createDataFrame([], OUTPUT_SCHEMAS["snapshot"])
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    current = versions.filter((F.col("batch_id") == F.lit(newest)) & F.col("itemName").isNotNull())
-    return current.drop("batch_id")
+    """Current votes in the merged customer -> item table."""
+    return jobs.current_votes_table(jobs.stage_path(run_dir, "snapshot")).current(spark).filter(F.col("itemName").isNotNull())
 
 
 def vote_snapshot_merge_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,6 +283,40 @@ def vote_snapshot_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_result(spark, run_dir)
 
 
+def web_vote_tally_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users currently favour each combination of web site color and layout."""
+    run_dir = new_run_dir(spark, "web_votes")
+    sources = {"color": table_path(folder, "color_vote_log"), "layout": table_path(folder, "layout_vote_log")}
+    run_job(web_votes.start_web_vote_tally(spark, sources, run_dir))
+    return web_vote_result(spark, run_dir)
+
+
+def web_vote_result(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The last published count of each combination that any user still holds."""
+    updates = read_output(spark, jobs.sink_dir(run_dir), "tally")
+    if updates is None:
+        return spark.createDataFrame([], "color STRING, layout STRING, votes BIGINT")
+    return last_per_key(updates, ["color", "layout"]).filter("votes > 0")
+
+
+def promotion_fail_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the promotion job that stops at malformed input stopped in each partition."""
+    run_dir = new_run_dir(spark, "promotion_fail")
+    try:
+        strict_promotions.run_strict_promotions(spark, table_path(folder, "promotion_wire"), run_dir)
+    except strict_promotions.MalformedInput:
+        pass  # the report names the bad records
+    return strict_promotions.stop_report(spark, run_dir)
+
+
+def ingest_result(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Both outputs of the ingest job: 'typed' orders, and messages in 'quarantine' as they came."""
+    typed = published(spark, run_dir, "orders", OUTPUT_SCHEMAS["orders"]).withColumn("value", F.lit(None).cast("string"))
+    quarantine = published(spark, run_dir, "quarantine", f"{_ENVELOPE}, record_ts TIMESTAMP, value STRING")
+    both = typed.withColumn("output", F.lit("typed")).unionByName(quarantine.withColumn("output", F.lit("quarantine")), allowMissingColumns=True)
+    return both.select("output", "record_partition", "record_offset", "record_key", "record_ts", *ORDER_FIELDS, "value")
+
+
 # --- the published results in SQL, where they equal a batch query ------------
 
 def _fanout_sql(parts: dict[str, str]) -> str:
@@ -390,3 +419,11 @@ FEEDBACK_STAGED_COUNTS_JOB_SQL = _feedback_sql({}, {"good_count": "good", "bad_c
 FEEDBACK_SENTIMENT_WORD_COUNTS_JOB_SQL = _feedback_sql(
     {}, {"good_count": "good", "bad_count": "bad"}, {"good_word": "good", "bad_word": "bad"}
 )
+
+WEB_VOTE_TALLY_JOB_SQL = """
+WITH last_color AS (SELECT username, arg_max({'v': color}, record_offset).v AS color FROM color_vote_log
+                    WHERE username IS NOT NULL GROUP BY username),
+last_layout AS (SELECT username, arg_max({'v': layout}, record_offset).v AS layout FROM layout_vote_log
+                WHERE username IS NOT NULL GROUP BY username)
+SELECT color, layout, count(*) AS votes FROM last_color FULL JOIN last_layout USING (username)
+WHERE color IS NOT NULL OR layout IS NOT NULL GROUP BY ALL"""

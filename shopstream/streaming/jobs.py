@@ -15,6 +15,7 @@ Starting a job again with the same ``run_dir`` resumes from its checkpoints.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,22 +30,23 @@ from shopstream.operators import votes as vote_ops
 from shopstream.operators.running import hour_bucket, running_totals
 from shopstream.schemas import ORDER_FIELDS
 from shopstream.sources import decode_orders, stream_landed, unique_records
-from shopstream.streaming.runner import batch_path, output_path, publish_batches, refuse_same_path, stage_files
+from shopstream.streaming.keyed_table import KeyedTable
+from shopstream.streaming.runner import batch_path, commit_batch, kept_frames, output_path, publish_batches, refuse_same_path, stage_files
 
 
 def sink_dir(run_dir: str) -> str:
     return os.path.join(run_dir, "out")
 
 
-def _checkpoint(run_dir: str, query: str) -> str:
+def checkpoint_path(run_dir: str, query: str) -> str:
     return os.path.join(run_dir, "checkpoints", query)
 
 
-def _stage(run_dir: str, name: str) -> str:
+def stage_path(run_dir: str, name: str) -> str:
     return os.path.join(run_dir, "stage", name)
 
 
-def _landed(spark: SparkSession, source: str | DataFrame, table: str, max_files: int | None) -> DataFrame:
+def landed_stream(spark: SparkSession, source: str | DataFrame, table: str, max_files: int | None) -> DataFrame:
     """The topic as a stream: landed files at a path, or a stream already in the table's
     columns, such as one from ``sources.kafka``."""
     return source if isinstance(source, DataFrame) else stream_landed(spark, source, table, max_files)
@@ -52,13 +54,13 @@ def _landed(spark: SparkSession, source: str | DataFrame, table: str, max_files:
 
 def _records(spark: SparkSession, source: str | DataFrame, table: str, max_files: int | None) -> DataFrame:
     """The topic as a stream, one row per landed record."""
-    return unique_records(_landed(spark, source, table, max_files))
+    return unique_records(landed_stream(spark, source, table, max_files))
 
 
 def _publish(stream: DataFrame, outputs, run_dir: str, query: str, available_now: bool,
              output_mode: str = "append", combine=None) -> StreamingQuery:
     return publish_batches(
-        stream, outputs, sink_dir(run_dir), _checkpoint(run_dir, query), query,
+        stream, outputs, sink_dir(run_dir), checkpoint_path(run_dir, query), query,
         output_mode=output_mode, available_now=available_now, combine=combine,
     )
 
@@ -166,7 +168,7 @@ def start_promotion(spark, source, run_dir, mode, max_files=None, available_now=
 # the ids of records (or record words) that matter.
 
 def _feedback(spark, source, max_files) -> DataFrame:
-    return _landed(spark, source, "feedback_log", max_files)
+    return landed_stream(spark, source, "feedback_log", max_files)
 
 
 def _sentiment_word_rows(spark, source, max_files) -> DataFrame:
@@ -226,9 +228,9 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 
     The queries run one after the other when ``available_now``.
     """
-    staging = _stage(run_dir, "feedback_words")
+    staging = stage_path(run_dir, "feedback_words")
     stager = stage_files(_sentiment_word_rows(spark, source, max_files), staging,
-                         _checkpoint(run_dir, "stage_words"), "stage_words", available_now)
+                         checkpoint_path(run_dir, "stage_words"), "stage_words", available_now)
     if available_now:
         stager.awaitTermination()
     staged = spark.readStream.schema(
@@ -286,7 +288,7 @@ def _utc_day(ts: str = "record_ts"):
 
 def _rating_records(spark, source, max_files) -> DataFrame:
     """Located feedback records without their text, one per landed record."""
-    located = _landed(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
+    located = landed_stream(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
     return unique_records(located.select(*_RATING_COLS))
 
 
@@ -304,8 +306,8 @@ def _rating_days(batch: DataFrame, run_dir: str, batch_id: int) -> tuple[DataFra
     rating of the days before (None without any)."""
     session = batch.sparkSession
     rows = batch.select(*_RATING_COLS)
-    history = _read_versions(session, _stage(run_dir, "rating_history"), _RATING_HISTORY, batch_id)
-    daily = _read_versions(session, _stage(run_dir, "rating_daily"), _RATING_DAILY, batch_id)
+    history = _read_versions(session, stage_path(run_dir, "rating_history"), _RATING_HISTORY, batch_id)
+    daily = _read_versions(session, stage_path(run_dir, "rating_daily"), _RATING_DAILY, batch_id)
     first_day = rows.agg(F.min(_utc_day())).first()[0]
     if history is None or daily is None or first_day is None:
         return rows, None
@@ -325,10 +327,10 @@ def _record_rating_history(batch: DataFrame, run_dir: str, batch_id: int) -> Non
     """Append the batch to the day-partitioned history and its per-day counts."""
     rows = batch.select(*_RATING_COLS).withColumn("day", _utc_day())
     rows.write.mode("overwrite").partitionBy("day").parquet(
-        os.path.join(_stage(run_dir, "rating_history"), f"batch_id={batch_id}")
+        os.path.join(stage_path(run_dir, "rating_history"), f"batch_id={batch_id}")
     )
     rows.groupBy("location", "day", "rating").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-        os.path.join(_stage(run_dir, "rating_daily"), f"batch_id={batch_id}")
+        os.path.join(stage_path(run_dir, "rating_daily"), f"batch_id={batch_id}")
     )
 
 
@@ -368,7 +370,7 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
         finally:
             batch.unpersist()
 
-    return [_foreach(_rating_records(spark, source, max_files), step, run_dir, "rating_average", available_now)]
+    return [start_batches(_rating_records(spark, source, max_files), step, run_dir, "rating_average", available_now)]
 
 
 def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None, available_now=True):
@@ -398,13 +400,13 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
         finally:
             batch.unpersist()
 
-    return [_foreach(_rating_records(spark, source, max_files), step, run_dir, "rating_histogram", available_now)]
+    return [start_batches(_rating_records(spark, source, max_files), step, run_dir, "rating_histogram", available_now)]
 
 
-def _foreach(stream: DataFrame, step, run_dir: str, query: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, step, run_dir: str, query: str, available_now: bool) -> StreamingQuery:
     writer = (
         stream.writeStream.queryName(query)
-        .option("checkpointLocation", _checkpoint(run_dir, query))
+        .option("checkpointLocation", checkpoint_path(run_dir, query))
         .foreachBatch(step)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
@@ -416,10 +418,15 @@ def _foreach(stream: DataFrame, step, run_dir: str, query: str, available_now: b
 _CURRENT_VOTES = "customerId STRING, itemName STRING, record_partition INT, record_offset BIGINT"
 
 
+def current_votes_table(path: str) -> KeyedTable:
+    """The durable table of each customer's current vote; null after a withdrawal."""
+    return KeyedTable(path, _CURRENT_VOTES, ("customerId",))
+
+
 def _vote_records(spark, source, max_files, gated):
     """Considered votes of the topic. Repeated landed copies need no state:
     the latest vote per customer and the set of named items ignore them."""
-    records = _landed(spark, source, "vote_log", max_files)
+    records = landed_stream(spark, source, "vote_log", max_files)
     if gated:
         records = vote_ops.time_gate(records)
     return vote_ops.considered(records).select(
@@ -427,38 +434,30 @@ def _vote_records(spark, source, max_files, gated):
     )
 
 
-def merge_current_votes(batch: DataFrame, batch_id: int, table: str) -> tuple[DataFrame | None, DataFrame]:
-    """Write version ``batch_id`` of the durable customer -> item table;
-    return the previous version (None for the first) and the new one.
+def merge_current_votes(batch: DataFrame, batch_id: int, table: KeyedTable, keep) -> tuple[DataFrame, DataFrame]:
+    """Merge the last record of each of the batch's customers into the table of current
+    votes; return those customers' rows before and after it. ``keep`` persists frames.
 
-    The new version is the previous one merged with the batch's last record
-    per customer: a newer record replaces the row, a withdrawal leaves it with a
-    null item, and an older record (a replay) never overwrites a newer one. Rewriting a
-    version on replay makes the merge idempotent.
+    A newer record replaces the row, a withdrawal leaves it with a null item, and an older
+    record (a replay) never overwrites a newer one. Rows of other customers are not written.
     """
-    session = batch.sparkSession
-    incoming = vote_ops.latest_votes(batch)
-    previous = _previous_table(session, table, batch_id, _CURRENT_VOTES)
-    if previous is not None:
-        incoming = vote_ops.latest_votes(previous.unionByName(incoming))
-    path = os.path.join(table, f"batch_id={batch_id}")
-    incoming.write.mode("overwrite").parquet(path)
-    return previous, session.read.schema(_CURRENT_VOTES).parquet(path)
+    incoming = keep(vote_ops.latest_votes(batch))
+    before = keep(table.before(batch.sparkSession, batch_id, incoming))
+    after = keep(vote_ops.latest_votes(before.unionByName(incoming)))
+    table.put(after, batch_id)
+    return before, after
 
 
-def batch_retractions(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+def batch_retractions(batch: DataFrame, previous: DataFrame) -> DataFrame:
     """Signed item deltas of a micro-batch of votes.
 
-    Each customer of the batch is seeded with its current vote from the
-    previous table version, so a vote in this batch retracts one cast in an
+    Each customer of the batch is seeded with its vote before it (``previous``), so a vote in this batch retracts one cast in an
     earlier batch; records not newer than the seed (replays) are skipped and
     the seed rows themselves yield nothing.
     """
     rows = unique_records(
         batch.select("customerId", "itemName", "record_partition", "record_offset", "record_ts")
     )
-    if previous is None:
-        return vote_ops.retractions(rows)
     seeds = previous.join(rows.select("customerId").distinct(), on="customerId", how="left_semi")
     newer = rows.join(
         seeds.select("customerId", F.struct("record_offset", "record_partition").alias("_seed")),
@@ -476,86 +475,47 @@ def batch_retractions(batch: DataFrame, previous: DataFrame | None) -> DataFrame
     )
 
 
-def _previous_table(session: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The newest version of a versioned table written by an earlier batch."""
-    if batch_id == 0:
-        return None
-    try:
-        return session.read.schema(schema).parquet(os.path.join(table, f"batch_id={batch_id - 1}"))
-    except Exception as error:  # no batch wrote the previous id; fall back to the newest earlier one
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-    try:
-        versions = session.read.parquet(table).filter(F.col("batch_id") < batch_id)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
-
-
 def start_vote_tally(spark, source, run_dir, gated=False, max_files=None, available_now=True):
     """Keep each customer's current vote in a durable table and publish, per
     micro-batch, the count of every item it names or takes votes from ('tally'), as
     8-byte big-endian values keyed by item, and the signed per-record deltas
     behind those counts ('deltas').
 
-    Each micro-batch merges into the customer table (see
-    ``merge_current_votes``) and recounts only those items, so the
-    last published count of an item is its tally, 0 once every vote left it.
+    Each micro-batch merges into the customer table (see ``merge_current_votes``) and adds
+    what that changes to the counts of those items, so the last published count of an item
+    is its tally, 0 once every vote left it. Neither table is read or written as a whole.
     ``gated`` keeps only votes cast in the sale hour, before anything else;
-    its ``run_dir`` (and so its table) must differ from the ungated job's.
+    its ``run_dir`` (and so its tables) must differ from the ungated job's.
     """
-    table = _stage(run_dir, "current_votes")
+    votes = current_votes_table(stage_path(run_dir, "current_votes"))
+    counts = KeyedTable(stage_path(run_dir, "item_counts"), "itemName STRING, votes BIGINT", ("itemName",))
     out = sink_dir(run_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            previous, current = merge_current_votes(batch, batch_id, table)
-            named = batch.select("itemName")
-            if previous is not None:
-                # items that the batch's customers may have left lose votes too
-                left = previous.join(batch.select("customerId").distinct(), on="customerId", how="left_semi")
-                named = named.unionByName(left.select("itemName"))
-            named = named.filter(F.col("itemName").isNotNull()).distinct()
-            counts = current.join(named, on="itemName", how="left_semi").groupBy("itemName").agg(
-                F.count(F.lit(1)).alias("votes")
-            )
-            tally = named.join(counts, on="itemName", how="left").select(
-                "itemName", F.coalesce(F.col("votes"), F.lit(0)).cast("long").alias("votes")
-            )
-            count_updates(tally, "itemName", "votes").write.mode("overwrite").parquet(
-                batch_path(out, "tally", batch_id)
-            )
-            batch_retractions(batch, previous).select(
+        session = batch.sparkSession
+        with kept_frames() as keep:
+            batch = keep(batch)
+            before, after = merge_current_votes(batch, batch_id, votes, keep)
+            signed = [(before, -1), (after, 1), (batch, 0)]
+            changes = reduce(DataFrame.unionByName, [df.select("itemName", F.lit(sign).alias("votes")) for df, sign in signed])
+            changes = keep(changes.filter(F.col("itemName").isNotNull()).groupBy("itemName").agg(F.sum("votes").alias("votes")))
+            tally = counts.before(session, batch_id, changes).unionByName(changes).groupBy("itemName").agg(F.sum("votes").alias("votes"))
+            counts.put(keep(tally), batch_id)
+            count_updates(tally, "itemName", "votes").write.mode("overwrite").parquet(batch_path(out, "tally", batch_id))
+            batch_retractions(batch, before).select(
                 "record_partition", "record_offset", "customerId", "itemName", "delta"
             ).write.mode("overwrite").parquet(batch_path(out, "deltas", batch_id))
-        finally:
-            batch.unpersist()
+            commit_batch(session, out, "vote_tally", batch_id, ["tally", "deltas"])
 
-    query = (
-        _vote_records(spark, source, max_files, gated)
-        .writeStream.queryName("vote_tally")
-        .option("checkpointLocation", _checkpoint(run_dir, "vote_tally"))
-        .foreachBatch(step)
-    )
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="3 seconds")
-    return [query.start()]
+    return [start_batches(_vote_records(spark, source, max_files, gated), step, run_dir, "vote_tally", available_now)]
 
 
 def start_vote_snapshot_merge(spark, source, run_dir, max_files=None, available_now=True):
-    """Upsert each micro-batch into the durable customer -> item table,
-    published as ``out/output=snapshot/batch_id=N`` (see ``merge_current_votes``)."""
-    table = output_path(sink_dir(run_dir), "snapshot")
-    query = (
-        _vote_records(spark, source, max_files, gated=False)
-        .writeStream.queryName("vote_snapshot")
-        .option("checkpointLocation", _checkpoint(run_dir, "vote_snapshot"))
-        .foreachBatch(lambda batch, batch_id: merge_current_votes(batch, batch_id, table))
-    )
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="3 seconds")
-    return [query.start()]
+    """Upsert each micro-batch into the durable customer -> item table ``stage/snapshot``."""
+    table = current_votes_table(stage_path(run_dir, "snapshot"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with kept_frames() as keep:
+            merge_current_votes(keep(batch), batch_id, table, keep)
+
+    return [start_batches(_vote_records(spark, source, max_files, gated=False), step, run_dir, "vote_snapshot", available_now)]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,45 @@ def batch_path(sink_dir: str, name: str, batch_id: int) -> str:
     return os.path.join(output_path(sink_dir, name), f"batch_id={batch_id}")
 
 
+@contextmanager
+def kept_frames() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that persists frames until the block ends, for those a micro-batch uses more than once."""
+    frames: list[DataFrame] = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        frames.append(frame.persist())
+        return frames[-1]
+
+    try:
+        yield keep
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
+def _commits_path(sink_dir: str) -> str:
+    return f"{sink_dir}-commits"
+
+
+def commit_batch(spark: SparkSession, sink_dir: str, query: str, batch_id: int, outputs: list[str]) -> None:
+    """Record that all outputs of a batch are written. Readers take only recorded batches,
+    so a stop between two outputs never shows one without the other."""
+    names = F.explode(F.array(*[F.lit(name) for name in outputs]))
+    path = os.path.join(_commits_path(sink_dir), f"query={query}", f"batch_id={batch_id}")
+    spark.range(0, 1, 1, 1).select(names.alias("output")).write.mode("overwrite").parquet(path)
+
+
+def committed_batches(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """(output, query, batch_id) of every batch whose outputs are all written."""
+    schema = "output STRING, query STRING, batch_id BIGINT"
+    try:
+        return spark.read.schema(schema).parquet(_commits_path(sink_dir))
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def publish_batches(
     stream: DataFrame,
     outputs: Outputs,
@@ -37,7 +77,7 @@ def publish_batches(
     ``outputs`` maps a micro-batch to named frames; each lands in
     ``<sink_dir>/output=<name>/batch_id=<id>``, replaced on replay, which makes
     a replayed batch idempotent. The micro-batch is persisted once for all
-    outputs. With ``combine`` (which must give every output the same columns,
+    outputs, and committed once all are written (see ``commit_batch``). With ``combine`` (which must give every output the same columns,
     including ``output``) all outputs go out in one write partitioned by
     output and batch, with dynamic partition overwrite.
     """
@@ -48,6 +88,7 @@ def publish_batches(
             if combine is None:
                 for out, frame in frames.items():
                     frame.write.mode("overwrite").parquet(batch_path(sink_dir, out, batch_id))
+                commit_batch(batch.sparkSession, sink_dir, name, batch_id, list(frames))
                 return
             shaped = [combine(out, frame) for out, frame in frames.items()]
             union = shaped[0]
@@ -60,6 +101,7 @@ def publish_batches(
                 .partitionBy("output", "batch_id")
                 .parquet(sink_dir)
             )
+            commit_batch(batch.sparkSession, sink_dir, name, batch_id, list(frames))
         finally:
             batch.unpersist()
 
@@ -97,9 +139,17 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def read_output(spark: SparkSession, sink_dir: str, name: str) -> DataFrame | None:
-    """Everything published to one output, with the ``batch_id`` it came in;
-    None when the output never received a batch."""
-    path = output_path(sink_dir, name)
+    """Everything that committed batches published to one output, with the ``batch_id`` it
+    came in; None when the output never received a batch."""
+    rows = read_folder(spark, output_path(sink_dir, name))
+    if rows is None:
+        return None
+    batches = committed_batches(spark, sink_dir).filter(F.col("output") == name).select("batch_id").distinct()
+    return rows.join(batches, "batch_id", "left_semi").select(*rows.columns)
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame | None:
+    """A folder of Parquet files; None when nothing was written there."""
     try:
         return spark.read.parquet(path)
     except Exception as error:
