@@ -20,8 +20,9 @@ from shopstream.llm.wordhash import span_hashes
 
 VOCABULARY = "byte_bpe_50k.json"
 
-#: Most words whose ids a Python worker remembers.
-REMEMBERED = 200_000
+#: Words whose ids a Python worker remembers before it forgets those not seen lately; it
+#: holds at most twice as many.
+REMEMBERED = 100_000
 
 #: Bytes after a space that may be, or start, more white space: no cut is made there.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -70,6 +71,7 @@ class WordwiseEncoder:
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
         self._encode_words = encode_words
         self._known: dict[int, bytes] = {}
+        self._older: dict[int, bytes] = {}
 
     def __call__(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts joined in `raw`, and the n + 1 offsets of each text's ids."""
@@ -96,9 +98,15 @@ class WordwiseEncoder:
 
     def _ids(self, hashes: list[int], raw: np.ndarray, starts: list[int], ends: list[int]) -> list[bytes]:
         if len(self._known) > REMEMBERED:
-            self._known.clear()
-        known = self._known
-        new = [k for k, h in enumerate(hashes) if h not in known]
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        new = []
+        for k, h in enumerate(hashes):
+            if h not in known:
+                if h in older:
+                    known[h] = older[h]
+                else:
+                    new.append(k)
         if new:
             data = raw.tobytes()
             known.update(zip((hashes[k] for k in new), self._encode_words([data[starts[k] : ends[k]].decode() for k in new])))
