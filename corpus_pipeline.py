@@ -23,9 +23,9 @@ from shopstream.streaming.workspace import new_run_dir
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is at least 0.3, learnt from all labels of the
-    labels table. A row without a doc_id goes; repeated rows stay."""
+    labels table. Rows without a doc_id are judged too; repeated rows stay."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
-    return good_quality(docs.where("doc_id is not null"), fit_quality(docs, labels))
+    return good_quality(docs, fit_quality(docs, labels))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest doc_id, of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document, that of the smallest doc_id, of each group of near duplicates; of
+    repeated rows of that doc_id one stays. Rows without a doc_id can't be told apart and stay."""
+    kept = near_duplicates(docs).where("kept and doc_id is not null").groupBy("doc_id").count()
+    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi").select(*docs.columns)
+    repeated = docs.join(kept.where("count > 1"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
