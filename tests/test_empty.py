@@ -12,6 +12,7 @@ def empty_tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     for name, schema in LANDED.items():
         write_landed(spark, [], schema, folder, name)
+    write_landed(spark, [], "program string, level string, offer string", folder, "offer_rule")
     return folder
 
 
