@@ -73,6 +73,7 @@ QUERIES = {
     "order_ingest_job": jobs.order_ingest_job,
     "order_ingest_strict_job": jobs.order_ingest_strict_job,
     "order_wire_fanout_job": jobs.order_wire_fanout_job,
+    "order_topic_job": jobs.order_topic_job,
     "promotion_raw_job": jobs.promotion_raw_job,
     "promotion_json_job": jobs.promotion_json_job,
     "promotion_typed_job": jobs.promotion_typed_job,

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.orders import FANOUT_COLUMNS, FANOUT_TYPES, as_fanout_rows
-from shopstream.schemas import ORDER_FIELDS
+from shopstream.schemas import ORDER_FIELDS, RECORD_ID
 from shopstream.sources.landed import table_path
-from shopstream.streaming import jobs, strict_promotions, web_votes
+from shopstream.streaming import jobs, strict_promotions, topics, web_votes
 from shopstream.streaming.runner import decode_count_updates, last_per_key, output_path, read_folder, read_output, run_to_end
 from shopstream.streaming.workspace import new_run_dir
 
@@ -138,6 +138,15 @@ def order_wire_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
     return fanout_result(spark, run_dir, "fraud_amounts")
 
 
+def order_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message that raw order text gives, as the bytes published to each order topic."""
+    run_dir = new_run_dir(spark, "order_topics")
+    folders = topics.TopicFolders(jobs.sink_dir(run_dir), (*topics.ORDER_TOPICS, topics.QUARANTINE))
+    run_job(topics.start_order_topics(spark, table_path(folder, "order_wire"), folders, run_dir))
+    sent = [folders.read(spark, topic).select(F.lit(topic).alias("output"), *RECORD_ID, "key", "value") for topic in topics.ORDER_TOPICS]
+    return _union(sent)
+
+
 def _promotion(mode: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         run_dir = new_run_dir(spark, f"promotion_{mode}")
