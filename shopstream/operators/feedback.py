@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import BAD_WORDS, GOOD_WORDS, glued_token, sentiment_of, word_tokens
-from shopstream.operators.running import hour_bucket, running_totals
+from shopstream.operators.running import running_totals, sized_buckets
 
 RECORD_COLS = ["record_partition", "record_offset"]
 
@@ -147,11 +147,25 @@ def good_count_changelog(mentions_df: DataFrame) -> DataFrame:
     ``good_mentions``, in the order (record_ts, record_partition,
     record_offset, word)."""
     counted = running_totals(
-        mentions_df,
+        sized_buckets(mentions_df, ["location"]),
         keys=["location"],
         order=["record_ts", *RECORD_COLS, "word"],
         values={"good_count": F.lit(1)},
-        bucket=hour_bucket(),
+        bucket=F.col("_slot"),
         unique_by=[*RECORD_COLS, "word"],
     )
     return counted.select(*RECORD_COLS, "location", "word", "good_count")
+
+
+def word_ratings(df: DataFrame) -> DataFrame:
+    """Per word: the records whose message holds it, their mean rating, and the mean rating
+    that is usual at their locations. Records without a location share one."""
+    words = df.select("location", "rating", F.explode(word_tokens(F.col("feedback"))).alias("word"))
+    counted = words.groupBy("word", "location").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    usual = df.groupBy(F.col("location").alias("_at")).agg(F.avg("rating").alias("usual"))
+    placed = counted.join(usual, F.col("location").eqNullSafe(F.col("_at")))
+    return placed.groupBy("word").agg(
+        F.sum("n").alias("messages"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        (F.sum(F.col("n") * F.col("usual")) / F.sum("n")).alias("expected_rating"),
+    )

@@ -1,0 +1,24 @@
+"""One name for the different spellings of the same thing."""
+
+from __future__ import annotations
+
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+@F.pandas_udf("string")
+def folded(texts: pd.Series) -> pd.Series:
+    """Text without differences of case, width and white space."""
+    return texts.map(lambda text: " ".join(unicodedata.normalize("NFKC", text).casefold().split()))
+
+
+def name_directory(mentions: DataFrame) -> DataFrame:
+    """Per ``kind`` and distinct ``spelling``: the most frequent spelling that names the same
+    thing (of equally frequent ones the first by its UTF-8 bytes), and its own mentions."""
+    spellings = mentions.where("spelling is not null").groupBy("kind", "spelling").agg(F.count(F.lit(1)).alias("records"))
+    same = Window.partitionBy("kind", "_folded").orderBy(F.desc("records"), "spelling")
+    named = spellings.withColumn("_folded", folded("spelling")).withColumn("name", F.first("spelling").over(same))
+    return named.select("kind", "spelling", "name", "records")

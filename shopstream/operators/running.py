@@ -24,6 +24,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators.joins import join_small
+
+#: Rows of one key that a time bucket may hold before it is cut.
+MOST_ROWS = 1_000_000
+
 
 def running_totals(
     df: DataFrame,
@@ -74,24 +79,38 @@ def hour_bucket(ts: str = "record_ts") -> Column:
     return F.date_trunc("hour", F.col(ts))
 
 
-def sized_buckets(df: DataFrame, keys: list[str], most_rows: int, ts: str = "record_ts") -> DataFrame:
+def sized_buckets(df: DataFrame, keys: list[str], most_rows: int = MOST_ROWS, ts: str = "record_ts") -> DataFrame:
     """``df`` plus ``_slot``, a time bucket of each key that holds about ``most_rows`` rows at most.
 
     A bucket is an hour; a key's hour with more rows is cut after minutes, where their
     running count passes a multiple of ``most_rows``. So a key with a third of all rows
     still spreads over many tasks; only a single minute stays whole. The slots of full
-    hours are few, and joined. Slots never decrease with time.
+    hours are few, and joined without moving the rows. Slots never decrease with time.
     """
     hour, minute = F.date_trunc("hour", ts), F.date_trunc("minute", ts)
     full = df.groupBy(*keys, hour.alias("_hour")).count().where(F.col("count") > most_rows).select(*keys, "_hour")
     minutes = df.groupBy(*keys, hour.alias("_hour"), minute.alias("_minute")).count().join(full, [*keys, "_hour"], "left_semi")
     so_far = F.sum("count").over(Window.partitionBy(*keys, "_hour").orderBy("_minute"))
     cut = minutes.select(*keys, "_minute", F.floor((so_far - F.col("count")) / most_rows).alias("_part"))
-    rows = df.withColumn("_minute", minute).join(cut, [*keys, "_minute"], "left")
+    rows = join_small(df.withColumn("_minute", minute), cut, [*keys, "_minute"])
     slot = F.struct(hour.alias("hour"), F.coalesce("_part", F.lit(0)).alias("part"))
     return rows.select(*df.columns, slot.alias("_slot"))
 
 
+def neighbour(df: DataFrame, keys: list[str], order: str, value: str, bucket: Column, after: bool = False) -> DataFrame:
+    """``df`` plus ``near``: a struct of the ``value`` that the row just before has (with
+    ``after``, the row just after) among those of the same ``keys`` by ``order``, or null
+    without such a row. Rows of a key have different ``order`` values. As above, only
+    one row of each bucket is looked at across buckets.
+    """
+    step, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    rows = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    rows = rows.withColumn("_within", step(F.struct(value)).over(Window.partitionBy(*keys, "_bucket").orderBy(order)))
+    edges = rows.groupBy(*keys, "_bucket").agg(edge(F.struct(value), order).alias("_edge"))
+    handed = edges.select(*keys, "_bucket", step("_edge").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_handed"))
+    return rows.join(handed, [*keys, "_bucket"]).select(*df.columns, F.coalesce("_within", "_handed").alias("near"))
+
+
 def carry_forward(
     df: DataFrame,
     keys: list[str],

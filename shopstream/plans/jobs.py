@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.orders import FANOUT_COLUMNS, FANOUT_TYPES, as_fanout_rows
 from shopstream.schemas import ORDER_FIELDS, RECORD_ID
 from shopstream.sources.landed import table_path
-from shopstream.streaming import jobs, strict_promotions, topics, web_votes
+from shopstream.streaming import jobs, member_history, strict_promotions, topics, web_votes
 from shopstream.streaming.runner import decode_count_updates, last_per_key, output_path, read_folder, read_output, run_to_end
 from shopstream.streaming.workspace import new_run_dir
 
@@ -147,6 +147,14 @@ def order_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     return _union(sent)
 
 
+def member_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each program member held a level, as of all member records."""
+    run_dir = new_run_dir(spark, "member_history")
+    run_job(member_history.start_member_history(spark, table_path(folder, "member_log"), run_dir))
+    levels = member_history.level_table(run_dir).current(spark)
+    return member_history.periods(levels.select(*member_history.MEMBER, "record_ts", "given.level"))
+
+
 def _promotion(mode: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         run_dir = new_run_dir(spark, f"promotion_{mode}")

@@ -1,0 +1,19 @@
+"""Names of shop locations and products over all their spellings."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.operators import names
+from shopstream.schemas import RECORD_ID
+from shopstream.sources import read_landed, unique_records
+
+
+def name_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a location or item in orders and deliveries with its most common
+    form, so that reports can group by it."""
+    orders = unique_records(read_landed(spark, folder, "order_log").select(*RECORD_ID, "orderLocation", "itemName"))
+    items = unique_records(read_landed(spark, folder, "inventory_log").select(*RECORD_ID, "itemName"))
+    mentions = orders.select(F.lit("location").alias("kind"), F.col("orderLocation").alias("spelling"))
+    for rows in (orders, items):
+        mentions = mentions.unionByName(rows.select(F.lit("item").alias("kind"), F.col("itemName").alias("spelling")))
+    return names.name_directory(mentions)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.operators.fulfilment import paid_times, shipping_times
 from shopstream.operators.inventory import stock_depletion
 from shopstream.operators.joins import join_small, latest_record_as_of
 from shopstream.plans.sales import latest_orders
 from shopstream.sources import read_landed, unique_records
 from shopstream.sources.landed import table_path
+from shopstream.streaming.workspace import new_run_dir
 
 #: An item's changes in order: at the same time, deliveries come before orders.
 _CHANGE_ORDER = ["record_ts", "kind", "record_partition", "record_offset"]
@@ -47,6 +49,21 @@ def daily_offer_uptake(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, when it was fully paid and when stock first allows it to ship, paid orders
+    of an item being served in turn. Paid orders are written once, as several steps read them."""
+    records = ["record_partition", "record_offset", "record_ts"]
+    orders = latest_orders(spark, folder, "record_ts", "itemName", "price", "quantity").where("itemName is not null and quantity >= 1")
+    owed = F.col("price").cast("long") * F.col("quantity")
+    orders = orders.select("orderNumber", "itemName", "quantity", F.col("record_ts").alias("ordered_at"), owed.alias("owed"))
+    payments = unique_records(read_landed(spark, folder, "payment_log").where("orderNumber is not null").select(*records, "orderNumber", "amount"))
+    path = new_run_dir(spark, "paid-orders")
+    paid_times(orders, payments).select("orderNumber", "itemName", "quantity", "paid_at").write.parquet(path)
+    judged = spark.read.parquet(path)
+    deliveries = unique_records(read_landed(spark, folder, "inventory_log").where("itemName is not null").select(*records, "itemName", "quantity"))
+    return judged.join(shipping_times(judged.where("paid_at is not null"), deliveries), "orderNumber", "left")
+
+
 STOCK_LEVELS_SQL = """
 WITH counted AS (
     SELECT * FROM (SELECT DISTINCT * FROM order_log) QUALIFY orderNumber IS NULL OR row_number() OVER

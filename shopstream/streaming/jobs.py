@@ -27,7 +27,7 @@ from shopstream.operators import orders as ord_ops
 from shopstream.operators import promotions as promo
 from shopstream.operators import ratings
 from shopstream.operators import votes as vote_ops
-from shopstream.operators.running import hour_bucket, running_totals
+from shopstream.operators.running import running_totals, sized_buckets
 from shopstream.schemas import ORDER_FIELDS
 from shopstream.sources import decode_orders, stream_landed, unique_records
 from shopstream.streaming.keyed_table import KeyedTable
@@ -345,8 +345,8 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
         try:
             records, counts = _rating_days(batch, run_dir, batch_id)
             running = running_totals(
-                records, keys=["location"], order=ratings.ORDER_COLS,
-                values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=hour_bucket(),
+                sized_buckets(records, ["location"]), keys=["location"], order=ratings.ORDER_COLS,
+                values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=F.col("_slot"),
                 unique_by=ratings.RECORD_ID,
             )
             if counts is not None:
