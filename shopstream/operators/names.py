@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def folded(texts: pd.Series) -> pd.Series:
     """Text without differences of case, width and white space."""
     return texts.map(lambda text: " ".join(unicodedata.normalize("NFKC", text).casefold().split()))

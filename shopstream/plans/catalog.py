@@ -1,6 +1,6 @@
 """Every query of the package by name, for the command line."""
 
-from shopstream.plans import feedback, jobs, orders, promotions, ratings, sales, stock, votes
+from shopstream.plans import feedback, jobs, names, orders, promotions, ratings, sales, stock, votes
 
 QUERIES = {
     # orders
@@ -26,6 +26,8 @@ QUERIES = {
     "payment_reconciliation": sales.payment_reconciliation,
     "stock_levels": stock.stock_levels,
     "daily_offer_uptake": stock.daily_offer_uptake,
+    "order_fulfilment": stock.order_fulfilment,
+    "name_directory": names.name_directory,
     # promotions
     "upper_raw_promotions": promotions.upper_raw_promotions,
     "upper_json_promotions": promotions.upper_json_promotions,
@@ -45,6 +47,7 @@ QUERIES = {
     "bad_counts_as_wired": feedback.bad_counts_as_wired,
     "word_message_counts": feedback.word_message_counts,
     "good_count_changelog": feedback.good_count_changelog,
+    "word_ratings": feedback.word_ratings,
     "location_summary": feedback.location_summary,
     # ratings
     "rating_average": ratings.rating_average,
@@ -74,6 +77,7 @@ QUERIES = {
     "order_ingest_strict_job": jobs.order_ingest_strict_job,
     "order_wire_fanout_job": jobs.order_wire_fanout_job,
     "order_topic_job": jobs.order_topic_job,
+    "member_history_job": jobs.member_history_job,
     "promotion_raw_job": jobs.promotion_raw_job,
     "promotion_json_job": jobs.promotion_json_job,
     "promotion_typed_job": jobs.promotion_typed_job,

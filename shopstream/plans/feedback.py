@@ -50,6 +50,13 @@ def sentiment_route(spark: SparkSession, folder: str) -> DataFrame:
     return unique_records(ops.sentiment_words(_feedback(spark, folder)), "word")
 
 
+def word_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word, how messages with it rate, against what is usual at their locations: words
+    to add to the sentiment lists stand out by the difference."""
+    columns = ["record_partition", "record_offset", "location", "rating", "feedback"]
+    return ops.word_ratings(unique_records(_feedback(spark, folder).select(*columns)))
+
+
 def _mentions(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """One small row per located record with the given columns of ``mention_rows``."""
     located = _feedback(spark, folder).filter(F.col("location").isNotNull())
@@ -167,3 +174,10 @@ SELECT location, count(*) AS messages,
 FROM per_record GROUP BY location
 """
 
+
+WORD_RATINGS_SQL = f"""
+WITH usual AS (SELECT location, avg(rating) AS usual FROM {_UNIQUE_FEEDBACK} GROUP BY location)
+SELECT word, count(*) AS messages, avg(rating) AS mean_rating, avg(usual) AS expected_rating
+FROM {WORDS_RELATION} w JOIN usual u ON w.location IS NOT DISTINCT FROM u.location
+GROUP BY word
+"""

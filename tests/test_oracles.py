@@ -31,6 +31,7 @@ CASES = [
     (feedback.bad_counts_as_wired, feedback.BAD_COUNTS_AS_WIRED_SQL),
     (feedback.word_message_counts, feedback.WORD_MESSAGE_COUNTS_SQL),
     (feedback.good_count_changelog, feedback.GOOD_COUNT_CHANGELOG_SQL),
+    (feedback.word_ratings, feedback.WORD_RATINGS_SQL),
     (feedback.location_summary, feedback.LOCATION_SUMMARY_SQL),
     (ratings.rating_average, ratings.RATING_AVERAGE_SQL),
     (ratings.rating_histogram, ratings.RATING_HISTOGRAM_SQL),
