@@ -9,10 +9,6 @@ increment and the weighted sum starts at 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +20,8 @@ ORDER_COLS = ["record_ts", "record_partition", "record_offset"]
 RECORD_ID = ["record_partition", "record_offset"]
 ENTRIES = "array<struct<rating:int,n:bigint>>"
 
-_RECORD_COLS = ["record_partition", "record_offset", "record_key", "record_ts", "location"]
-_RECORD = "record_partition INT, record_offset BIGINT, record_key STRING, record_ts TIMESTAMP, location STRING"
-#: Counts held at once while records are counted: 32 MB.
-_BLOCK_ENTRIES = 4_000_000
+#: Records whose ratings are listed for each other, at most.
+_CHUNK = 64
 
 
 def located(df: DataFrame) -> DataFrame:
@@ -103,89 +97,31 @@ def running_rating_entries(df: DataFrame, most_rows: int = MOST_ROWS) -> DataFra
     its location so far, as an array of (rating, n) sorted by rating.
 
     Ratings may take any number of values. The records of a location are cut into time
-    buckets; the counts of all earlier buckets are merged into where each bucket starts,
-    and from there its records are counted in order, in blocks of bounded size.
+    buckets, and those into chunks of ``_CHUNK``. Running totals per rating value give the
+    histogram with which each chunk starts; a record adds the few ratings of its own chunk.
     """
     rows = unique_records(located(df).select(*ORDER_COLS, "record_key", "location", "rating"))
-    rows = sized_buckets(rows, ["location"], most_rows)
-    counts = rows.groupBy("location", "_slot", "rating").agg(F.count(F.lit(1)).alias("n"))
-    first = counts.where("rating is not null").groupBy("location", "rating").agg(F.min("_slot").alias("_first"))
-    later = counts.select("location", "_slot").distinct().join(first, "location").where("_slot >= _first").drop("_first")
-    earlier = Window.partitionBy("location", "rating").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = later.join(counts, ["location", "_slot", "rating"], "left").withColumn("n", F.sum("n").over(earlier))
-    both = rows.withColumn("n", F.lit(None).cast("long")).unionByName(starts.where("n is not null"), allowMissingColumns=True)
-    both = both.select("*", "_slot.*").drop("_slot").repartition("location", "hour", "part")
-    # Where a bucket starts comes before its records, as those rows have no time.
-    both = both.sortWithinPartitions("location", "hour", "part", *ORDER_COLS)
-    return both.mapInArrow(_count_in_order, f"{_RECORD}, _seen {ENTRIES}")
-
-
-def _count_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records with the counts of ratings up to each, from rows sorted by bucket, each
-    bucket's starting counts first."""
-    place, values, counts = None, np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        table = batch.select(["location", "hour", "part", "rating", "n"]).to_pandas()
-        bucket = table[["location", "hour", "part"]]
-        starting = table["n"].notna().to_numpy()
-        changed = (bucket != bucket.shift()).any(axis=1).to_numpy() | (starting != np.roll(starting, 1))
-        cuts = [0, *(np.flatnonzero(changed[1:]) + 1), len(table)]
-        done = _Counted(batch)
-        for begin, end in zip(cuts, cuts[1:]):
-            if begin == end:
-                continue
-            here = tuple(bucket.iloc[begin])
-            if here != place:
-                place, values, counts = here, values[:0], counts[:0]
-            ratings = table["rating"].iloc[begin:end]
-            known = ratings.notna().to_numpy()
-            merged = np.union1d(values, ratings[known].to_numpy(np.int64))
-            widened = np.zeros(len(merged), np.int64)
-            widened[np.searchsorted(merged, values)] = counts
-            values, counts = merged, widened
-            column = np.searchsorted(values, ratings.fillna(0).to_numpy(np.int64))
-            if starting[begin]:
-                np.add.at(counts, column, table["n"].iloc[begin:end].to_numpy(np.int64))
-                continue
-            step = max(1, _BLOCK_ENTRIES // max(1, len(values)))
-            for at in range(0, end - begin, step):
-                hits = np.flatnonzero(known[at : at + step])
-                running = np.zeros((min(step, end - begin - at), len(values)), np.int64)
-                running[hits, column[at : at + step][hits]] = 1
-                running = running.cumsum(axis=0) + counts
-                counts = running[-1]
-                done.add(begin + at, values, running)
-                if done.entries >= _BLOCK_ENTRIES:
-                    yield done.take()
-        if done.rows:
-            yield done.take()
-
-
-class _Counted:
-    """Counted records of one batch that are not handed on yet."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.batch = batch
-        self._clear()
-
-    def _clear(self) -> None:
-        self.entries, self.rows, self.sizes, self.values, self.counts = 0, [], [], [], []
-
-    def add(self, first_row: int, values: np.ndarray, running: np.ndarray) -> None:
-        seen = running > 0
-        self.entries += running.size
-        self.rows.append(np.arange(first_row, first_row + len(running)))
-        self.sizes.append(seen.sum(axis=1))
-        self.values.append(np.broadcast_to(values, running.shape)[seen])
-        self.counts.append(running[seen])
-
-    def take(self) -> pa.RecordBatch:
-        offsets = np.concatenate([[0], np.cumsum(np.concatenate(self.sizes))]).astype(np.int32)
-        values = pa.array(np.concatenate(self.values).astype(np.int32))
-        entries = pa.StructArray.from_arrays([values, pa.array(np.concatenate(self.counts))], names=["rating", "n"])
-        records = self.batch.select(_RECORD_COLS).take(pa.array(np.concatenate(self.rows)))
-        self._clear()
-        return pa.RecordBatch.from_arrays([*records.columns, pa.ListArray.from_arrays(offsets, entries)], names=[*_RECORD_COLS, "_seen"])
+    in_bucket = Window.partitionBy("location", "_slot").orderBy(*ORDER_COLS)
+    rows = sized_buckets(rows, ["location"], most_rows).withColumn("_chunk", F.floor((F.row_number().over(in_bucket) - 1) / _CHUNK))
+    chunk, at = ["location", "_slot", "_chunk"], F.struct("_slot", "_chunk")
+    counts = rows.where("rating is not null").groupBy(*chunk, "rating").agg(F.count(F.lit(1)).alias("n"))
+    first = counts.groupBy("location", "rating").agg(F.min(at).alias("_first"))
+    known = counts.select(*chunk).distinct().join(first, "location").where(at >= F.col("_first")).drop("_first")
+    known = known.join(counts, [*chunk, "rating"], "left").fillna(0, ["n"])
+    totals = running_totals(known, ["location", "rating"], ["_slot", "_chunk"], {"so_far": F.col("n")}, F.col("_slot"))
+    before = F.struct("rating", (F.col("so_far") - F.col("n")).alias("n"))
+    starts = totals.where("so_far > n").groupBy(*chunk).agg(F.map_from_entries(F.collect_list(before)).alias("_start"))
+
+    so_far = Window.partitionBy(*chunk).orderBy(*ORDER_COLS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.withColumn("_own", F.collect_list("rating").over(so_far)).join(starts, chunk, "left")
+    own = F.transform(
+        F.array_distinct("_own"),
+        lambda value: F.struct(value.alias("rating"), F.size(F.filter("_own", lambda r: r == value)).cast("long").alias("n")),
+    )
+    return counted.select(
+        "record_partition", "record_offset", "record_key", "record_ts", "location",
+        add_histograms(F.col("_start"), own).alias("_seen"),
+    )
 
 
 def histogram_view(entries: Column, literal: bool = False) -> tuple[Column, Column]:

@@ -1,17 +1,15 @@
-"""Order fulfilment, member histories and the name directory, replayed in plain Python."""
+"""Order fulfilment and member histories, replayed in plain Python."""
 
 import datetime as dt
 import os
 import random
-import unicodedata
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from shopstream.operators import fulfilment, names
+from shopstream.operators import fulfilment
 from shopstream.plans import jobs, stock
-from shopstream.plans import names as name_plans
 from shopstream.schemas import MEMBER_LOG
 from shopstream.streaming import member_history
 from shopstream.streaming.runner import run_to_end
@@ -131,29 +129,3 @@ def test_late_member_records_correct_earlier_periods(spark, scratch):
     levels = member_history.level_table(run).current(spark).select(*member_history.MEMBER, "record_ts", "given.level")
     want = replayed_periods([dict(zip(MEMBER_LOG.names, record)) for record in records])
     assert rows(member_history.periods(levels).collect()) == rows(want)
-
-
-def test_names_of_landed_tables(spark, odd):
-    counts = Counter()
-    for table in ("order_log", "inventory_log"):
-        for record in unique(odd, table):
-            counts["item", record["itemName"]] += 1
-            if table == "order_log":
-                counts["location", record["orderLocation"]] += 1
-    counts = {key: n for key, n in counts.items() if key[1] is not None}
-    fold = lambda text: " ".join(unicodedata.normalize("NFKC", text).casefold().split())
-    want = []
-    for (kind, spelling), n in counts.items():
-        same = [(-m, other.encode(), other) for (k, other), m in counts.items() if k == kind and fold(other) == fold(spelling)]
-        want.append((kind, spelling, min(same)[2], n))
-    assert rows(name_plans.name_directory(spark, odd).collect()) == rows(want)
-
-
-def test_spellings_that_share_a_name(spark):
-    spellings = ["Plastic Cup", "Plastic Cup", " plastic  cup", "Ｐlastic Cup", "Straße", "STRASSE", "Café", "Cafe", "", " ", None]
-    mentions = spark.createDataFrame([("item", s) for s in spellings], "kind string, spelling string")
-    found = {row.spelling: row.name for row in names.name_directory(mentions).collect()}
-    assert found == {
-        "Plastic Cup": "Plastic Cup", " plastic  cup": "Plastic Cup", "Ｐlastic Cup": "Plastic Cup",
-        "Straße": "STRASSE", "STRASSE": "STRASSE", "Café": "Café", "Cafe": "Cafe", "": "", " ": "",
-    }

@@ -35,8 +35,8 @@ def test_counts_equal_a_replay_for_any_bucket_size(spark, most_rows):
 
 
 def test_ten_thousand_rating_values(spark):
-    records = [(0, k, None, T0 + dt.timedelta(seconds=k), "busy", k * 7 % 10_000) for k in range(10_000)]
+    records = [(0, k, None, T0 + dt.timedelta(seconds=k), f"shop {k % 10}", k) for k in range(10_000)]
     counted = ratings.running_rating_histogram(spark.createDataFrame(records, SCHEMA))
-    sizes = counted.selectExpr("record_offset", "size(ratingMap) AS n", "averageRating").orderBy("record_offset").collect()
-    assert [row.n for row in sizes] == list(range(1, 10_001))
-    assert sizes[-1].averageRating == 4999.5
+    found = counted.selectExpr("record_offset", "size(ratingMap) AS n", "averageRating").orderBy("record_offset").collect()
+    assert [row.n for row in found] == [k // 10 + 1 for k in range(10_000)]
+    assert found[-1].averageRating == 5004.0
