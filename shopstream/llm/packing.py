@@ -2,11 +2,13 @@
 
 Pieces are placed best-fit first, longest ones leading; then a local search over
 the underfull sequences moves documents, exchanges one for one and two for one,
-each time raising the sum of squared fills, so that the emptiest sequences run dry.
+each time raising the sum of squared fills, so that the emptiest sequences run dry. It
+ends when a lower bound of the number of sequences is reached or no step is left.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections.abc import Iterator
 
@@ -123,38 +125,98 @@ def packed(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
+def _fewest(lengths: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing goes below.
+
+    For each size t up to half a bin: pieces longer than half a bin lie in different
+    bins, and pieces from t to half a bin only fit beside those of at most capacity - t.
+    """
+    counts = np.bincount(lengths, minlength=capacity + 1)
+    number, total = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
+    half = capacity // 2
+    t = np.arange(1, half + 1)
+    middle = total[half] - total[t - 1]
+    beside = (number[capacity - t] - number[half]) * capacity - (total[capacity - t] - total[half])
+    return int(number[-1] - number[half] + np.maximum(0, -(-(middle - beside) // capacity)).max(initial=0))
+
+
+class _Underfull:
+    """Bins with room left, by that room and by what they can give back: bit n is set
+    when no, one or two of a bin's pieces hold n tokens. Like bins are looked at once."""
+
+    def __init__(self, bins: list[list[int]], free: list[int], sizes: list[int]):
+        self._bins, self._free, self._sizes = bins, free, sizes
+        self._rooms: dict[int, dict[int, dict[int, None]]] = {}
+        self._places: dict[int, tuple[int, int]] = {}
+        for b in range(len(bins)):
+            self.update(b)
+
+    def update(self, b: int) -> None:
+        """Enter bin `b` as it is now; full and empty bins leave."""
+        if b in self._places:
+            room, given = self._places.pop(b)
+            alike = self._rooms[room]
+            del alike[given][b]
+            if not alike[given]:
+                del alike[given]
+            if not alike:
+                del self._rooms[room]
+        if self._free[b] and self._bins[b]:
+            one, two = 0, 0
+            for size in (self._sizes[k] for k in self._bins[b]):
+                two |= one << size
+                one |= 1 << size
+            self._places[b] = self._free[b], 1 | one | two
+            self._rooms.setdefault(self._free[b], {}).setdefault(1 | one | two, {})[b] = None
+
+    def target(self, source: int, size: int) -> int | None:
+        """A bin, at least as full as `source`, that takes a piece of `size` tokens for fewer tokens."""
+        for room in sorted((r for r in self._rooms if r <= self._free[source]), reverse=True):
+            least = max(0, size - room)
+            wanted = ((1 << (size - least)) - 1) << least
+            for given, alike in self._rooms[room].items():
+                if given & wanted:
+                    for b in alike:
+                        if b != source:
+                            return b
+        return None
+
+
 def _search(bins: list[list[int]], free: list[int], sizes: list[int], capacity: int) -> None:
     """Empty the emptiest bins into the other underfull ones, as long as a step raises the squared fill."""
-    least = -(-sum(sizes) // capacity)
-    used = sum(1 for b in bins if b)
-    stuck: set[int] = set()
-    while used > least:
-        underfull = [b for b in range(len(bins)) if free[b] and bins[b]]
-        source = max((b for b in underfull if b not in stuck), key=free.__getitem__, default=None)
-        if source is None:
-            return
-        if not _step(source, underfull, bins, free, sizes):
-            stuck.add(source)
-        elif not bins[source]:
-            used -= 1
-
-
-def _step(source: int, underfull: list[int], bins: list[list[int]], free: list[int], sizes: list[int]) -> bool:
+    least, used = _fewest(np.array(sizes, dtype=np.int64), capacity), len(bins)
+    if used <= least:
+        return
+    underfull = _Underfull(bins, free, sizes)
+    sources = [(-room, b) for b, room in enumerate(free) if room]
+    heapq.heapify(sources)
+    while sources and used > least:
+        room, source = heapq.heappop(sources)
+        if free[source] != -room:  # filled since it was entered
+            if free[source]:
+                heapq.heappush(sources, (-free[source], source))
+        elif _step(source, underfull, bins, free, sizes):
+            if bins[source]:
+                heapq.heappush(sources, (-free[source], source))
+            else:
+                used -= 1
+
+
+def _step(source: int, underfull: _Underfull, bins: list[list[int]], free: list[int], sizes: list[int]) -> bool:
     """One improving move or exchange from `source` to a fuller bin."""
-    for target in sorted(underfull, key=free.__getitem__, reverse=True):
-        if target == source or free[target] > free[source]:
-            continue
-        room = free[target]
-        for a in sorted(bins[source], key=sizes.__getitem__, reverse=True):
-            back = _given_back(sizes[a], room, bins[target], sizes)
-            if back is not None:
-                gain = sizes[a] - sum(sizes[b] for b in back)
-                bins[source].remove(a)
-                bins[source].extend(back)
-                bins[target] = [b for b in bins[target] if b not in back] + [a]
-                free[source] += gain
-                free[target] -= gain
-                return True
+    for size, a in sorted({sizes[k]: k for k in bins[source]}.items(), reverse=True):
+        target = underfull.target(source, size)
+        if target is not None:
+            back = _given_back(size, free[target], bins[target], sizes)
+            gain = size - sum(sizes[b] for b in back)
+            bins[source].remove(a)
+            bins[source].extend(back)
+            bins[target] = [b for b in bins[target] if b not in back] + [a]
+            free[source] += gain
+            free[target] -= gain
+            underfull.update(source)
+            underfull.update(target)
+            return True
     return False
 
 

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -159,6 +160,47 @@ def test_exchanges_make_room():
     assert sorted(packing._given_back(7, 1, [0, 1, 2], [3, 3, 9])) == [0, 1]
 
 
+def fewest_bins(sizes, capacity):
+    """The fewest bins that hold all sizes, by trying every way."""
+    best = len(sizes)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(sizes):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if room >= sizes[k]:
+                rest = list(rooms)
+                rest.remove(room)
+                place(k + 1, [*rest, room - sizes[k]])
+        place(k + 1, [*rooms, capacity - sizes[k]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_is_near_the_fewest_bins():
+    rng, extra = np.random.default_rng(3), 0
+    for _ in range(150):
+        sizes = rng.integers(1, 20, 9)
+        used, fewest = packing.packed(sizes, 20)[0].max() + 1, fewest_bins(sorted(sizes.tolist(), reverse=True), 20)
+        assert packing._fewest(sizes, 20) <= fewest <= used <= fewest + 1
+        extra += used - fewest
+    assert extra <= 3
+
+
+@pytest.mark.parametrize("low,high", [(600, 601), (342, 343), (300, 420), (200, 700), (1, 1024)])
+def test_large_groups_pack_in_time(low, high):
+    sizes = np.random.default_rng(5).integers(low, high, 50_000)
+    begun = time.process_time()
+    sequence, offset = packing.packed(sizes, 1024)
+    assert time.process_time() - begun < 60
+    assert np.bincount(sequence, weights=sizes).max() <= 1024 and (offset + sizes <= 1024).all()
+
+
 def test_probabilities_equal_counts_and_sum_to_one(documents):
     from pyspark.sql import functions as F
 
