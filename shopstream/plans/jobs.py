@@ -17,7 +17,7 @@ from shopstream.operators.orders import FANOUT_COLUMNS, FANOUT_TYPES, as_fanout_
 from shopstream.schemas import ORDER_FIELDS, RECORD_ID
 from shopstream.sources.landed import table_path
 from shopstream.streaming import jobs, member_history, strict_promotions, topics, web_votes
-from shopstream.streaming.runner import decode_count_updates, last_per_key, output_path, read_folder, read_output, run_to_end
+from shopstream.streaming.runner import decode_count_updates, last_per_key, read_output, run_to_end
 from shopstream.streaming.workspace import new_run_dir
 
 FANOUT_OUTPUTS = {
@@ -249,9 +249,9 @@ def feedback_sentiment_word_counts_job(spark: SparkSession, folder: str) -> Data
 
 
 def record_results(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
-    """The published result of each record of a running-rating job."""
-    out = read_folder(spark, output_path(jobs.sink_dir(run_dir), name))
-    return spark.createDataFrame([], OUTPUT_SCHEMAS[name]) if out is None else out.drop("day")
+    """The last published result of each record of a running-rating job."""
+    out = read_output(spark, jobs.sink_dir(run_dir), name)
+    return spark.createDataFrame([], OUTPUT_SCHEMAS[name]) if out is None else last_per_key(out, ["record_partition", "record_offset"])
 
 
 def rating_average_job(spark: SparkSession, folder: str) -> DataFrame:

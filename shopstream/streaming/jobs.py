@@ -31,7 +31,8 @@ from shopstream.operators.running import running_totals, sized_buckets
 from shopstream.schemas import ORDER_FIELDS
 from shopstream.sources import decode_orders, stream_landed, unique_records
 from shopstream.streaming.keyed_table import KeyedTable
-from shopstream.streaming.runner import batch_path, commit_batch, kept_frames, output_path, publish_batches, refuse_same_path, stage_files
+from shopstream.streaming.rating_history import RECORD, RatingHistory, first_changes
+from shopstream.streaming.runner import batch_path, commit_batch, kept_frames, publish_batches, refuse_same_path, stage_files
 
 
 def sink_dir(run_dir: str) -> str:
@@ -266,141 +267,72 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 
 # --- ratings -----------------------------------------------------------------
 #
-# Running ratings depend on every earlier record of a location, and records may
-# arrive after later ones. Each micro-batch therefore keeps a durable history of the
-# records it received (by batch and UTC day) with per-day rating counts, and computes
-# all days from its earliest record on again, with the counts of the days before as
-# the base. The output is partitioned by day and exactly those days are replaced, so
-# it always holds one row per record, whatever the batch boundaries and arrival order.
-
-_RATING_COLS = ["record_partition", "record_offset", "record_key", "record_ts", "location", "rating"]
-_RATING_HISTORY = (
-    "record_partition INT, record_offset BIGINT, record_key STRING, record_ts TIMESTAMP, "
-    "location STRING, rating INT, batch_id BIGINT, day BIGINT"
-)
-_RATING_DAILY = "location STRING, day BIGINT, rating INT, n BIGINT, batch_id BIGINT"
-
-
-def _utc_day(ts: str = "record_ts"):
-    """UTC day number of a timestamp, independent of the session time zone."""
-    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("long")
+# A late record changes the running ratings of all later records at its location. Each
+# micro-batch publishes the results that it changes (see ``rating_history``): for records
+# that arrive in order these are just its own. A record's last published result counts.
 
 
 def _rating_records(spark, source, max_files) -> DataFrame:
     """Located feedback records without their text, one per landed record."""
     located = landed_stream(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
-    return unique_records(located.select(*_RATING_COLS))
-
-
-def _read_versions(session: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
-    try:
-        return session.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
-    except Exception as error:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return None
-
-
-def _rating_days(batch: DataFrame, run_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """All records from the batch's earliest day on, and the counts per location and
-    rating of the days before (None without any)."""
-    session = batch.sparkSession
-    rows = batch.select(*_RATING_COLS)
-    history = _read_versions(session, stage_path(run_dir, "rating_history"), _RATING_HISTORY, batch_id)
-    daily = _read_versions(session, stage_path(run_dir, "rating_daily"), _RATING_DAILY, batch_id)
-    first_day = rows.agg(F.min(_utc_day())).first()[0]
-    if history is None or daily is None or first_day is None:
-        return rows, None
-    records = history.filter(F.col("day") >= F.lit(first_day)).select(*_RATING_COLS).unionByName(rows)
-    earlier = daily.filter(F.col("day") < F.lit(first_day))
-    return records, earlier.groupBy("location", "rating").agg(F.sum("n").alias("n"))
-
-
-def _replace_days(results: DataFrame, path: str) -> None:
-    """Write results by the UTC day of their record, in place of those days' earlier results."""
-    results.withColumn("day", _utc_day()).drop("record_ts").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day").parquet(path)
-
-
-def _record_rating_history(batch: DataFrame, run_dir: str, batch_id: int) -> None:
-    """Append the batch to the day-partitioned history and its per-day counts."""
-    rows = batch.select(*_RATING_COLS).withColumn("day", _utc_day())
-    rows.write.mode("overwrite").partitionBy("day").parquet(
-        os.path.join(stage_path(run_dir, "rating_history"), f"batch_id={batch_id}")
-    )
-    rows.groupBy("location", "day", "rating").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-        os.path.join(stage_path(run_dir, "rating_daily"), f"batch_id={batch_id}")
-    )
+    return unique_records(located.select(*RECORD))
+
+
+def _start_running_ratings(records: DataFrame, run_dir: str, query: str, output: str, running, available_now: bool):
+    """Publish what ``running`` makes of the records that a batch affects and the counts of earlier ones."""
+    out, history = sink_dir(run_dir), RatingHistory(stage_path(run_dir, "ratings"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with kept_frames() as keep:
+            batch = keep(batch)
+            results = running(*history.affected(batch, batch_id))
+            changed = results.join(first_changes(batch), "location").where(F.struct(*ratings.ORDER_COLS) >= F.col("_since"))
+            changed.select(*results.columns).drop("record_ts").write.mode("overwrite").parquet(batch_path(out, output, batch_id))
+            history.add(batch, batch_id)
+            commit_batch(batch.sparkSession, out, query, batch_id, [output])
+
+    return [start_batches(records, step, run_dir, query, available_now)]
 
 
 def start_rating_average(spark, source, run_dir, max_files=None, available_now=True):
     """Per record, the running mean rating at its location ('rating'), in
     (record_ts, record_partition, record_offset) order; see the note above on
     late records. It runs the bucketed running-total plan of the batch query."""
-    out = sink_dir(run_dir)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            records, counts = _rating_days(batch, run_dir, batch_id)
-            running = running_totals(
-                sized_buckets(records, ["location"]), keys=["location"], order=ratings.ORDER_COLS,
-                values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=F.col("_slot"),
-                unique_by=ratings.RECORD_ID,
-            )
-            if counts is not None:
-                base = counts.groupBy("location").agg(
-                    F.sum(F.col("rating").cast("long") * F.col("n")).alias("_base_s"),
-                    F.sum("n").alias("_base_n"),
-                )
-                running = running.join(base, on="location", how="left")
-            else:
-                running = running.withColumn("_base_s", F.lit(None).cast("long")).withColumn(
-                    "_base_n", F.lit(None).cast("long")
-                )
-            total = F.coalesce(F.col("_base_s"), F.lit(0)) + F.col("_s")
-            count = F.coalesce(F.col("_base_n"), F.lit(0)) + F.col("_n")
-            results = running.select(
-                "record_partition", "record_offset", "record_key", "record_ts", "location",
-                round_tenth(total / count).alias("averageRating"),
-            )
-            _replace_days(results, output_path(out, "rating"))
-            _record_rating_history(batch, run_dir, batch_id)
-        finally:
-            batch.unpersist()
+    def running(records: DataFrame, earlier: DataFrame) -> DataFrame:
+        totals = running_totals(
+            sized_buckets(records, ["location"]), keys=["location"], order=ratings.ORDER_COLS,
+            values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=F.col("_slot"),
+            unique_by=ratings.RECORD_ID,
+        )
+        base = earlier.groupBy("location").agg(
+            F.sum(F.col("rating").cast("long") * F.col("n")).alias("_base_s"), F.sum("n").alias("_base_n")
+        )
+        total = F.coalesce("_base_s", F.lit(0)) + F.col("_s")
+        count = F.coalesce("_base_n", F.lit(0)) + F.col("_n")
+        return totals.join(base, "location", "left").select(
+            *ratings.ORDER_COLS, "record_key", "location", round_tenth(total / count).alias("averageRating")
+        )
 
-    return [start_batches(_rating_records(spark, source, max_files), step, run_dir, "rating_average", available_now)]
+    records = _rating_records(spark, source, max_files)
+    return _start_running_ratings(records, run_dir, "rating_average", "rating", running, available_now)
 
 
 def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None, available_now=True):
     """Per record, the running rating histogram and mean ('histogram'), as
     ``start_rating_average`` with the histogram of earlier records as base."""
-    out = sink_dir(run_dir)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            records, counts = _rating_days(batch, run_dir, batch_id)
-            running = ratings.running_rating_entries(records)
-            if counts is not None:
-                base = counts.groupBy("location").agg(
-                    F.map_from_entries(F.collect_list(F.struct("rating", "n"))).alias("ratingMap")
-                )
-                running = running.join(base, on="location", how="left")
-            else:
-                running = running.withColumn("ratingMap", F.lit(None).cast("map<int,bigint>"))
-            entries = ratings.add_histograms(F.col("ratingMap"), F.col("_seen"))
-            mean, hist = ratings.histogram_view(entries, literal)
-            results = running.select(
-                "record_partition", "record_offset", "record_key", "record_ts", "location", mean, hist
-            )
-            _replace_days(results, output_path(out, "histogram"))
-            _record_rating_history(batch, run_dir, batch_id)
-        finally:
-            batch.unpersist()
+    def running(records: DataFrame, earlier: DataFrame) -> DataFrame:
+        base = earlier.where("rating is not null").groupBy("location").agg(
+            F.map_from_entries(F.collect_list(F.struct("rating", "n"))).alias("_base")
+        )
+        entries = ratings.add_histograms(F.col("_base"), F.col("_seen"))
+        return ratings.running_rating_entries(records).join(base, "location", "left").select(
+            *ratings.ORDER_COLS, "record_key", "location", *ratings.histogram_view(entries, literal)
+        )
 
-    return [start_batches(_rating_records(spark, source, max_files), step, run_dir, "rating_histogram", available_now)]
+    records = _rating_records(spark, source, max_files)
+    return _start_running_ratings(records, run_dir, "rating_histogram", "histogram", running, available_now)
 
 
 def start_batches(stream: DataFrame, step, run_dir: str, query: str, available_now: bool) -> StreamingQuery:

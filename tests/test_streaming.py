@@ -8,7 +8,7 @@ from shopstream.operators import feedback, ratings, votes
 from shopstream.plans.jobs import record_results, published, run_job, tally_result
 from shopstream.schemas import FEEDBACK_LOG, VOTE_LOG
 from shopstream.streaming import jobs
-from shopstream.streaming.runner import refuse_same_path
+from shopstream.streaming.runner import read_output, refuse_same_path
 from tests.helpers import rows, write_landed
 
 import pytest
@@ -107,6 +107,23 @@ def test_rating_jobs_equal_running_batch(spark, scratch, arrival, step):
     )
 
 
+def test_late_rating_changes_only_later_results_of_its_location(spark, scratch):
+    """Made-up ratings of two shops over four days; the last file holds one record that comes late."""
+    records = [(f"f{k}", T0 + dt.timedelta(hours=k), 0, k, None, None, "AB"[k % 2], k % 5) for k in range(100)]
+    landing = land_in_files(spark, records, FEEDBACK_LOG, os.path.join(scratch, "in"), "feedback", 3)
+    single = write_landed(spark, [("late", T0 + dt.timedelta(hours=70, minutes=1), 1, 0, None, None, "A", 5)], FEEDBACK_LOG, landing, "late")
+    os.utime(single, (1_700_000_100, 1_700_000_100))
+    run_dir = os.path.join(scratch, "run")
+    run_job(jobs.start_rating_average(spark, landing, run_dir, max_files=1))
+    published = read_output(spark, jobs.sink_dir(run_dir), "rating")
+    written = {row.batch_id: row["count"] for row in published.groupBy("batch_id").count().collect()}
+    # the third batch brings 32 records in order; the fourth one changes A's 14 results of hours 72 to 98
+    assert written == {0: 34, 1: 34, 2: 32, 3: 15}
+    assert {row.location for row in published.where("batch_id = 3").collect()} == {"A"}
+    frame = spark.read.schema(FEEDBACK_LOG).parquet(landing)
+    assert rows(record_results(spark, run_dir, "rating").collect()) == rows(ratings.running_rating_average(frame).collect())
+
+
 def test_staged_counts_equal_batch(spark, scratch):
     records = feedback_records()
     landing = land_in_files(spark, records, FEEDBACK_LOG, os.path.join(scratch, "in"), "feedback", 3)
