@@ -7,7 +7,7 @@ Instead the rows are cut into time buckets:
 1. rows are exchanged once, on (key, bucket), and sorted by the ordering;
    repeated copies of a record sit next to each other there and are dropped;
 2. a window inside each (key, bucket) gives the running sum of the bucket;
-3. bucket totals are summed from the same partitions (no new exchange) and a
+3. bucket totals are summed, each task's rows before they move, and a
    small window over them gives each bucket the total of all earlier buckets
    of its key;
 4. those offsets are joined back; adaptive execution broadcasts them when their
@@ -29,6 +29,9 @@ from shopstream.operators.joins import join_small
 #: Rows of one key that a time bucket may hold before it is cut.
 MOST_ROWS = 1_000_000
 
+#: Hashes by which the rows of keys are counted.
+_KEY_HASHES = 65_536
+
 
 def running_totals(
     df: DataFrame,
@@ -52,6 +55,7 @@ def running_totals(
     rows = df.withColumn("_bucket", bucket)
     for name, expr in values.items():
         rows = rows.withColumn(f"_v_{name}", expr.cast("long"))
+    valued = rows
     rows = rows.repartition(*keys, "_bucket")
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     if unique_by:
@@ -63,7 +67,9 @@ def running_totals(
         rows = rows.filter(~F.col("_repeat")).drop("_repeat")
     so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select("*", *[F.sum(f"_v_{n}").over(so_far).alias(f"_r_{n}") for n in names])
-    totals = rows.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    # summed before the exchange where no copies are to be dropped, so that only sums move
+    counted = rows if unique_by else valued
+    totals = counted.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
@@ -79,21 +85,39 @@ def hour_bucket(ts: str = "record_ts") -> Column:
     return F.date_trunc("hour", F.col(ts))
 
 
+def hash_of(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_HASHES))
+
+
+def busy_hashes(df: DataFrame, keys: list[str], most_rows: int = MOST_ROWS) -> list[int]:
+    """Hashes of the keys with more than ``most_rows`` rows, and maybe of others. Hashes are
+    counted, not keys, so the counts that move are few however many keys there are."""
+    counts = df.groupBy(hash_of(keys).alias("_hash")).count()
+    return [row[0] for row in counts.where(F.col("count") > most_rows).collect()]
+
+
 def sized_buckets(df: DataFrame, keys: list[str], most_rows: int = MOST_ROWS, ts: str = "record_ts") -> DataFrame:
     """``df`` plus ``_slot``, a time bucket of each key that holds about ``most_rows`` rows at most.
 
-    A bucket is an hour; a key's hour with more rows is cut after minutes, where their
-    running count passes a multiple of ``most_rows``. So a key with a third of all rows
-    still spreads over many tasks; only a single minute stays whole. The slots of full
-    hours are few, and joined without moving the rows. Slots never decrease with time.
+    A key with few rows is one bucket. Those of busy keys are hours, and an hour with more
+    rows is cut after minutes, where their running count passes a multiple of ``most_rows``.
+    So a key with a third of all rows still spreads over many tasks; only a single minute
+    stays whole. The slots of full hours are few, and joined without moving the rows. Slots
+    never decrease with time.
+    A key that shares its hash with a busy one is cut by hours too.
     """
     hour, minute = F.date_trunc("hour", ts), F.date_trunc("minute", ts)
-    full = df.groupBy(*keys, hour.alias("_hour")).count().where(F.col("count") > most_rows).select(*keys, "_hour")
-    minutes = df.groupBy(*keys, hour.alias("_hour"), minute.alias("_minute")).count().join(full, [*keys, "_hour"], "left_semi")
+    key_hash, busy = hash_of(keys), busy_hashes(df, keys, most_rows)
+    start = F.timestamp_seconds(F.lit(0))
+    if not busy:
+        return df.withColumn("_slot", F.struct(start.alias("hour"), F.lit(0).cast("long").alias("part")))
+    crowded = df.where(key_hash.isin(busy))
+    full = crowded.groupBy(*keys, hour.alias("_hour")).count().where(F.col("count") > most_rows).select(*keys, "_hour")
+    minutes = crowded.groupBy(*keys, hour.alias("_hour"), minute.alias("_minute")).count().join(full, [*keys, "_hour"], "left_semi")
     so_far = F.sum("count").over(Window.partitionBy(*keys, "_hour").orderBy("_minute"))
     cut = minutes.select(*keys, "_minute", F.floor((so_far - F.col("count")) / most_rows).alias("_part"))
     rows = join_small(df.withColumn("_minute", minute), cut, [*keys, "_minute"])
-    slot = F.struct(hour.alias("hour"), F.coalesce("_part", F.lit(0)).alias("part"))
+    slot = F.struct(F.when(key_hash.isin(busy), hour).otherwise(start).alias("hour"), F.coalesce("_part", F.lit(0)).alias("part"))
     return rows.select(*df.columns, slot.alias("_slot"))
 
 

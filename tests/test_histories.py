@@ -89,6 +89,19 @@ def test_fulfilment_of_busy_items(spark, monkeypatch, units):
     assert sum(row[4] is not None for row in want) > 10
 
 
+def test_payments_move_once_also_for_an_order_paid_in_very_many_parts(spark):
+    orders = [("often", T0, 500), ("once", T0, 5), ("free", T0, 0), ("never", T0, 9)]
+    payments = [("often", T0 + dt.timedelta(minutes=k), 1) for k in range(600)]
+    payments += [("once", T0 - dt.timedelta(days=1), 5), ("free", T0 + dt.timedelta(days=1), 5)]
+    order_rows = spark.createDataFrame(orders, "orderNumber string, ordered_at timestamp, owed long")
+    payment_rows = spark.createDataFrame(payments, "orderNumber string, record_ts timestamp, amount long")
+    want = {"often": T0 + dt.timedelta(minutes=499), "once": T0, "free": T0, "never": None}
+    for most_rows in (50, 1000):
+        found = fulfilment.paid_times(order_rows, payment_rows, most_rows)
+        assert rows(found.select("orderNumber", "paid_at").collect()) == rows(want.items())
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") <= 2
+
+
 def replayed_periods(records):
     given = {}
     for r in sorted(records, key=arrival):
