@@ -33,6 +33,7 @@ from shopstream.sources import decode_orders, stream_landed, unique_records
 from shopstream.streaming.keyed_table import KeyedTable
 from shopstream.streaming.rating_history import RECORD, RatingHistory, first_changes
 from shopstream.streaming.runner import batch_path, commit_batch, kept_frames, publish_batches, refuse_same_path, stage_files
+from shopstream.streaming.seen_records import seen_ranges
 
 
 def sink_dir(run_dir: str) -> str:
@@ -53,16 +54,13 @@ def landed_stream(spark: SparkSession, source: str | DataFrame, table: str, max_
     return source if isinstance(source, DataFrame) else stream_landed(spark, source, table, max_files)
 
 
-def _records(spark: SparkSession, source: str | DataFrame, table: str, max_files: int | None) -> DataFrame:
-    """The topic as a stream, one row per landed record."""
-    return unique_records(landed_stream(spark, source, table, max_files))
-
-
 def _publish(stream: DataFrame, outputs, run_dir: str, query: str, available_now: bool,
-             output_mode: str = "append", combine=None) -> StreamingQuery:
+             output_mode: str = "append", combine=None, once: bool = False) -> StreamingQuery:
+    """See ``publish_batches``; ``once`` drops copies of records that the stream still holds."""
+    seen = seen_ranges(stage_path(run_dir, f"{query}_seen")) if once else None
     return publish_batches(
         stream, outputs, sink_dir(run_dir), checkpoint_path(run_dir, query), query,
-        output_mode=output_mode, available_now=available_now, combine=combine,
+        output_mode=output_mode, available_now=available_now, combine=combine, seen=seen,
     )
 
 
@@ -77,20 +75,20 @@ def count_updates(frame: DataFrame, key: str, count: str) -> DataFrame:
 
 def start_order_mask(spark, source, run_dir, max_files=None, available_now=True) -> list[StreamingQuery]:
     """Masked orders to 'masked', with a labelled audit copy of each."""
-    masked = ord_ops.mask_orders(_records(spark, source, "order_log", max_files))
+    masked = ord_ops.mask_orders(landed_stream(spark, source, "order_log", max_files))
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         rows = batch.select(*ord_ops.ENVELOPE_COLS, *ORDER_FIELDS)
         audit = ord_ops.order_json(batch).select(F.lit("masked").alias("label"), "*")
         return {"masked": rows, "audit": audit}
 
-    return [_publish(masked, outputs, run_dir, "order_mask", available_now)]
+    return [_publish(masked, outputs, run_dir, "order_mask", available_now, once=True)]
 
 
 def start_order_fanout(spark, source, run_dir, shape, max_files=None, available_now=True) -> list[StreamingQuery]:
     """One order job (see ``operators.orders.order_fanout`` for the shapes):
     cards are masked before any output, and each output gets its own folder."""
-    masked = ord_ops.mask_orders(_records(spark, source, "order_log", max_files))
+    masked = ord_ops.mask_orders(landed_stream(spark, source, "order_log", max_files))
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         outs = ord_ops.order_fanout(batch, shape)
@@ -99,7 +97,7 @@ def start_order_fanout(spark, source, run_dir, shape, max_files=None, available_
             outs["fraud_report"] = ord_ops.fraud_filter(batch).select(*ord_ops.ENVELOPE_COLS, *ORDER_FIELDS)
         return outs
 
-    return [_publish(masked, outputs, run_dir, f"order_{shape}", available_now, combine=ord_ops.as_fanout_rows)]
+    return [_publish(masked, outputs, run_dir, f"order_{shape}", available_now, combine=ord_ops.as_fanout_rows, once=True)]
 
 
 def start_order_ingest(spark, source, run_dir, strict=False, fan_out=False, max_files=None,
@@ -107,7 +105,7 @@ def start_order_ingest(spark, source, run_dir, strict=False, fan_out=False, max_
     """Decode raw order text into typed orders ('orders') and quarantine what
     fails ('quarantine'); ``fan_out`` also runs the full order job (shape
     ``fraud_amounts``) on the decoded, masked orders."""
-    decoded = decode_orders(_records(spark, source, "order_wire", max_files), strict=strict)
+    decoded = decode_orders(landed_stream(spark, source, "order_wire", max_files), strict=strict)
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         good = batch.filter(F.col("decoded")).select(
@@ -124,7 +122,7 @@ def start_order_ingest(spark, source, run_dir, strict=False, fan_out=False, max_
             outs["orders"] = good
         return outs
 
-    return [_publish(decoded, outputs, run_dir, "order_ingest", available_now)]
+    return [_publish(decoded, outputs, run_dir, "order_ingest", available_now, once=True)]
 
 
 # --- promotions --------------------------------------------------------------
@@ -141,7 +139,7 @@ def start_promotion(spark, source, run_dir, mode, max_files=None, available_now=
     decoding modes, 'quarantine'. The output may never be the input."""
     if not isinstance(source, DataFrame):
         refuse_same_path(source, sink_dir(run_dir))
-    records = _records(spark, source, "promotion_wire", max_files)
+    records = landed_stream(spark, source, "promotion_wire", max_files)
     change = {
         "raw": promo.upper_raw,
         "json": promo.upper_json,
@@ -158,7 +156,7 @@ def start_promotion(spark, source, run_dir, mode, max_files=None, available_now=
             outs["quarantine"] = promo.rejects(batch, strict=(mode == "strict"))
         return outs
 
-    return [_publish(records, outputs, run_dir, f"promotion_{mode}", available_now)]
+    return [_publish(records, outputs, run_dir, f"promotion_{mode}", available_now, once=True)]
 
 
 # --- feedback ----------------------------------------------------------------

@@ -6,11 +6,15 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.streaming.keyed_table import KeyedTable
+from shopstream.streaming.seen_records import touched_blocks, unseen, with_offsets
+
 Outputs = Callable[[DataFrame], dict[str, DataFrame]]
 
 
@@ -39,6 +43,24 @@ def kept_frames() -> Iterator[Callable[[DataFrame], DataFrame]]:
             frame.unpersist()
 
 
+#: Adaptive plans, also for frames that are persisted.
+_ADAPTIVE = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+
+
+@contextmanager
+def adaptive_plans(spark: SparkSession) -> Iterator[None]:
+    """Adaptive plans until the block ends. A stream's session has them off, as its own state
+    needs a fixed number of partitions; what is made of a micro-batch's rows does not."""
+    before = {name: spark.conf.get(name) for name in _ADAPTIVE}
+    try:
+        for name in _ADAPTIVE:
+            spark.conf.set(name, "true")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _commits_path(sink_dir: str) -> str:
     return f"{sink_dir}-commits"
 
@@ -71,6 +93,7 @@ def publish_batches(
     output_mode: str = "append",
     available_now: bool = True,
     combine: Callable[[str, DataFrame], DataFrame] | None = None,
+    seen: KeyedTable | None = None,
 ) -> StreamingQuery:
     """Start a query that writes every output of each micro-batch.
 
@@ -79,31 +102,31 @@ def publish_batches(
     a replayed batch idempotent. The micro-batch is persisted once for all
     outputs, and committed once all are written (see ``commit_batch``). With ``combine`` (which must give every output the same columns,
     including ``output``) all outputs go out in one write partitioned by
-    output and batch, with dynamic partition overwrite.
+    output and batch, with dynamic partition overwrite. With ``seen`` (see ``seen_ranges``)
+    copies of records are dropped, also those of earlier batches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with adaptive_plans(batch.sparkSession), kept_frames() as keep:
+            if seen is not None:
+                before = keep(seen.before(batch.sparkSession, batch_id, touched_blocks(batch)))
+                batch = unseen(batch, before)
+            batch = keep(batch)
             frames = outputs(batch)
             if combine is None:
                 for out, frame in frames.items():
                     frame.write.mode("overwrite").parquet(batch_path(sink_dir, out, batch_id))
-                commit_batch(batch.sparkSession, sink_dir, name, batch_id, list(frames))
-                return
-            shaped = [combine(out, frame) for out, frame in frames.items()]
-            union = shaped[0]
-            for frame in shaped[1:]:
-                union = union.unionByName(frame)
-            (
-                union.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("output", "batch_id")
-                .parquet(sink_dir)
-            )
+            else:
+                union = reduce(DataFrame.unionByName, [combine(out, frame) for out, frame in frames.items()])
+                (
+                    union.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("output", "batch_id")
+                    .parquet(sink_dir)
+                )
+            if seen is not None:
+                seen.put(with_offsets(before, batch), batch_id)
             commit_batch(batch.sparkSession, sink_dir, name, batch_id, list(frames))
-        finally:
-            batch.unpersist()
 
     writer = (
         stream.writeStream.queryName(name)

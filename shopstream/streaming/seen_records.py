@@ -27,11 +27,13 @@ def seen_ranges(path: str) -> KeyedTable:
 
 def unseen(batch: DataFrame, before: DataFrame) -> DataFrame:
     """One row for each record of ``batch`` whose offset is in no range of ``before``.
-    Every record has a partition and an offset."""
-    rows = batch.dropDuplicates(RECORD_ID).withColumn("block", _block())
-    seen = F.exists("ranges", lambda r: F.col("record_offset").between(r["first"], r["last"]))
-    fresh = rows.join(before, _BLOCK_KEY, "left").where(~F.coalesce(seen, F.lit(False)))
-    return fresh.select(*batch.columns)
+    A missing partition or offset counts as a value of its own."""
+    rows = batch.dropDuplicates(RECORD_ID).withColumn("_block", _block())
+    offset = F.col("record_offset")
+    seen = F.exists("ranges", lambda r: offset.between(r["first"], r["last"]) | (offset.isNull() & r["first"].isNull()))
+    known = before.select(F.col("record_partition").alias("_partition"), "block", "ranges")
+    same = F.col("record_partition").eqNullSafe(F.col("_partition")) & F.col("_block").eqNullSafe(F.col("block"))
+    return rows.join(known, same, "left").where(~F.coalesce(seen, F.lit(False))).select(*batch.columns)
 
 
 def with_offsets(before: DataFrame, records: DataFrame) -> DataFrame:

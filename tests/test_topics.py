@@ -13,6 +13,7 @@ from shopstream.plans import jobs
 from shopstream.schemas import ORDER_WIRE
 from shopstream.sources.landed import table_path
 from shopstream.streaming import topics
+from shopstream.streaming.jobs import start_order_fanout
 from shopstream.streaming.runner import run_to_end
 from shopstream.streaming.seen_records import BLOCK, seen_ranges, touched_blocks, unseen, with_offsets
 from tests.helpers import rows
@@ -87,3 +88,19 @@ def test_ranges_follow_gaps_not_records(spark, scratch):
     assert sorted((p, o) for p, first, last in kept for o in range(first, last + 1)) == sorted(seen)
     gaps = sum((p, o - 1) not in seen or o == BLOCK for p, o in seen)
     assert len(kept) == gaps
+
+
+def test_order_job_keeps_ranges_of_records_not_their_ids(spark, scratch):
+    """Made-up orders in two files; the second repeats half of the first."""
+    columns = "record_key STRING, record_ts TIMESTAMP, record_partition INT, record_offset BIGINT, itemName STRING, price INT, quantity INT"
+    landing, run = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    for first in (0, 50):
+        orders = [(None, None, 0, k, "Plastic cup", 5, 1) for k in range(first, first + 100)]
+        spark.createDataFrame(orders, columns).coalesce(1).write.mode("append").parquet(landing)
+    for query in start_order_fanout(spark, landing, run, "fraud_amounts", max_files=1):
+        run_to_end(query)
+    found = jobs.fanout_result(spark, run, "fraud_amounts").where("output = 'storage'").collect()
+    assert sorted(row.record_offset for row in found) == list(range(150))
+    seen = seen_ranges(os.path.join(run, "stage", "order_fraud_amounts_seen")).current(spark).collect()
+    assert [(r.first, r.last) for row in seen for r in row.ranges] == [(0, 149)]
+    assert not os.path.exists(os.path.join(run, "checkpoints", "order_fraud_amounts", "state"))
