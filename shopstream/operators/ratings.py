@@ -9,6 +9,8 @@ increment and the weighted sum starts at 1.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,22 +94,25 @@ def running_rating_average(df: DataFrame) -> DataFrame:
     )
 
 
-def running_rating_entries(df: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
+def running_rating_entries(
+    df: DataFrame, most_rows: int = MOST_ROWS, keep: Callable[[DataFrame], DataFrame] = lambda frame: frame
+) -> DataFrame:
     """Per record: ``_seen``, the running count of every rating value seen at
     its location so far, as an array of (rating, n) sorted by rating.
 
     Ratings may take any number of values. The records of a location are cut into time
     buckets, and those into chunks of ``_CHUNK``. Running totals per rating value give the
     histogram with which each chunk starts; a record adds the few ratings of its own chunk.
+    ``keep`` may persist the frames that several steps read.
     """
     rows = unique_records(located(df).select(*ORDER_COLS, "record_key", "location", "rating"))
     in_bucket = Window.partitionBy("location", "_slot").orderBy(*ORDER_COLS)
-    rows = sized_buckets(rows, ["location"], most_rows).withColumn("_chunk", F.floor((F.row_number().over(in_bucket) - 1) / _CHUNK))
+    rows = keep(sized_buckets(keep(rows), ["location"], most_rows).withColumn("_chunk", F.floor((F.row_number().over(in_bucket) - 1) / _CHUNK)))
     chunk, at = ["location", "_slot", "_chunk"], F.struct("_slot", "_chunk")
-    counts = rows.where("rating is not null").groupBy(*chunk, "rating").agg(F.count(F.lit(1)).alias("n"))
+    counts = keep(rows.where("rating is not null").groupBy(*chunk, "rating").agg(F.count(F.lit(1)).alias("n")))
     first = counts.groupBy("location", "rating").agg(F.min(at).alias("_first"))
     known = counts.select(*chunk).distinct().join(first, "location").where(at >= F.col("_first")).drop("_first")
-    known = known.join(counts, [*chunk, "rating"], "left").fillna(0, ["n"])
+    known = keep(known.join(counts, [*chunk, "rating"], "left").fillna(0, ["n"]))
     totals = running_totals(known, ["location", "rating"], ["_slot", "_chunk"], {"so_far": F.col("n")}, F.col("_slot"))
     before = F.struct("rating", (F.col("so_far") - F.col("n")).alias("n"))
     starts = totals.where("so_far > n").groupBy(*chunk).agg(F.map_from_entries(F.collect_list(before)).alias("_start"))

@@ -27,12 +27,13 @@ from shopstream.operators import orders as ord_ops
 from shopstream.operators import promotions as promo
 from shopstream.operators import ratings
 from shopstream.operators import votes as vote_ops
+from shopstream.operators.joins import join_small
 from shopstream.operators.running import running_totals, sized_buckets
 from shopstream.schemas import ORDER_FIELDS
 from shopstream.sources import decode_orders, stream_landed, unique_records
 from shopstream.streaming.keyed_table import KeyedTable
 from shopstream.streaming.rating_history import RECORD, RatingHistory, first_changes
-from shopstream.streaming.runner import batch_path, commit_batch, kept_frames, publish_batches, refuse_same_path, stage_files
+from shopstream.streaming.runner import adaptive_plans, batch_path, commit_batch, kept_frames, publish_batches, refuse_same_path, stage_files
 from shopstream.streaming.seen_records import seen_ranges
 
 
@@ -270,6 +271,11 @@ def start_feedback_staged_counts(spark, source, run_dir, word_counts=False, max_
 # that arrive in order these are just its own. A record's last published result counts.
 
 
+#: Locations whose earlier ratings are sent to all tasks, at most. So the records of a busy
+#: location stay spread when they are joined with them.
+_MOST_LOCATIONS = 100_000
+
+
 def _rating_records(spark, source, max_files) -> DataFrame:
     """Located feedback records without their text, one per landed record."""
     located = landed_stream(spark, source, "feedback_log", max_files).filter(F.col("location").isNotNull())
@@ -277,14 +283,16 @@ def _rating_records(spark, source, max_files) -> DataFrame:
 
 
 def _start_running_ratings(records: DataFrame, run_dir: str, query: str, output: str, running, available_now: bool):
-    """Publish what ``running`` makes of the records that a batch affects and the counts of earlier ones."""
+    """Publish what ``running`` makes of the records that a batch affects and the counts of
+    earlier ones. It also gets a function that persists frames until the batch ends."""
     out, history = sink_dir(run_dir), RatingHistory(stage_path(run_dir, "ratings"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with kept_frames() as keep:
+        with adaptive_plans(batch.sparkSession), kept_frames() as keep:
             batch = keep(batch)
-            results = running(*history.affected(batch, batch_id))
-            changed = results.join(first_changes(batch), "location").where(F.struct(*ratings.ORDER_COLS) >= F.col("_since"))
+            records, earlier = history.affected(batch, batch_id)
+            results = running(keep(records), earlier, keep)
+            changed = join_small(results, first_changes(batch), "location", _MOST_LOCATIONS, "inner").where(F.struct(*ratings.ORDER_COLS) >= F.col("_since"))
             changed.select(*results.columns).drop("record_ts").write.mode("overwrite").parquet(batch_path(out, output, batch_id))
             history.add(batch, batch_id)
             commit_batch(batch.sparkSession, out, query, batch_id, [output])
@@ -297,7 +305,7 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
     (record_ts, record_partition, record_offset) order; see the note above on
     late records. It runs the bucketed running-total plan of the batch query."""
 
-    def running(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    def running(records: DataFrame, earlier: DataFrame, keep) -> DataFrame:
         totals = running_totals(
             sized_buckets(records, ["location"]), keys=["location"], order=ratings.ORDER_COLS,
             values={"_s": F.col("rating"), "_n": F.lit(1)}, bucket=F.col("_slot"),
@@ -308,7 +316,7 @@ def start_rating_average(spark, source, run_dir, max_files=None, available_now=T
         )
         total = F.coalesce("_base_s", F.lit(0)) + F.col("_s")
         count = F.coalesce("_base_n", F.lit(0)) + F.col("_n")
-        return totals.join(base, "location", "left").select(
+        return join_small(totals, base, "location", _MOST_LOCATIONS).select(
             *ratings.ORDER_COLS, "record_key", "location", round_tenth(total / count).alias("averageRating")
         )
 
@@ -320,14 +328,13 @@ def start_rating_histogram(spark, source, run_dir, literal=False, max_files=None
     """Per record, the running rating histogram and mean ('histogram'), as
     ``start_rating_average`` with the histogram of earlier records as base."""
 
-    def running(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    def running(records: DataFrame, earlier: DataFrame, keep) -> DataFrame:
         base = earlier.where("rating is not null").groupBy("location").agg(
             F.map_from_entries(F.collect_list(F.struct("rating", "n"))).alias("_base")
         )
-        entries = ratings.add_histograms(F.col("_base"), F.col("_seen"))
-        return ratings.running_rating_entries(records).join(base, "location", "left").select(
-            *ratings.ORDER_COLS, "record_key", "location", *ratings.histogram_view(entries, literal)
-        )
+        seen = join_small(ratings.running_rating_entries(records, keep=keep), base, "location", _MOST_LOCATIONS)
+        seen = seen.withColumn("_entries", ratings.add_histograms(F.col("_base"), F.col("_seen")))
+        return seen.select(*ratings.ORDER_COLS, "record_key", "location", *ratings.histogram_view(F.col("_entries"), literal))
 
     records = _rating_records(spark, source, max_files)
     return _start_running_ratings(records, run_dir, "rating_histogram", "histogram", running, available_now)

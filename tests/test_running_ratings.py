@@ -40,3 +40,21 @@ def test_ten_thousand_rating_values(spark):
     found = counted.selectExpr("record_offset", "size(ratingMap) AS n", "averageRating").orderBy("record_offset").collect()
     assert [row.n for row in found] == [k // 10 + 1 for k in range(10_000)]
     assert found[-1].averageRating == 5004.0
+
+
+def test_kept_frames_are_read_again_not_made_again(spark):
+    records = spark.range(300).selectExpr(
+        "0 AS record_partition", "id AS record_offset", "'k' AS record_key", "timestamp_seconds(id * 60) AS record_ts",
+        "concat('l', id % 2) AS location", "int(id % 7) AS rating",
+    )
+    kept = []
+
+    def keep(frame):
+        kept.append(frame.persist())
+        return frame
+
+    found = ratings.running_rating_entries(records, 40, keep)
+    assert sorted(map(str, found.collect())) == sorted(map(str, ratings.running_rating_entries(records, 40).collect()))
+    assert found._jdf.queryExecution().executedPlan().toString().count("InMemoryTableScan") > 2
+    for frame in kept:
+        frame.unpersist()
