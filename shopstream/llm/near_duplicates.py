@@ -56,7 +56,10 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("node"), F.min_by("n_shingles", "doc_id").alias("n_shingles"), F.min_by("sketch", "doc_id").alias("sketch"))
     )
     candidates = components(_list_edges(classes, percent, retained))
-    links = _verified_links(documents, candidates, words, percent, retained, block_values)
+    sizes = sketches.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).join(candidates, "node")
+    # dealt before the sets are made, so that each text is hashed and each set sent once
+    dealt = _dealt(candidates, sizes, "block", block_values)
+    links = _verified_links(documents, dealt, words, percent, retained, block_values)
     found = components(links).withColumnRenamed("component", "found")
     labelled = classes.select("digest", "node").join(found, "node", "left").select("digest", F.coalesce("found", "node").alias("component_id"))
     return (
@@ -83,7 +86,7 @@ def _sketches(documents: DataFrame, words: int, retained: int) -> DataFrame:
                     values = shingle_hashes(hashes[offsets[k] : offsets[k + 1]], words)
                     sizes.append(len(values))
                     digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
-                    sketches.append(values[:retained].view(np.int64))
+                    sketches.append(values[:retained].view(np.int64).copy())  # a view would keep the whole set in memory
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "digest", "sketch"],
@@ -127,9 +130,12 @@ def _list_edges(classes: DataFrame, percent: int, retained: int) -> DataFrame:
 def _verified_links(
     documents: DataFrame, candidates: DataFrame, words: int, percent: int, retained: int, block_values: int
 ) -> DataFrame:
-    """Links (a, b) that join the linked documents of each candidate group."""
+    """Links (a, b) that join the linked documents of each candidate group.
+
+    candidates: node, component and block, the part of its group that it is compared in.
+    """
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    sets = checkpointed(_dealt(_full_sets(texts.join(candidates, "node"), words), "block", block_values))
+    sets = checkpointed(_full_sets(texts.join(candidates, "node"), words))
     plain = "a long, b long"
 
     def inside(frame: pd.DataFrame) -> pd.DataFrame:
@@ -151,7 +157,8 @@ def _verified_links(
     counted = members.groupBy("component", "part").agg(F.count("*").alias("members"))
     largest = counted.groupBy("component").agg(F.max_by("part", F.struct("members", "part")).alias("main"))
     members = checkpointed(members.join(largest, "component"))
-    outside = _dealt(members.where("part <> main"), "row", block_values)
+    outside = members.where("part <> main")
+    outside = _dealt(outside, outside, "row", block_values)
     rows = outside.groupBy("component").agg(F.max("row").alias("rows"))
     queries = outside.join(others, "component").withColumn("unit", F.explode(F.sequence(F.lit(0), "last")))
     answers = members.join(rows, "component").withColumn("row", F.explode(F.sequence(F.lit(0), "rows"))).withColumn("unit", F.col("block"))
@@ -164,14 +171,15 @@ def _verified_links(
     return links.unionByName(units.groupBy("component", "unit", "row").applyInPandas(between, plain))
 
 
-def _dealt(sets: DataFrame, name: str, block_values: int) -> DataFrame:
-    """Deal each component's sets, by their node's hash, over blocks of about `block_values` shingles."""
-    totals = sets.groupBy("component").agg(F.ceil(F.sum("size") / block_values).alias("dealt"))
-    return sets.join(totals, "component").withColumn(name, F.pmod(F.xxhash64("node"), "dealt").cast("int")).drop("dealt")
+def _dealt(nodes: DataFrame, sizes: DataFrame, name: str, block_values: int) -> DataFrame:
+    """Deal each component's nodes, by their hash, over blocks of about `block_values` shingles.
+    sizes: component and size of all its sets."""
+    totals = sizes.groupBy("component").agg(F.ceil(F.sum("size") / block_values).alias("dealt"))
+    return nodes.join(totals, "component").withColumn(name, F.pmod(F.xxhash64("node"), "dealt").cast("int")).drop("dealt")
 
 
 def _full_sets(texts: DataFrame, words: int) -> DataFrame:
-    """node, component, size and the full shingle set, as bytes, of each text."""
+    """node, component, block, size and the full shingle set, as bytes, of each text."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,13 +189,14 @@ def _full_sets(texts: DataFrame, words: int) -> DataFrame:
                     [
                         batch.column("node").slice(first, end - first),
                         batch.column("component").slice(first, end - first),
+                        batch.column("block").slice(first, end - first),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                     ],
-                    names=["node", "component", "size", "values"],
+                    names=["node", "component", "block", "size", "values"],
                 )
 
-    return texts.mapInArrow(full, "node long, component long, size long, values binary")
+    return texts.mapInArrow(full, "node long, component long, block int, size long, values binary")
 
 
 def _arrays(frame: pd.DataFrame) -> list[np.ndarray]:

@@ -101,6 +101,9 @@ def _without(documents: DataFrame, cuts: DataFrame) -> DataFrame:
             rows.append(("\n".join(left), len(removed), sum(len(line.encode().split()) for line in removed)))
         return pd.DataFrame(rows, columns=["text", "lines", "words"])
 
+    # Declared non-deterministic so that a later filter on the result isn't moved below it:
+    # texts would be cut twice, by two Python workers for each task.
+    cut = cut.asNondeterministic()
     columns = [c for c in documents.columns if c != "text"]
     # one pass over the joined texts: taking the two kinds of rows apart would shuffle them twice
     changed = joined.withColumn("_new", cut("text", "_cuts")).select(

@@ -4,6 +4,7 @@ import os
 
 import corpus_pipeline
 import pytest
+from shopstream.llm import near_duplicates
 
 SCHEMA = "doc_id long, text string, n_chars int, component_id string"
 WORDS = "the quick brown fox jumps over a lazy dog while many other animals watch it from behind tall green trees".split()
@@ -32,6 +33,31 @@ def test_near_duplicate_stage_keeps_one_row_of_each_group(spark, folder):
     assert sorted((row["doc_id"] or 0) for row in kept.collect()) == [0, 0, 1, 2, 3, 5, 6]
 
 
+def test_repeated_passages_are_cut_in_one_python_step(spark, folder, capsys):
+    rows = [(1, text(1), 1, "x"), (2, text(1) + "\n" + text(2), 1, "x"), (3, text(1), 1, "x")]
+    left = corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), folder)
+    capsys.readouterr()
+    left.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {row["doc_id"]: row["text"] for row in left.collect()} == {1: text(1), 2: text(2)}
+
+
+def test_near_duplicates_hash_each_text_once_a_step(spark, capsys, monkeypatch):
+    steps, keep = [], near_duplicates.checkpointed
+
+    def noted(df):
+        capsys.readouterr()
+        df.explain()
+        steps.append(capsys.readouterr().out.count("MapInArrow"))
+        return keep(df)
+
+    monkeypatch.setattr(near_duplicates, "checkpointed", noted)
+    rows = [(1, text(1)), (2, text(1) + " end"), (3, text(3))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [row["component_id"] for row in found.orderBy("doc_id").collect()] == [1, 1, 3]
+    assert max(steps) == 1 and sum(steps) == 2  # the sketches, then the full sets
+
+
 def test_quality_stage_judges_rows_without_an_id(spark, folder):
     rows = good_and_bad() + [(None, text(5), 1, "x"), (20, text(3), 1, "x"), (20, text(3), 1, "x")]
     kept = corpus_pipeline.keep_good_quality(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
